@@ -25,7 +25,7 @@ from hourgrid.operators.clean import (
     keep_first,
 )
 from hourgrid.operators.grid import fill_time_gaps
-from hourgrid.plans.ingest import MEASURES, TS, ingest_hourly_demand
+from hourgrid.plans.ingest import HOURLY_SERIES_CTE, MEASURES, TS, ingest_hourly_demand
 from hourgrid.sources.files import file_month
 from hourgrid.sources.sinks import write_csv, write_parquet
 from hourgrid.sources.tables import require_columns
@@ -208,3 +208,133 @@ def feed_duplicate_flags(feed: DataFrame) -> DataFrame:
 def write_clean_feed_basic(cleaned: DataFrame, path: str) -> str:
     """Write the basic-cleaned feed as CSV with a header, sorted by zone and time."""
     return write_csv(cleaned, path, single_file=False)
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views named after them) for tests.
+
+# Feed time text parsed the library's way: blanks trimmed, space or T.
+FEED_TIME_SQL = (
+    "CASE WHEN regexp_full_match(trim(tpep_pickup_datetime), "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?') "
+    "THEN TRY_CAST(replace(trim(tpep_pickup_datetime), 'T', ' ') AS TIMESTAMP) END"
+)
+
+# CTE "cleaned_feed": the canonical per-zone clean of the demand feed.
+CLEANED_FEED_CTE = f"""
+feed_distinct AS (
+  SELECT DISTINCT tpep_pickup_datetime, passenger_demand, taxi_demand, PULocationID FROM hourly_demand_feed
+),
+feed_complete AS (
+  SELECT * FROM feed_distinct
+  WHERE tpep_pickup_datetime IS NOT NULL AND passenger_demand IS NOT NULL
+    AND taxi_demand IS NOT NULL AND PULocationID IS NOT NULL
+),
+feed_parsed AS (
+  SELECT PULocationID AS z, passenger_demand AS p, taxi_demand AS n, {FEED_TIME_SQL} AS ts FROM feed_complete
+),
+feed_one AS (
+  SELECT z, p, n, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY z, ts ORDER BY p, n) AS rk FROM feed_parsed) WHERE rk = 1
+),
+feed_f1 AS (SELECT z, quantile_cont(p, 0.25) AS q1, quantile_cont(p, 0.75) AS q3 FROM feed_one GROUP BY z),
+feed_s1 AS (
+  SELECT o.* FROM feed_one o JOIN feed_f1 f USING (z)
+  WHERE o.p BETWEEN f.q1 - 1.5 * (f.q3 - f.q1) AND f.q3 + 1.5 * (f.q3 - f.q1)
+),
+feed_f2 AS (SELECT z, quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.75) AS q3 FROM feed_s1 GROUP BY z),
+cleaned_feed AS (
+  SELECT s.z AS PULocationID, s.p AS passenger_demand, s.n AS taxi_demand, s.ts AS timestamp
+  FROM feed_s1 s JOIN feed_f2 f USING (z)
+  WHERE s.n BETWEEN f.q1 - 1.5 * (f.q3 - f.q1) AND f.q3 + 1.5 * (f.q3 - f.q1)
+)"""
+
+CLEANED_FEED_SQL = f"WITH {CLEANED_FEED_CTE} SELECT * FROM cleaned_feed"
+
+GAP_FILLED_CLEANED_FEED_SQL = f"""
+WITH {CLEANED_FEED_CTE},
+timed AS (SELECT * FROM cleaned_feed WHERE timestamp IS NOT NULL),
+b AS (SELECT PULocationID AS z, min(timestamp) AS lo, max(timestamp) AS hi FROM timed GROUP BY 1),
+g AS (SELECT z, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM b)
+SELECT g.z AS PULocationID, coalesce(t.passenger_demand, 0) AS passenger_demand,
+       coalesce(t.taxi_demand, 0) AS taxi_demand, g.h AS timestamp
+FROM g LEFT JOIN timed t ON t.PULocationID = g.z AND t.timestamp = g.h
+"""
+
+# CTE "cleaned_hourly": the flagship clean of the canonical hourly series.
+CLEANED_HOURLY_CTE = f"""
+{HOURLY_SERIES_CTE},
+ch_f1 AS (SELECT quantile_cont(passenger_demand, 0.25) AS q1, quantile_cont(passenger_demand, 0.75) AS q3 FROM hourly),
+ch_s1 AS (
+  SELECT h.* FROM hourly h, ch_f1 f
+  WHERE h.passenger_demand BETWEEN f.q1 - 1.5 * (f.q3 - f.q1) AND f.q3 + 1.5 * (f.q3 - f.q1)
+),
+ch_f2 AS (SELECT quantile_cont(taxi_demand, 0.25) AS q1, quantile_cont(taxi_demand, 0.75) AS q3 FROM ch_s1),
+cleaned_hourly AS (
+  SELECT s.passenger_demand, s.taxi_demand, s.tpep_pickup_datetime AS timestamp
+  FROM ch_s1 s, ch_f2 f
+  WHERE s.taxi_demand BETWEEN f.q1 - 1.5 * (f.q3 - f.q1) AND f.q3 + 1.5 * (f.q3 - f.q1)
+)"""
+
+CLEANED_HOURLY_SQL = f"WITH {CLEANED_HOURLY_CTE} SELECT * FROM cleaned_hourly"
+
+FEATURED_CLEANED_HOURLY_SQL = f"""
+WITH {CLEANED_HOURLY_CTE}
+SELECT passenger_demand, taxi_demand, timestamp,
+       CAST(hour(timestamp) AS INTEGER) AS hour, CAST(day(timestamp) AS INTEGER) AS day,
+       CAST(month(timestamp) AS INTEGER) AS month, CAST(isodow(timestamp) - 1 AS INTEGER) AS dayofweek
+FROM cleaned_hourly
+"""
+
+CLEAN_STAGE_COUNTS_SQL = f"""
+WITH {HOURLY_SERIES_CTE},
+a1 AS (SELECT DISTINCT * FROM hourly),
+a2 AS (SELECT * FROM a1 WHERE tpep_pickup_datetime IS NOT NULL AND passenger_demand IS NOT NULL
+       AND taxi_demand IS NOT NULL),
+a3 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tpep_pickup_datetime
+       ORDER BY passenger_demand, taxi_demand) AS rk FROM a2) WHERE rk = 1),
+f4 AS (SELECT quantile_cont(passenger_demand, 0.25) AS q1, quantile_cont(passenger_demand, 0.75) AS q3 FROM a3),
+a4 AS (SELECT a3.* FROM a3, f4 WHERE passenger_demand BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)),
+f5 AS (SELECT quantile_cont(taxi_demand, 0.25) AS q1, quantile_cont(taxi_demand, 0.75) AS q3 FROM a4),
+a5 AS (SELECT a4.* FROM a4, f5 WHERE taxi_demand BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1))
+SELECT 1 AS step, 'distinct' AS stage, (SELECT count(*) FROM hourly) AS rows_in, (SELECT count(*) FROM a1) AS rows_out,
+       CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper
+UNION ALL SELECT 2, 'drop_nulls', (SELECT count(*) FROM a1), (SELECT count(*) FROM a2), NULL, NULL
+UNION ALL SELECT 3, 'dedupe_time', (SELECT count(*) FROM a2), (SELECT count(*) FROM a3), NULL, NULL
+UNION ALL SELECT 4, 'iqr_passenger_demand', (SELECT count(*) FROM a3), (SELECT count(*) FROM a4),
+                 (SELECT q1 - 1.5 * (q3 - q1) FROM f4), (SELECT q3 + 1.5 * (q3 - q1) FROM f4)
+UNION ALL SELECT 5, 'iqr_taxi_demand', (SELECT count(*) FROM a4), (SELECT count(*) FROM a5),
+                 (SELECT q1 - 1.5 * (q3 - q1) FROM f5), (SELECT q3 + 1.5 * (q3 - q1) FROM f5)
+"""
+
+FEED_FILE_CHECKS_SQL = f"""
+SELECT source_file,
+       CAST(nullif(regexp_extract(regexp_extract(source_file, '[^/]*$'), '(19|20)[0-9]{{2}}-(0[1-9]|1[0-2])'), '')
+            || '-01' AS DATE) AS file_month,
+       CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(count_if(tpep_pickup_datetime IS NULL) AS BIGINT) AS null_time,
+       CAST(count_if(tpep_pickup_datetime IS NOT NULL AND ({FEED_TIME_SQL}) IS NULL) AS BIGINT) AS bad_time,
+       CAST(count_if(passenger_demand IS NULL) AS BIGINT) AS null_passenger_demand,
+       CAST(count_if(taxi_demand IS NULL) AS BIGINT) AS null_taxi_demand,
+       CAST(COUNT(*) - COUNT(DISTINCT ROW(tpep_pickup_datetime, passenger_demand, taxi_demand, PULocationID,
+            source_file)) AS BIGINT) AS repeated_rows
+FROM hourly_demand_feed GROUP BY source_file
+"""
+
+FEED_ZONE_REPEATS_SQL = f"""
+WITH t AS (SELECT *, {FEED_TIME_SQL} AS ts FROM hourly_demand_feed)
+SELECT PULocationID, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(ts) - COUNT(DISTINCT ts) AS BIGINT) AS repeated_hours,
+       CAST(COUNT(*) - COUNT(DISTINCT ROW(tpep_pickup_datetime, passenger_demand, taxi_demand, PULocationID,
+            source_file)) AS BIGINT) AS repeated_rows
+FROM t GROUP BY PULocationID
+"""
+
+FEED_KEY_REPEAT_FLAGS_SQL = f"""
+WITH t AS (SELECT PULocationID, {FEED_TIME_SQL} AS ts FROM hourly_demand_feed),
+k AS (SELECT (SELECT COUNT(*) FROM (SELECT DISTINCT PULocationID, ts FROM t)) AS keys, (SELECT COUNT(*) FROM t) AS rows)
+SELECT * FROM (
+  SELECT false AS is_repeat, CAST(keys AS BIGINT) AS rows FROM k
+  UNION ALL SELECT true, CAST(rows - keys AS BIGINT) FROM k
+) WHERE rows > 0
+"""

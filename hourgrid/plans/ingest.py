@@ -186,3 +186,134 @@ def run_ingest(spark: SparkSession, folder: str, output_path: str) -> DataFrame:
     """Read the trips, ingest them, write the hourly series as Parquet and return it from there."""
     write_parquet(ingest_hourly_demand(read_demand_trips(spark, folder)), output_path)
     return spark.read.parquet(output_path)
+
+
+# ----------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views named after them) for tests.
+
+# Month start named in a file's base name, as a timestamp.
+FILE_MONTH_START_SQL = (
+    "CAST(CAST(regexp_extract(regexp_extract(source_file, '[^/]*$'), "
+    "'(19|20)[0-9]{2}-(0[1-9]|1[0-2])') || '-01' AS DATE) AS TIMESTAMP)"
+)
+
+# CTE "hourly": the canonical gap-free hourly series, edges trimmed.
+HOURLY_SERIES_CTE = f"""
+kept_trips AS (
+  SELECT tpep_pickup_datetime AS ts, passenger_count
+  FROM trip_records
+  WHERE tpep_pickup_datetime >= {FILE_MONTH_START_SQL}
+),
+hour_counts AS (
+  SELECT date_trunc('hour', ts) AS h,
+         SUM(CAST(trunc(coalesce(passenger_count, 0)) AS BIGINT)) AS p,
+         COUNT(*) AS n
+  FROM kept_trips GROUP BY 1
+),
+hour_bounds AS (SELECT min(h) AS lo, max(h) AS hi FROM hour_counts),
+hour_grid AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h, lo, hi FROM hour_bounds),
+hourly AS (
+  SELECT g.h AS tpep_pickup_datetime,
+         CAST(coalesce(c.p, 0) AS BIGINT) AS passenger_demand,
+         CAST(coalesce(c.n, 0) AS BIGINT) AS taxi_demand
+  FROM hour_grid g LEFT JOIN hour_counts c ON c.h = g.h
+  WHERE date_diff('hour', g.lo, g.hi) + 1 <= 2 OR (g.h > g.lo AND g.h < g.hi)
+)"""
+
+HOURLY_DEMAND_SQL = f"WITH {HOURLY_SERIES_CTE} SELECT * FROM hourly"
+
+# Same series with passenger counts carried forward over kept trips.
+FORWARD_FILLED_HOURLY_DEMAND_SQL = f"""
+WITH kept AS (
+  SELECT tpep_pickup_datetime AS ts, record_id, passenger_count
+  FROM trip_records
+  WHERE tpep_pickup_datetime >= {FILE_MONTH_START_SQL}
+),
+filled AS (
+  SELECT ts, coalesce(last_value(passenger_count IGNORE NULLS) OVER (
+           ORDER BY ts, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS p
+  FROM kept
+),
+hc AS (SELECT date_trunc('hour', ts) AS h, SUM(CAST(trunc(p) AS BIGINT)) AS p, COUNT(*) AS n FROM filled GROUP BY 1),
+hb AS (SELECT min(h) AS lo, max(h) AS hi FROM hc),
+hg AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h, lo, hi FROM hb)
+SELECT g.h AS tpep_pickup_datetime, CAST(coalesce(c.p, 0) AS BIGINT) AS passenger_demand,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS taxi_demand
+FROM hg g LEFT JOIN hc c ON c.h = g.h
+WHERE date_diff('hour', g.lo, g.hi) + 1 <= 2 OR (g.h > g.lo AND g.h < g.hi)
+"""
+
+# Canonical ingest per pickup zone.
+ZONE_HOURLY_SERIES_CTE = f"""
+zone_counts AS (
+  SELECT PULocationID AS z, date_trunc('hour', tpep_pickup_datetime) AS h,
+         SUM(CAST(trunc(coalesce(passenger_count, 0)) AS BIGINT)) AS p, COUNT(*) AS n
+  FROM trip_records
+  WHERE tpep_pickup_datetime >= {FILE_MONTH_START_SQL}
+  GROUP BY 1, 2
+),
+zone_bounds AS (SELECT z, min(h) AS lo, max(h) AS hi FROM zone_counts GROUP BY z),
+zone_grid AS (SELECT z, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h, lo, hi FROM zone_bounds),
+zone_hourly AS (
+  SELECT g.z AS PULocationID, g.h AS tpep_pickup_datetime,
+         CAST(coalesce(c.p, 0) AS BIGINT) AS passenger_demand, CAST(coalesce(c.n, 0) AS BIGINT) AS taxi_demand
+  FROM zone_grid g LEFT JOIN zone_counts c ON c.z = g.z AND c.h = g.h
+  WHERE date_diff('hour', g.lo, g.hi) + 1 <= 2 OR (g.h > g.lo AND g.h < g.hi)
+)"""
+
+ZONE_HOURLY_DEMAND_SQL = f"WITH {ZONE_HOURLY_SERIES_CTE} SELECT * FROM zone_hourly"
+
+BOROUGH_HOURLY_DEMAND_SQL = f"""
+WITH bc AS (
+  SELECT z.Borough AS b, date_trunc('hour', t.tpep_pickup_datetime) AS h,
+         SUM(CAST(trunc(coalesce(t.passenger_count, 0)) AS BIGINT)) AS p, COUNT(*) AS n
+  FROM trip_records t LEFT JOIN taxi_zones z ON z.LocationID = t.PULocationID
+  WHERE t.tpep_pickup_datetime >= {FILE_MONTH_START_SQL.replace('source_file', 't.source_file')}
+  GROUP BY 1, 2
+),
+bb AS (SELECT b, min(h) AS lo, max(h) AS hi FROM bc GROUP BY b),
+bg AS (SELECT b, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h, lo, hi FROM bb)
+SELECT g.b AS Borough, g.h AS tpep_pickup_datetime,
+       CAST(coalesce(c.p, 0) AS BIGINT) AS passenger_demand, CAST(coalesce(c.n, 0) AS BIGINT) AS taxi_demand
+FROM bg g LEFT JOIN bc c ON c.b IS NOT DISTINCT FROM g.b AND c.h = g.h
+WHERE date_diff('hour', g.lo, g.hi) + 1 <= 2 OR (g.h > g.lo AND g.h < g.hi)
+"""
+
+HOURLY_MEDIAN_FARE_SQL = f"""
+WITH kept AS (
+  SELECT * FROM trip_records WHERE tpep_pickup_datetime >= {FILE_MONTH_START_SQL}
+),
+hc AS (
+  SELECT date_trunc('hour', tpep_pickup_datetime) AS h,
+         CAST(coalesce(SUM(passenger_count), 0) AS BIGINT) AS p, COUNT(VendorID) AS n,
+         median(fare_amount) AS m
+  FROM kept GROUP BY 1
+),
+hb AS (SELECT min(h) AS lo, max(h) AS hi FROM hc),
+hg AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM hb)
+SELECT g.h AS tpep_pickup_datetime, CAST(coalesce(c.p, 0) AS BIGINT) AS passenger_demand,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS taxi_demand, CAST(c.m AS DOUBLE) AS median_fare
+FROM hg g LEFT JOIN hc c ON c.h = g.h
+"""
+
+SINGLE_MONTH_DEMAND_SQL = """
+WITH picked AS (
+  SELECT tpep_pickup_datetime AS ts, record_id, passenger_count, VendorID
+  FROM trip_records
+  WHERE regexp_extract(source_file, '[^/]*$') LIKE '%2025-01%'
+    AND tpep_pickup_datetime > TIMESTAMP '2024-12-31 23:00:00'
+),
+filled AS (
+  SELECT ts,
+         last_value(passenger_count IGNORE NULLS) OVER w AS p,
+         last_value(VendorID IGNORE NULLS) OVER w AS v
+  FROM picked
+  WINDOW w AS (ORDER BY ts, record_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+hc AS (SELECT date_trunc('hour', ts) AS h, coalesce(SUM(p), 0) AS p, COUNT(v) AS n FROM filled GROUP BY 1),
+hb AS (SELECT min(h) AS lo, max(h) AS hi FROM hc),
+hg AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM hb)
+SELECT g.h AS tpep_pickup_datetime, CAST(trunc(coalesce(c.p, 0)) AS INTEGER) AS passenger_count,
+       CAST(coalesce(c.n, 0) AS SMALLINT) AS VendorID
+FROM hg g LEFT JOIN hc c ON c.h = g.h
+"""
