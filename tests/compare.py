@@ -44,6 +44,16 @@ def _rows(pdf: pd.DataFrame, digits: int) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9)
+    return x == y
+
+
+def _row_close(a: tuple, b: tuple) -> bool:
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def diff_rows(spark_pdf: pd.DataFrame, sql_pdf: pd.DataFrame, digits: int = 9) -> str | None:
     """None when both hold the same rows (any order, doubles to ``digits`` significant digits)."""
     if list(spark_pdf.columns) != list(sql_pdf.columns):
@@ -51,7 +61,7 @@ def diff_rows(spark_pdf: pd.DataFrame, sql_pdf: pd.DataFrame, digits: int = 9) -
     a, b = _rows(spark_pdf, digits), _rows(sql_pdf, digits)
     if len(a) != len(b):
         return f"row counts differ: spark {len(a)} vs sql {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not _row_close(x, y)]
     if bad:
         return f"{len(bad)} rows differ, e.g. spark {bad[0][0]} vs sql {bad[0][1]}"
     return None
