@@ -35,6 +35,22 @@ def melt(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), name: str
     return df.unpivot(list(keys), [F.col(c).cast("double").alias(c) for c in cols], name, value)
 
 
+def with_pilot_shift(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``_d{i}`` = column ``i`` minus a pilot value ``_p{i}`` taken from one row.
+
+    Moments of values far from zero (such as ids near 1e13) lose digits in
+    one-pass updates; moments of shifted values do not, and any shift gives
+    the same variance. The pilot row is read by a scalar subquery that
+    stops after one row, so it costs no extra scan.
+    """
+    pilot = df.select(*[F.col(c).cast("double").alias(f"_p{i}") for i, c in enumerate(cols)]).limit(1)
+    packed = pilot.select(F.struct(*pilot.columns).alias("_pilot")).scalar()
+    out = df.withColumn("_pilot", packed)
+    shifts = {f"_p{i}": F.coalesce(F.col(f"_pilot._p{i}"), F.lit(0.0)) for i in range(len(cols))}
+    out = out.withColumns(shifts)
+    return out.withColumns({f"_d{i}": F.col(c).cast("double") - F.col(f"_p{i}") for i, c in enumerate(cols)})
+
+
 def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False,
              accuracy: int = 10_000, name: str = "column") -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per numeric column.
@@ -44,21 +60,23 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = Fa
     rank error about ``1 / accuracy``.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
+    shifted = with_pilot_shift(df, cols)
     exprs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
+        d = F.col(f"_d{i}")
         q = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approx
              else F.percentile(x, [0.25, 0.5, 0.75]))
         exprs.append(F.struct(
             F.lit(c).alias(name),
             F.count(x).alias("count"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
+            (F.avg(d) + F.first(f"_p{i}")).alias("mean"),
+            F.stddev_samp(d).alias("std"),
             F.min(x).alias("min"),
             q.alias("_q"),
             F.max(x).alias("max"),
         ).alias(f"_s{i}"))
-    one = df.agg(*exprs)
+    one = shifted.agg(*exprs)
     rows = one.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(cols))])).alias("s"))
     return rows.select(
         F.col(f"s.{name}").alias(name),

@@ -94,9 +94,11 @@ _NUMERIC_TRIP_COLUMNS = [f.name for f in _TRIP_FIELDS if f.dataType.simpleString
 
 
 def _summary_sql(source: str, columns: list[str]) -> str:
+    # Two-pass standard deviation: squared deviations from the exact mean.
     parts = [f"""
 SELECT '{c}' AS "column", CAST(COUNT({c}) AS BIGINT) AS count, avg({c}) AS mean,
-       CASE WHEN COUNT({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min,
+       CASE WHEN COUNT({c}) >= 2 THEN sqrt(sum(pow({c} - (SELECT avg({c}) FROM {source}), 2)) / (COUNT({c}) - 1))
+       END AS std, CAST(min({c}) AS DOUBLE) AS min,
        quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75,
        CAST(max({c}) AS DOUBLE) AS max
 FROM {source}""" for c in columns]
