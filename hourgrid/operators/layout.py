@@ -1,0 +1,46 @@
+"""Layout operators: they change where rows live, never which rows there are."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def cluster_by_time(df: DataFrame, ts: str, partitions: int | None = None) -> DataFrame:
+    """Range-partition on time and sort each partition, so a time axis reads in order.
+
+    Time stays an ordinary column; the range boundaries are sampled, so a
+    busy hour is spread evenly with its neighbours.
+    """
+    out = df.repartitionByRange(partitions, F.col(ts)) if partitions else df.repartitionByRange(F.col(ts))
+    return out.sortWithinPartitions(ts)
+
+
+def partition_by_day(df: DataFrame, ts: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition on the calendar day of ``ts``: every day's rows end up together."""
+    day = F.to_date(F.col(ts))
+    return df.repartition(partitions, day) if partitions else df.repartition(day)
+
+
+def cache_table(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Keep a table for reuse by later actions (spilling to disk when memory is short)."""
+    return df.persist(level)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping duplicates; missing columns become null."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("union_all needs at least one table")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns; names absent from ``df`` are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})

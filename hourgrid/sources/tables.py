@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared schema of the raw trip table, in table order.
@@ -127,3 +128,31 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise SchemaError(f"missing required column(s): {', '.join(missing)}")
+
+
+def read_trip_files(spark: SparkSession, paths: Iterable[str], columns: Iterable[str] | None = None) -> DataFrame:
+    """Read several monthly trip deliveries at once, keeping each row's delivery as ``source_file``.
+
+    A delivery that does not store ``source_file`` gets its own path (a
+    file, or a folder of part files), so per-file jobs work on plain
+    monthly deliveries too. Each delivery is one scan of the union.
+    """
+    paths = list(paths)
+    cols = list(columns) if columns is not None else [f.name for f in TRIP_SCHEMA.fields]
+    parts = []
+    for path in paths:
+        stored = spark.read.parquet(path).schema
+        has_name = "source_file" in stored.fieldNames()
+        wanted = [c for c in cols if c != "source_file" or has_name]
+        check_schema(stored, TRIP_SCHEMA, wanted)
+        subset = T.StructType([f for f in TRIP_SCHEMA.fields if f.name in wanted])
+        df = spark.read.schema(subset).parquet(path)
+        if "source_file" in cols and not has_name:
+            df = df.withColumn("source_file", F.lit(path))
+        parts.append(df.select(*cols))
+    if not parts:
+        raise ValueError("no trip files given")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

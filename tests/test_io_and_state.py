@@ -134,3 +134,30 @@ def test_stream_counts_every_row_once_across_restarts(spark, scratch):
                                            recursive=True)
     assert first_rows == kept_totals(trips.where(F.col(files.FILE).isin(names[:2])))
     assert sorted(tuple(r) for r in final.collect()) == kept_totals(trips)
+
+
+def test_monthly_files_keep_their_names(spark, scratch):
+    trips = sample_trips(spark)
+    paths = []
+    for i, name in enumerate(r[0] for r in trips.select(files.FILE).distinct().collect()):
+        base = name.rsplit("/", 1)[-1]
+        path = f"{scratch}/{base}"
+        trips.where(F.col(files.FILE) == name).drop(files.FILE).write.parquet(path)
+        paths.append(path)
+    read = tables.read_trip_files(spark, paths, tables.DEMAND_COLUMNS)
+    assert read.count() == trips.count()
+    got = ingest.ingest_hourly_demand(read)
+    want = ingest.ingest_hourly_demand(trips)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_layout_keeps_rows(spark):
+    from hourgrid.operators import layout
+
+    trips = sample_trips(spark)
+    want = sorted(tuple(r) for r in trips.collect())
+    for out in (layout.cluster_by_time(trips, ingest.TS, 3), layout.partition_by_day(trips, ingest.TS, 4),
+                layout.cache_table(trips), layout.union_all([trips.limit(0), trips])):
+        assert sorted(tuple(r) for r in out.collect()) == want
+    renamed = layout.rename_columns(trips, {"VendorID": "vendor", "absent": "x"})
+    assert "vendor" in renamed.columns and "absent" not in renamed.columns
