@@ -99,22 +99,38 @@ def with_positions(df: DataFrame, value: str, order_by: Sequence[str], by: Seque
 BLOCK_SIZE = 1024
 
 
+# Above this many wanted lags a pair's sums come from an FFT; below, from dot products.
+DIRECT_LAGS = 64
+
+
+def _lagged_dots(x: np.ndarray, y: np.ndarray, first: int, last: int) -> np.ndarray:
+    """Sums of x[p] * y[p + k] for offsets k = first..last (positions in range only)."""
+    out = np.zeros(max(0, last - first + 1))
+    if last - first + 1 > DIRECT_LAGS:
+        size = 1 << int(np.ceil(np.log2(len(x) + len(y))))
+        full = np.fft.irfft(np.fft.rfft(x[::-1], size) * np.fft.rfft(y, size), size)[:len(x) + len(y) - 1]
+        ks = np.arange(first, last + 1)
+        idx = ks + len(x) - 1
+        ok = (idx >= 0) & (idx < len(full))
+        out[ok] = full[idx[ok]]
+        return out
+    for i, k in enumerate(range(first, last + 1)):
+        lo, hi = max(0, -k), min(len(x), len(y) - k)
+        if hi > lo:
+            out[i] = float(np.dot(x[lo:hi], y[lo + k:hi + k]))
+    return out
+
+
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _pair_products(a: pd.Series, b: pd.Series, same: pd.Series) -> pd.Series:
-    """Lagged product sums between two blocks of one series.
+def _pair_products(a: pd.Series, b: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
+    """Lagged product sums between two blocks of one series, offsets ``first..last``.
 
-    Element ``k`` of the result is the sum of ``a[p] * b[q]`` over all
-    pairs with ``q - p = k - (len(a) - 1)``. For a block paired with itself
-    only non-negative offsets are kept (each pair once).
+    Offset k pairs a[p] with b[p + k]; a block paired with itself asks only
+    for k >= 0, so each pair of values counts once.
     """
     out = []
-    for x, y, s in zip(a, b, same):
-        x = np.asarray(x, dtype=float)
-        y = np.asarray(y, dtype=float)
-        conv = np.convolve(x[::-1], y)
-        if s:
-            conv = conv[len(x) - 1:]
-        out.append(conv)
+    for x, y, f, g in zip(a, b, first, last):
+        out.append(_lagged_dots(np.asarray(x, dtype=float), np.asarray(y, dtype=float), int(f), int(g)))
     return pd.Series(out)
 
 
@@ -144,15 +160,14 @@ def lagged_product_sums(df: DataFrame, value: str, order_by: Sequence[str], by:
                          F.explode(F.sequence(F.col("_blk"), reach)).alias("_blk"))
     right = blocks.select(*by, "_blk", F.col("_v").alias("_vb"))
     pairs = join_on_keys(left, right, [*by, "_blk"], "inner")
-    same = F.col("_bi") == F.col("_blk")
-    sums = pairs.select(*by, "_n", same.alias("_same"),
-                        ((F.col("_blk") - F.col("_bi")) * block).alias("_gap"),
-                        F.size("_va").alias("_la"),
-                        _pair_products(F.col("_va"), F.col("_vb"), same).alias("_s"))
-    start = F.when(F.col("_same"), F.lit(0)).otherwise(F.col("_gap") - F.col("_la") + 1)
-    flat = sums.select(*by, "_n", start.alias("_start"), F.posexplode("_s").alias("_k", "_v"))
+    gap = (F.col("_blk") - F.col("_bi")) * block
+    # Offsets k (b's position minus a's) give lag gap + k; keep lags 0..limit.
+    first = F.when(F.col("_bi") == F.col("_blk"), F.lit(0)).otherwise(F.lit(1) - F.size("_va"))
+    last = F.least(F.size("_vb") - 1, limit - gap)
+    sums = pairs.select(*by, "_n", (gap + first).alias("_start"),
+                        _pair_products(F.col("_va"), F.col("_vb"), first, last).alias("_s"))
+    flat = sums.select(*by, "_n", "_start", F.posexplode("_s").alias("_k", "_v"))
     flat = flat.select(*by, "_n", (F.col("_start") + F.col("_k")).alias("lag"), "_v")
-    flat = flat.where(F.col("lag") <= limit)
     return flat.groupBy(*by, "lag").agg(F.sum("_v").alias("acov_sum"), F.max("_n").alias("_n"))
 
 
@@ -223,6 +238,15 @@ def adf_max_lag(n: Column) -> Column:
                    F.floor(n / 2).cast("long") - 2)
 
 
+def _edge_widths(kmax: int) -> tuple[int, int]:
+    """How many leading and trailing values the solve needs for lags up to ``kmax``.
+
+    Together they cover every position of a series too short for interior
+    sums (fewer than 3 * kmax + 9 values).
+    """
+    return kmax + 4, 2 * kmax + 6
+
+
 def _adf_sums(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str], kmax: int,
               fixed_lag: int | None) -> DataFrame:
     """Per series: n, M, interior sums of lagged products, and the edge values."""
@@ -242,69 +266,101 @@ def _adf_sums(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[s
     L, M, p = F.col("_L"), F.col("_M"), F.col("_pos")
     small = n < 2 * L + M + 2
     interior = (~small) & (p >= L) & (p <= n - L)
-    edge = small | (p <= L + 1) | (p >= n - L - M - 1)
 
     def d(k: int) -> Column:
         return F.col("_d") if k == 0 else F.col(f"_d{k}")
 
     aggs = [F.max("_n").alias("n"), F.max("_M").alias("M"), F.max("_L").alias("L"),
-            F.first(small).alias("small"),
+            F.max(small.cast("int")).alias("small"),
             F.sum(F.when(interior, F.col("_yc"))).alias("sy"),
             F.sum(F.when(interior, F.col("_yc") * F.col("_yc"))).alias("syy"),
             F.sum(F.when(interior, F.col("_d"))).alias("sd")]
     aggs += [F.sum(F.when(interior, F.col("_d") * d(k))).alias(f"sa{k}") for k in range(kmax + 1)]
     aggs += [F.sum(F.when(interior, F.col("_yc") * F.col("_dlead"))).alias("sbm1")]
     aggs += [F.sum(F.when(interior, F.col("_yc") * d(k))).alias(f"sb{k}") for k in range(kmax)]
-    aggs += [F.array_sort(F.collect_list(F.when(edge, F.struct("_pos", "_yc")))).alias("edge")]
+    # The first and last values of each series, pivoted into fixed columns so
+    # the whole aggregate keeps primitive buffers (and generated code).
+    head, tail = _edge_widths(kmax)
+    aggs += [F.max(F.when(p == i, F.col("_yc"))).alias(f"h{i}") for i in range(1, head + 1)]
+    aggs += [F.max(F.when(n - p == j, F.col("_yc"))).alias(f"t{j}") for j in range(tail)]
     return pos.groupBy(*by).agg(*aggs)
 
 
+class _SegmentSums:
+    """Prefix sums of the ADF base sequences over one run of known positions.
+
+    ``values`` holds y at positions ``first .. first + len - 1``. Base
+    sequences: 1, y, y^2, dy, dy[s]*dy[s-k] (``a{k}``) and y[s]*dy[s-k]
+    (``b{k}``, with ``bm1`` for the lead). Queried ranges always lie where
+    every term is defined.
+    """
+
+    def __init__(self, values: np.ndarray, first: int, kmax: int):
+        m = len(values)
+        self.first = first
+        dy = np.full(m, np.nan)
+        dy[1:] = values[1:] - values[:-1]
+
+        def lag(v: np.ndarray, k: int) -> np.ndarray:
+            out = np.full(m, np.nan)
+            if k == 0:
+                return v.copy()
+            if k > 0 and k < m:
+                out[k:] = v[:m - k]
+            if k < 0 and -k < m:
+                out[:m + k] = v[-k:]
+            return out
+
+        seqs = {"one": np.ones(m), "y": values, "yy": values * values, "d": dy,
+                "bm1": values * lag(dy, -1)}
+        for k in range(kmax + 1):
+            seqs[f"a{k}"] = dy * lag(dy, k)
+        for k in range(kmax):
+            seqs[f"b{k}"] = values * lag(dy, k)
+        self.prefix = {k: np.concatenate([[0.0], np.cumsum(np.nan_to_num(v))]) for k, v in seqs.items()}
+
+    def sum(self, name: str, lo: int, hi: int) -> float:
+        if hi < lo:
+            return 0.0
+        p = self.prefix[name]
+        return float(p[hi - self.first + 1] - p[lo - self.first])
+
+
 def _adf_solve(row: dict, kmax: int, fixed_lag: int | None) -> tuple:
+    """Statistic, p-value, lag and observation count for one series' sums."""
     if row["n"] is None or row["M"] is None or int(row["M"]) < 0:
         return (None, None, None, None)
-    n = int(row["n"])
-    M = int(row["M"])
-    L = int(row["L"])
-    yc = {int(e["_pos"]): float(e["_yc"]) for e in row["edge"]}
+    n, M, L = int(row["n"]), int(row["M"]), int(row["L"])
     small = bool(row["small"])
-
-    def yv(s):
-        return yc[s]
-
-    def dy(s):
-        return yc[s] - yc[s - 1]
-
-    base = {
-        "one": lambda s: 1.0,
-        "y": yv,
-        "yy": lambda s: yv(s) ** 2,
-        "d": dy,
-    }
-    interior = {"one": max(0, n - 2 * L + 1), "y": row["sy"] or 0.0, "yy": row["syy"] or 0.0, "d": row["sd"] or 0.0}
-
-    def rsum(name, f, lo, hi):
-        if small:
-            return sum(f(s) for s in range(lo, hi + 1))
-        head = sum(f(s) for s in range(lo, min(hi, L - 1) + 1))
-        tail = sum(f(s) for s in range(max(lo, n - L + 1), hi + 1))
-        return head + interior[name] + tail
-
-    for k in range(kmax + 1):
-        base[f"a{k}"] = (lambda k: lambda s: dy(s) * dy(s - k))(k)
-        interior[f"a{k}"] = row[f"sa{k}"] or 0.0
-    base["bm1"] = lambda s: yv(s) * dy(s + 1)
-    interior["bm1"] = row["sbm1"] or 0.0
-    for k in range(kmax):
-        base[f"b{k}"] = (lambda k: lambda s: yv(s) * dy(s - k))(k)
-        interior[f"b{k}"] = row[f"sb{k}"] or 0.0
-
-    def r(name, lo, hi):
-        return rsum(name, base[name], lo, hi)
-
-    def b_name(i):
+    head_w, tail_w = _edge_widths(kmax)
+    known = {i: row[f"h{i}"] for i in range(1, min(head_w, n) + 1)}
+    known.update({n - j: row[f"t{j}"] for j in range(min(tail_w, n))})
+    known = {k: float(v) for k, v in known.items() if v is not None}
+    if small:
+        whole = _SegmentSums(np.array([known[s] for s in range(1, n + 1)]), 1, kmax)
+        head = tail = whole
+        interior = None
+    else:
+        head_end = max(p for p in known if p <= L + 1)
+        head = _SegmentSums(np.array([known[s] for s in range(1, head_end + 1)]), 1, kmax)
+        tail_start = n
+        while tail_start - 1 > head_end and (tail_start - 1) in known:
+            tail_start -= 1
+        tail = _SegmentSums(np.array([known[s] for s in range(tail_start, n + 1)]), tail_start, kmax)
+        names = ["y", "yy", "d", "bm1", *[f"a{k}" for k in range(kmax + 1)], *[f"b{k}" for k in range(kmax)]]
+        interior = {k: (row[f"s{k}"] or 0.0) for k in names}
+        interior["one"] = float(n - 2 * L + 1)
+
+    def r(name: str, lo: int, hi: int) -> float:
+        if interior is None:
+            return head.sum(name, lo, hi)
+        return head.sum(name, lo, min(hi, L - 1)) + interior[name] + tail.sum(name, max(lo, n - L + 1), hi)
+
+    def b_name(i: int) -> str:
         return "bm1" if i == 0 else f"b{i - 1}"
 
     def gram(a: int, p: int):
+        """X'X, X'z and z'z for regressors 1, y[t-1], dy[t-1..t-p] over rows t = a..n."""
         k = p + 2
         xtx = np.zeros((k, k))
         xtz = np.zeros(k)
@@ -320,41 +376,45 @@ def _adf_solve(row: dict, kmax: int, fixed_lag: int | None) -> tuple:
             for j in range(i, p + 1):
                 xtx[1 + i, 1 + j] = r(f"a{j - i}", a - i, n - i)
         xtx = np.triu(xtx) + np.triu(xtx, 1).T
-        ztz = r("a0", a, n)
-        return xtx, xtz, ztz
+        return xtx, xtz, r("a0", a, n)
 
-    def fit(a: int, p: int):
-        xtx, xtz, ztz = gram(a, p)
+    def fit(xtx, xtz, ztz):
         try:
             beta = np.linalg.solve(xtx, xtz)
-            inv = np.linalg.inv(xtx)
         except np.linalg.LinAlgError:
             return None
-        ssr = float(ztz - beta @ xtz)
-        return beta, inv, ssr
+        return beta, float(ztz - beta @ xtz)
 
     if fixed_lag is not None:
         best = fixed_lag
     else:
-        a = M + 2
+        # Every candidate uses the same rows, so its normal equations are a
+        # leading block of the largest candidate's.
+        xtx, xtz, ztz = gram(M + 2, M)
         m = n - M - 1
         best, best_aic = None, None
-        for p in range(0, M + 1):
-            res = fit(a, p)
-            if res is None or not (res[2] > 0):
+        for p in range(M + 1):
+            res = fit(xtx[:p + 2, :p + 2], xtz[:p + 2], ztz)
+            if res is None or not (res[1] > 0):
                 continue
-            aic = m * math.log(res[2] / m) + 2 * (p + 2)
+            aic = m * math.log(res[1] / m) + 2 * (p + 2)
             if best_aic is None or aic < best_aic:
                 best, best_aic = p, aic
         if best is None:
             return (None, None, None, None)
     rows = n - best - 1
     dof = rows - best - 2
-    res = fit(best + 2, best)
-    if res is None or dof <= 0 or not (res[2] > 0):
+    if dof <= 0:
+        return (None, None, best, rows)
+    xtx, xtz, ztz = gram(best + 2, best)
+    res = fit(xtx, xtz, ztz)
+    if res is None or not (res[1] > 0):
+        return (None, None, best, rows)
+    beta, ssr = res
+    try:
+        var = ssr / dof * np.linalg.inv(xtx)[1, 1]
+    except np.linalg.LinAlgError:
         return (None, None, best, rows)
-    beta, inv, ssr = res
-    var = ssr / dof * inv[1, 1]
     if not (var > 0):
         return (None, None, best, rows)
     stat = float(beta[1] / math.sqrt(var))
