@@ -256,11 +256,11 @@ def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def acf_bartlett(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.acf_bartlett(_hourly(spark, folder))
+    return analysis.acf_bartlett(_checkpointed(_hourly(spark, folder)))
 
 
 def zone_acf_bartlett(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.acf_bartlett(_zone_hourly(spark, folder), ["PULocationID"])
+    return analysis.acf_bartlett(_checkpointed(_zone_hourly(spark, folder)), ["PULocationID"])
 
 
 def series_start_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -191,14 +191,56 @@ def autocorrelation(df: DataFrame, value: str, order_by: Sequence[str], by: Sequ
     return out.select(*by, F.col("lag").cast("int").alias("lag"), r.alias("r"), "_n")
 
 
-def acf_bartlett(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+# Short-lag sums come from lead windows up to this lag; longer ones from blocks.
+WINDOW_LAGS = 128
+
+
+def short_lag_product_sums(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
+                           max_lag: Column, bound: int) -> DataFrame:
+    """Per series and lag h = 0..min(max_lag, bound): sum over t of c[t] * c[t + h].
+
+    One ordered pass per series computes the leads; the products are summed
+    in a single generated-code aggregate, so nothing leaves the JVM.
+    """
+    ordered = Window.partitionBy(*by).orderBy(*order_by)
+    whole = Window.partitionBy(*by)
+    y = F.col(value).cast("double")
+    c = df.select(*by, *order_by, (y - F.avg(y).over(whole)).alias("_c"), F.count(F.lit(1)).over(whole).alias("_n"))
+    c = c.withColumns({f"_l{h}": F.lead("_c", h).over(ordered) for h in range(1, bound + 1)})
+    sums = c.groupBy(*by).agg(F.max("_n").alias("_n"), F.sum(F.col("_c") * F.col("_c")).alias("_s0"),
+                              *[F.sum(F.col("_c") * F.col(f"_l{h}")).alias(f"_s{h}") for h in range(1, bound + 1)])
+    lags = F.array(*[F.struct(F.lit(h).alias("lag"), F.col(f"_s{h}").alias("acov_sum")) for h in range(bound + 1)])
+    flat = sums.select(*by, "_n", F.explode(lags).alias("x")).select(*by, "_n", "x.lag", "x.acov_sum")
+    return flat.where(F.col("lag") <= max_lag).select(*by, "lag", F.coalesce("acov_sum", F.lit(0.0)).alias("acov_sum"),
+                                                      "_n")
+
+
+def bartlett_max_lag(n: Column) -> Column:
+    """min(ceil(10 log10 n), floor(n / 2))."""
+    return F.least(F.ceil(F.lit(10.0) * F.log10(n)).cast("long"), F.floor(n / 2).cast("long"))
+
+
+def acf_bartlett(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = (),
+                 longest_series: int | None = None) -> DataFrame:
     """Short-lag autocorrelation, h = 0..min(ceil(10 log10 n), floor(n/2)), with Bartlett bands.
 
     band = 1.959964 * sqrt((1 + 2 * sum_{j<h} r[j]^2) / n), 0 at h = 0.
+    ``longest_series`` (rows in the longest series) sizes the plan; it is
+    counted when not given.
     """
-    n = F.col("_n")
-    max_lag = F.least(F.ceil(F.lit(10.0) * F.log10(n)).cast("long"), F.floor(n / 2).cast("long"))
-    acf = autocorrelation(df, value, order_by, by, max_lag=max_lag, min_lag=0)
+    if longest_series is None:
+        longest_series = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    bound = max(0, min(math.ceil(10 * math.log10(longest_series)) if longest_series > 0 else 0,
+                       longest_series // 2))
+    limit = bartlett_max_lag(F.col("_n"))
+    if bound <= WINDOW_LAGS:
+        sums = short_lag_product_sums(df, value, order_by, by, limit, bound)
+    else:
+        sums = lagged_product_sums(df, value, order_by, by, limit)
+    denom = sums.where(F.col("lag") == 0).select(*by, F.col("acov_sum").alias("_d"))
+    acf = join_on_keys(sums, denom, by, "inner") if by else attach_stats(sums, denom)
+    acf = acf.select(*by, F.col("lag").cast("int").alias("lag"),
+                     F.when(F.col("_d") > 0, F.col("acov_sum") / F.col("_d")).alias("r"), "_n")
     w = Window.partitionBy(*by).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     r2 = F.when(F.col("lag") >= 1, F.col("r") * F.col("r")).otherwise(F.lit(0.0))
     acc = F.coalesce(F.sum(r2).over(w), F.lit(0.0))

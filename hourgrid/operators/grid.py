@@ -3,16 +3,16 @@
 A series is identified by its ``by`` key columns (none for one global
 series). Aggregation runs as a partial (map-side) hash aggregate followed by a
 shuffle on (key, bucket), so a hot key never lands whole in one task. The
-grid of empty buckets is generated per series from its first and last
-bucket: days are exploded first and hours inside each day second, so no
-single array grows with the length of the series.
+aggregated series (one row per present bucket) is then ordered per series
+once: each row emits itself and the empty buckets up to the next present
+row, so the grid costs one small ordered pass and no join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourgrid.functions.timefns import (
@@ -52,79 +52,61 @@ def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = (), how: s
 
 
 def bounds(df: DataFrame, ts: str, by: Sequence[str] = ()) -> DataFrame:
-    """First and last bucket per series, with the number of buckets present.
-
-    The count also keeps the optimizer from rewriting a min/max over an
-    aggregate's keys into a second scan of the raw input: the aggregate's
-    shuffle is reused instead.
-    """
+    """First and last bucket per series, with the number of buckets present."""
     return df.groupBy(*by).agg(F.min(ts).alias(LO), F.max(ts).alias(HI), F.count(F.lit(1)).alias(NB))
 
 
-def hourly_spine(bnds: DataFrame, ts: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every clock hour from ``_grid_lo`` to ``_grid_hi`` per series, with the bounds kept.
-
-    Days are exploded first, then the 24 hours of each day, so arrays stay
-    small even when one stray time stretches a series over years.
-    """
-    days = bnds.select(*by, LO, HI,
-                       F.explode(F.sequence(F.to_date(LO), F.to_date(HI))).alias("_grid_day"))
-    hours = days.select(*by, LO, HI,
-                        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_grid_h"), "_grid_day")
-    stamp = F.col("_grid_day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("_grid_h"))
-    return (hours.select(*by, LO, HI, stamp.alias(ts))
-                 .where(F.col(ts).between(F.col(LO), F.col(HI))))
-
-
-def period_spine(bnds: DataFrame, ts: str, period: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every period label from ``_grid_lo`` to ``_grid_hi`` per series.
-
-    ``period`` is ``week`` (Sunday labels), ``month`` or ``quarter`` (last-day labels).
-    """
-    if period == "week":
-        seq = F.sequence(F.to_date(LO), F.to_date(HI), F.expr("INTERVAL 7 DAYS"))
-        days = bnds.select(*by, LO, HI, F.explode(seq).alias("_grid_d"))
-        return days.select(*by, LO, HI, F.col("_grid_d").cast("timestamp_ntz").alias(ts))
+def _gap_buckets(ts: Column, nxt: Column, period: str) -> Column:
+    """This bucket and every empty bucket before the next present one, as an array."""
+    if period in ("hour", "week"):
+        step = F.make_dt_interval(F.lit(0), F.lit(1)) if period == "hour" else F.make_dt_interval(F.lit(7))
+        return F.sequence(ts, F.coalesce(nxt - step, ts), step)
     step = {"month": 1, "quarter": 3}[period]
-    first = F.trunc(F.to_date(LO), "month")
-    last = F.trunc(F.to_date(HI), "month")
-    seq = F.sequence(first, last, F.make_ym_interval(F.lit(0), F.lit(step)))
-    months = bnds.select(*by, LO, HI, F.explode(seq).alias("_grid_m"))
-    return months.select(*by, LO, HI, F.last_day("_grid_m").cast("timestamp_ntz").alias(ts))
+    first = F.trunc(F.to_date(ts), "month")
+    last = F.coalesce(F.add_months(F.trunc(F.to_date(nxt), "month"), -step), first)
+    months = F.sequence(first, last, F.make_ym_interval(F.lit(0), F.lit(step)))
+    return F.transform(months, lambda m: F.last_day(m).cast("timestamp_ntz"))
 
 
 def complete_grid(agg: DataFrame, ts: str, fill: Mapping[str, object], by: Sequence[str] = (),
-                  spine_fn=None, trim: bool = False) -> DataFrame:
-    """Put an aggregated series on its full grid and fill absent buckets.
-
-    ``fill`` maps measure columns to the value of an absent bucket (columns
-    not named keep null there). With ``trim`` (hourly grids only), each
-    series with more than two hours loses its first and last hour.
+                  period: str = "hour", trim: bool = False) -> DataFrame:
+    """Put an aggregated series on its full grid of buckets and fill the absent ones.
+
+    ``agg`` has one row per present bucket and series. In one ordered pass
+    per series each row emits itself and the empty buckets up to the next
+    present one, so the grid needs neither a separate spine nor a join.
+    ``fill`` maps measures to the value of an absent bucket (others are
+    null there); present rows keep their values, nulls included. With
+    ``trim`` (hourly grids only) each series with more than two hours loses
+    its first and last hour.
     """
-    spine_fn = spine_fn or (lambda b: hourly_spine(b, ts, by))
-    spine = spine_fn(bounds(agg, ts, by))
     keys = [*by, ts]
-    out = join_on_keys(spine, agg, keys, "left")
-    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
+    measures = [c for c in agg.columns if c not in keys]
+    ordered = Window.partitionBy(*by).orderBy(ts)
+    whole = Window.partitionBy(*by)
+    g = agg.select(*keys, *measures, F.lead(ts).over(ordered).alias("_grid_next"),
+                   F.min(ts).over(whole).alias(LO), F.max(ts).over(whole).alias(HI))
+    g = g.select("*", F.explode(_gap_buckets(F.col(ts), F.col("_grid_next"), period)).alias("_grid_t"))
+    present = F.col("_grid_t") == F.col(ts)
+    out_measures = []
+    for m in measures:
+        empty = F.lit(fill[m]).cast(agg.schema[m].dataType) if m in fill else F.lit(None).cast(agg.schema[m].dataType)
+        out_measures.append(F.when(present, F.col(m)).otherwise(empty).alias(m))
+    out = g.select(*by, F.col("_grid_t").alias(ts), *out_measures, LO, HI)
     if trim:
-        # On an hourly grid the bucket count follows from the bounds alone.
         n_hours = F.timestamp_diff("HOUR", F.col(LO), F.col(HI)) + 1
         out = out.where((n_hours <= 2) | ((F.col(ts) > F.col(LO)) & (F.col(ts) < F.col(HI))))
-    measures = [c for c in agg.columns if c not in keys]
     return out.select(*by, ts, *measures)
 
 
-def trim_hourly_edges(agg_on_grid: DataFrame, ts: str, by: Sequence[str] = ()) -> DataFrame:
-    """Drop each series' first and last hour when it holds more than two hours.
-
-    On a gap-free hourly grid the bucket count follows from the bounds, so
-    this needs one small aggregate and no window over the series.
-    """
-    b = bounds(agg_on_grid, ts, by).withColumn(
-        NB, F.timestamp_diff("HOUR", F.col(LO), F.col(HI)) + 1)
-    out = attach_stats(agg_on_grid, b, by)
-    return (out.where((F.col(NB) <= 2) | ((F.col(ts) > F.col(LO)) & (F.col(ts) < F.col(HI))))
-               .drop(LO, HI, NB))
+def trim_hourly_edges(series: DataFrame, ts: str, by: Sequence[str] = ()) -> DataFrame:
+    """Drop each series' first and last hour when it spans more than two hours."""
+    whole = Window.partitionBy(*by)
+    lo, hi = F.min(ts).over(whole), F.max(ts).over(whole)
+    out = series.withColumns({LO: lo, HI: hi})
+    n_hours = F.timestamp_diff("HOUR", F.col(LO), F.col(HI)) + 1
+    return (out.where((n_hours <= 2) | ((F.col(ts) > F.col(LO)) & (F.col(ts) < F.col(HI))))
+               .drop(LO, HI))
 
 
 def resample_hourly(df: DataFrame, ts: str, aggs: Mapping[str, Column], fill: Mapping[str, object],
@@ -148,12 +130,8 @@ def fill_time_gaps(series: DataFrame, ts: str, by: Sequence[str] = (), value=0)
     are filled.
     """
     measures = [c for c in series.columns if c not in (*by, ts)]
-    present = series.withColumn("_present", F.lit(True))
-    spine = hourly_spine(bounds(series, ts, by), ts, by)
-    out = join_on_keys(spine, present, [*by, ts], "left")
-    filled = {c: F.when(F.col("_present"), F.col(c)).otherwise(F.lit(value).cast(series.schema[c].dataType))
-              for c in measures}
-    return out.withColumns(filled).select(*by, ts, *measures)
+    timed = series.where(F.col(ts).isNotNull())
+    return complete_grid(timed, ts, {m: value for m in measures}, by).select(*by, ts, *measures)
 
 
 PERIOD_LABELS = {"week": week_end_label, "month": month_end_label, "quarter": quarter_end_label}
@@ -170,4 +148,4 @@ def rollup_period(series: DataFrame, ts: str, period: str, aggs: Mapping[str, Co
     agg = (series.withColumn("_period", label(ts))
                  .groupBy(*by, "_period").agg(*[e.alias(n) for n, e in aggs.items()])
                  .withColumnRenamed("_period", ts))
-    return complete_grid(agg, ts, fill, by, spine_fn=lambda b: period_spine(b, ts, period, by))
+    return complete_grid(agg, ts, fill, by, period=period)

@@ -71,12 +71,15 @@ def file_hourly_counts(trips: DataFrame, by: Sequence[str] = (), fill: str = "ze
         p, n = F.sum(PASSENGERS), F.count(VENDOR)
     else:
         raise ValueError(f"unknown fill: {fill}")
-    per_file = (trips.where(F.col(TS).isNotNull())
-                     .groupBy(*by, FILE, hour)
-                     .agg(F.coalesce(p, F.lit(0)).cast("bigint").alias("passenger_demand"),
-                          n.cast("bigint").alias("taxi_demand")))
+    aggs = [F.coalesce(p, F.lit(0)).cast("bigint").alias("passenger_demand"), n.cast("bigint").alias("taxi_demand")]
     if keep == "file_month":
-        per_file = keep_from_file_month(per_file)
+        # The month start is a per-file constant: taken once per group as an
+        # aggregate, the test below runs on the aggregated rows and cannot be
+        # pushed back under the aggregate onto every trip.
+        aggs.append(F.first(file_month_start(F.col(FILE))).alias("_month_start"))
+    per_file = trips.where(F.col(TS).isNotNull()).groupBy(*by, FILE, hour).agg(*aggs)
+    if keep == "file_month":
+        per_file = per_file.where(F.col(TS) >= F.col("_month_start")).drop("_month_start")
     return per_file
 
 

@@ -68,6 +68,5 @@ def diff_rows(spark_pdf: pd.DataFrame, sql_pdf: pd.DataFrame, digits: int = 9) -
 
 
 def spark_rows(df) -> pd.DataFrame:
-    """Collect a (small) Spark result as pandas, keeping wall-clock times as they are."""
-    rows = df.collect()
-    return pd.DataFrame([r.asDict(recursive=True).values() for r in rows], columns=df.columns)
+    """Collect a (small) Spark result as pandas through Arrow; wall-clock times stay as they are."""
+    return df.toPandas()
