@@ -34,13 +34,51 @@ MEASURES = ("passenger_demand", "taxi_demand")
 ZERO_FILL = {"passenger_demand": 0, "taxi_demand": 0}
 
 
-def keep_from_file_month(trips: DataFrame, strict: bool = True) -> DataFrame:
+# A lookup of more files than this is joined by shuffle instead of broadcast.
+MAX_BROADCAST_FILES = 200_000
+# Month start of a file name without a month: later than any pickup.
+NEVER = "9999-12-31 00:00:00"
+
+
+def file_months(rows: DataFrame, strict: bool = True) -> DataFrame:
+    """One row per delivery file in ``rows``: ``source_file`` and its month start.
+
+    Parsing a file name costs far more than any per-trip arithmetic, so it
+    runs once per file on this small table rather than once per trip.
+    """
+    names = rows.select(FILE).distinct()
+    # A name without a month keeps no rows: the far-future start stands in
+    # for null, which also keeps the column non-nullable so the optimizer
+    # infers no null test to push back onto every row.
+    start = F.coalesce(file_month_start(F.col(FILE), strict), F.lit(NEVER).cast("timestamp_ntz"))
+    return names.select(FILE, start.alias("_month_start"))
+
+
+def with_file_month(rows: DataFrame, strict: bool = True, names_from: DataFrame | None = None) -> DataFrame:
+    """Add ``_month_start`` of each row's file by joining the per-file month table.
+
+    File names come from ``names_from`` when given (for example the raw
+    table under an aggregate, whose name column is cheap to scan). The table
+    is broadcast once its row count is checked against
+    ``MAX_BROADCAST_FILES``; beyond that it is joined by shuffle.
+    """
+    months = file_months(names_from if names_from is not None else rows, strict)
+    if months.count() <= MAX_BROADCAST_FILES:
+        months = F.broadcast(months)
+    return rows.join(months, FILE, "inner")
+
+
+def keep_from_file_month(trips: DataFrame, strict: bool = True, names_from: DataFrame | None = None) -> DataFrame:
     """Keep trips picked up at or after 00:00 on the first day of their file's month.
 
     The month is the ``YYYY-MM`` token in the base name of ``source_file``;
     with ``strict`` a file without one fails the job. There is no upper bound.
     """
-    return trips.where(F.col(TS) >= file_month_start(F.col(FILE), strict))
+    if trips.isStreaming:
+        # A stream has no finished file list to join; each row's name is parsed.
+        return trips.where(F.col(TS) >= file_month_start(F.col(FILE), strict))
+    kept = with_file_month(trips, strict, names_from).where(F.col(TS) >= F.col("_month_start"))
+    return kept.select(*trips.columns)
 
 
 def keep_after(trips: DataFrame, cutoff: str) -> DataFrame:
@@ -72,14 +110,11 @@ def file_hourly_counts(trips: DataFrame, by: Sequence[str] = (), fill: str = "ze
     else:
         raise ValueError(f"unknown fill: {fill}")
     aggs = [F.coalesce(p, F.lit(0)).cast("bigint").alias("passenger_demand"), n.cast("bigint").alias("taxi_demand")]
-    if keep == "file_month":
-        # The month start is a per-file constant: taken once per group as an
-        # aggregate, the test below runs on the aggregated rows and cannot be
-        # pushed back under the aggregate onto every trip.
-        aggs.append(F.first(file_month_start(F.col(FILE))).alias("_month_start"))
     per_file = trips.where(F.col(TS).isNotNull()).groupBy(*by, FILE, hour).agg(*aggs)
     if keep == "file_month":
-        per_file = per_file.where(F.col(TS) >= F.col("_month_start")).drop("_month_start")
+        # The month bound falls on an hour boundary, so it is tested on the
+        # aggregated (file, hour) rows, against the per-file month table.
+        per_file = keep_from_file_month(per_file, names_from=trips)
     return per_file
 
 

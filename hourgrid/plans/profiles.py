@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hourgrid.functions.timefns import time_features, trip_duration_minutes
 from hourgrid.operators import profile, stats
 from hourgrid.operators.fill import forward_fill
-from hourgrid.operators.rows import preview_transposed
-from hourgrid.plans.files import month_order
+from hourgrid.operators.rows import head_rows, preview_transposed
+from hourgrid.plans.files import month_order, with_file_table
 from hourgrid.plans.ingest import ORDER, PASSENGERS, TS, VENDOR
 from hourgrid.sources import tables
 
@@ -82,8 +82,14 @@ def trip_duplicate_count(trips: DataFrame) -> DataFrame:
 
 
 def preview_trips_transposed(trips: DataFrame, n: int = 5) -> DataFrame:
-    """First trips in delivery order (file month, then record id), columns as rows."""
-    return preview_transposed(trips, [month_order(), F.col(KEY)], n)
+    """First trips in delivery order (file month, then record id), columns as rows.
+
+    The file month comes from the per-file table, so only file names, not
+    rows, are parsed; the first rows are a top-k over the whole table.
+    """
+    ordered = with_file_table(trips, {"_file_order": month_order()})
+    top = head_rows(ordered, [F.col("_file_order"), F.col(KEY)], n).drop("_file_order")
+    return preview_transposed(top, [month_order(), F.col(KEY)], n)
 
 
 # ----------------------------------------------------------------------
