@@ -94,6 +94,35 @@ def with_positions(df: DataFrame, value: str, order_by: Sequence[str], by: Seque
                      F.col(value).cast("double").alias("_y"))
 
 
+def positioned_blocks(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
+                      context: int, block: int) -> DataFrame:
+    """Series values regrouped into position blocks of ``block`` rows.
+
+    Each block also receives the ``context`` values just before it, so
+    lagged terms up to that depth can be formed inside the block. Columns:
+    keys, ``_blk``, ``_pos`` (1-based), ``_n`` (series length), ``_c``
+    (value minus the series mean). Every group holds at most
+    ``block + context`` rows, whatever the length of the series.
+    """
+    block = max(block, context + 1)
+    w = Window.partitionBy(*by).orderBy(*order_by)
+    whole = Window.partitionBy(*by)
+    y = F.col(value).cast("double")
+    pos = df.select(*by, F.row_number().over(w).alias("_pos"), F.count(F.lit(1)).over(whole).alias("_n"),
+                    (y - F.avg(y).over(whole)).alias("_c"))
+    blk = ((F.col("_pos") - 1) / block).cast("long")
+    off = (F.col("_pos") - 1) % block
+    targets = F.when(off >= block - context, F.array(blk, blk + 1)).otherwise(F.array(blk))
+    return pos.select(*by, F.explode(targets).alias("_blk"), "_pos", "_n", "_c")
+
+
+def _block_values(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """First position, values by position (contiguous) and positions of one block group."""
+    pdf = pdf.sort_values("_pos")
+    first = int(pdf["_pos"].iloc[0])
+    return first, pdf["_c"].to_numpy(dtype=float), pdf["_pos"].to_numpy()
+
+
 # -------------------------------------------------------- autocorrelation
 
 BLOCK_SIZE = 1024
@@ -191,28 +220,43 @@ def autocorrelation(df: DataFrame, value: str, order_by: Sequence[str], by: Sequ
     return out.select(*by, F.col("lag").cast("int").alias("lag"), r.alias("r"), "_n")
 
 
-# Short-lag sums come from lead windows up to this lag; longer ones from blocks.
+# Up to this lag, sums come from position blocks carrying their preceding
+# values; beyond it, from pairs of blocks.
 WINDOW_LAGS = 128
 
 
 def short_lag_product_sums(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
-                           max_lag: Column, bound: int) -> DataFrame:
-    """Per series and lag h = 0..min(max_lag, bound): sum over t of c[t] * c[t + h].
+                           max_lag: Column, bound: int, block: int = 8192) -> DataFrame:
+    """Per series and lag h = 0..min(max_lag, bound): sum over t of c[t] * c[t - h].
 
-    One ordered pass per series computes the leads; the products are summed
-    in a single generated-code aggregate, so nothing leaves the JVM.
+    Position blocks carry the ``bound`` values before them; each block sums
+    the products whose later term it owns, vectorised, and the per-lag
+    partial sums are added up per series.
     """
-    ordered = Window.partitionBy(*by).orderBy(*order_by)
-    whole = Window.partitionBy(*by)
-    y = F.col(value).cast("double")
-    c = df.select(*by, *order_by, (y - F.avg(y).over(whole)).alias("_c"), F.count(F.lit(1)).over(whole).alias("_n"))
-    c = c.withColumns({f"_l{h}": F.lead("_c", h).over(ordered) for h in range(1, bound + 1)})
-    sums = c.groupBy(*by).agg(F.max("_n").alias("_n"), F.sum(F.col("_c") * F.col("_c")).alias("_s0"),
-                              *[F.sum(F.col("_c") * F.col(f"_l{h}")).alias(f"_s{h}") for h in range(1, bound + 1)])
-    lags = F.array(*[F.struct(F.lit(h).alias("lag"), F.col(f"_s{h}").alias("acov_sum")) for h in range(bound + 1)])
-    flat = sums.select(*by, "_n", F.explode(lags).alias("x")).select(*by, "_n", "x.lag", "x.acov_sum")
-    return flat.where(F.col("lag") <= max_lag).select(*by, "lag", F.coalesce("acov_sum", F.lit(0.0)).alias("acov_sum"),
-                                                      "_n")
+    blocks = positioned_blocks(df, value, order_by, by, bound, block)
+    key_fields = [blocks.schema[c] for c in by]
+    schema = T.StructType([*key_fields, T.StructField("lag", T.IntegerType()),
+                           T.StructField("acov_sum", T.DoubleType()), T.StructField("_n", T.LongType())])
+    size = max(block, bound + 1)
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        first, c, positions = _block_values(pdf)
+        blk = int(pdf["_blk"].iloc[0])
+        own_from = blk * size + 1 - first          # index of the block's first owned value
+        own = c[own_from:]
+        rows = []
+        for h in range(bound + 1):
+            lo = max(own_from, h)
+            total = float(np.dot(c[lo:], c[lo - h:len(c) - h])) if lo < len(c) else 0.0
+            rows.append((h, total))
+        keys = [pdf[k].iloc[0] for k in by]
+        n = int(pdf["_n"].iloc[0])
+        out = pd.DataFrame([[*keys, h, v, n] for h, v in rows], columns=[f.name for f in schema.fields])
+        return out if len(own) else out.iloc[0:0]
+
+    sums = blocks.groupBy(*by, "_blk").applyInPandas(kernel, schema)
+    total = sums.groupBy(*by, "lag").agg(F.sum("acov_sum").alias("acov_sum"), F.max("_n").alias("_n"))
+    return total.where(F.col("lag") <= max_lag)
 
 
 def bartlett_max_lag(n: Column) -> Column:
@@ -221,7 +265,7 @@ def bartlett_max_lag(n: Column) -> Column:
 
 
 def acf_bartlett(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = (),
-                 longest_series: int | None = None) -> DataFrame:
+                 longest_series: int | None = None, block: int = 8192) -> DataFrame:
     """Short-lag autocorrelation, h = 0..min(ceil(10 log10 n), floor(n/2)), with Bartlett bands.
 
     band = 1.959964 * sqrt((1 + 2 * sum_{j<h} r[j]^2) / n), 0 at h = 0.
@@ -234,7 +278,7 @@ def acf_bartlett(df: DataFrame, value: str, order_by: Sequence[str], by: Sequenc
                        longest_series // 2))
     limit = bartlett_max_lag(F.col("_n"))
     if bound <= WINDOW_LAGS:
-        sums = short_lag_product_sums(df, value, order_by, by, limit, bound)
+        sums = short_lag_product_sums(df, value, order_by, by, limit, bound, block)
     else:
         sums = lagged_product_sums(df, value, order_by, by, limit)
     denom = sums.where(F.col("lag") == 0).select(*by, F.col("acov_sum").alias("_d"))
@@ -280,52 +324,54 @@ def adf_max_lag(n: Column) -> Column:
                    F.floor(n / 2).cast("long") - 2)
 
 
-def _edge_widths(kmax: int) -> tuple[int, int]:
-    """How many leading and trailing values the solve needs for lags up to ``kmax``.
+def _adf_block_kernel(by: Sequence[str], kmax: int, fixed_lag: int | None, size: int):
+    """Per position block: partial interior sums of lagged products and the edge values.
 
-    Together they cover every position of a series too short for interior
-    sums (fewer than 3 * kmax + 9 values).
+    Terms are owned by their latest position, so a block needs only the
+    values before it. ``a{k}`` = dy[s] dy[s-k], ``b{k}`` = y[s] dy[s-k],
+    ``bm1`` = y[s-1] dy[s] (owned by s, counted for s - 1 in range).
     """
-    return kmax + 4, 2 * kmax + 6
+    sum_names = ["y", "yy", "d", "bm1", *[f"a{k}" for k in range(kmax + 1)], *[f"b{k}" for k in range(kmax)]]
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        first, c, _ = _block_values(pdf)
+        blk = int(pdf["_blk"].iloc[0])
+        n = int(pdf["_n"].iloc[0])
+        M = fixed_lag if fixed_lag is not None else min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
+        L = M + 3
+        small = n < 2 * L + M + 2
+        own_lo = blk * size + 1
+        own_hi = min(n, (blk + 1) * size)
+        keys = [pdf[k].iloc[0] for k in by]
+        if own_lo > n or own_lo > first + len(c) - 1:
+            return pd.DataFrame(columns=[*by, "n", "sums", "edge_pos", "edge_val"])
+        pos = np.arange(first, first + len(c))
+        dy = np.full(len(c), np.nan)
+        dy[1:] = c[1:] - c[:-1]
+
+        def lagged(v: np.ndarray, k: int) -> np.ndarray:
+            out = np.full(len(v), np.nan)
+            if k == 0:
+                return v.copy()
+            if k < len(v):
+                out[k:] = v[:len(v) - k]
+            return out
 
+        own = (pos >= own_lo) & (pos <= own_hi)
+        inside = own & (pos >= L) & (pos <= n - L) & (not small)
+        prev_inside = own & (pos - 1 >= L) & (pos - 1 <= n - L) & (not small)
+        sums = {"y": c[inside].sum(), "yy": (c[inside] ** 2).sum(), "d": dy[inside].sum(),
+                "bm1": (lagged(c, 1) * dy)[prev_inside].sum()}
+        for k in range(kmax + 1):
+            sums[f"a{k}"] = (dy * lagged(dy, k))[inside].sum()
+        for k in range(kmax):
+            sums[f"b{k}"] = (c * lagged(dy, k))[inside].sum()
+        edge = own & (small | (pos <= L + 1) | (pos >= n - L - M - 1))
+        row = [*keys, n, [float(np.nan_to_num(sums[k])) for k in sum_names],
+               pos[edge].astype(int).tolist(), c[edge].tolist()]
+        return pd.DataFrame([row], columns=[*by, "n", "sums", "edge_pos", "edge_val"])
 
-def _adf_sums(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str], kmax: int,
-              fixed_lag: int | None) -> DataFrame:
-    """Per series: n, M, interior sums of lagged products, and the edge values."""
-    pos = with_positions(df, value, order_by, by)
-    whole = Window.partitionBy(*by)
-    y = F.col("_y") - F.avg("_y").over(whole)
-    pos = pos.withColumn("_yc", y)
-    w = Window.partitionBy(*by).orderBy("_pos")
-    pos = pos.withColumn("_d", F.col("_yc") - F.lag("_yc", 1).over(w))
-    lags = {f"_d{k}": F.lag("_d", k).over(w) for k in range(1, kmax + 1)}
-    lags["_dlead"] = F.lead("_d", 1).over(w)
-    pos = pos.withColumns(lags)
-
-    n = F.col("_n")
-    m_lag = F.lit(fixed_lag).cast("long") if fixed_lag is not None else adf_max_lag(n)
-    pos = pos.withColumn("_M", m_lag).withColumn("_L", F.col("_M") + 3)
-    L, M, p = F.col("_L"), F.col("_M"), F.col("_pos")
-    small = n < 2 * L + M + 2
-    interior = (~small) & (p >= L) & (p <= n - L)
-
-    def d(k: int) -> Column:
-        return F.col("_d") if k == 0 else F.col(f"_d{k}")
-
-    aggs = [F.max("_n").alias("n"), F.max("_M").alias("M"), F.max("_L").alias("L"),
-            F.max(small.cast("int")).alias("small"),
-            F.sum(F.when(interior, F.col("_yc"))).alias("sy"),
-            F.sum(F.when(interior, F.col("_yc") * F.col("_yc"))).alias("syy"),
-            F.sum(F.when(interior, F.col("_d"))).alias("sd")]
-    aggs += [F.sum(F.when(interior, F.col("_d") * d(k))).alias(f"sa{k}") for k in range(kmax + 1)]
-    aggs += [F.sum(F.when(interior, F.col("_yc") * F.col("_dlead"))).alias("sbm1")]
-    aggs += [F.sum(F.when(interior, F.col("_yc") * d(k))).alias(f"sb{k}") for k in range(kmax)]
-    # The first and last values of each series, pivoted into fixed columns so
-    # the whole aggregate keeps primitive buffers (and generated code).
-    head, tail = _edge_widths(kmax)
-    aggs += [F.max(F.when(p == i, F.col("_yc"))).alias(f"h{i}") for i in range(1, head + 1)]
-    aggs += [F.max(F.when(n - p == j, F.col("_yc"))).alias(f"t{j}") for j in range(tail)]
-    return pos.groupBy(*by).agg(*aggs)
+    return kernel, sum_names
 
 
 class _SegmentSums:
@@ -368,29 +414,25 @@ class _SegmentSums:
         return float(p[hi - self.first + 1] - p[lo - self.first])
 
 
-def _adf_solve(row: dict, kmax: int, fixed_lag: int | None) -> tuple:
-    """Statistic, p-value, lag and observation count for one series' sums."""
-    if row["n"] is None or row["M"] is None or int(row["M"]) < 0:
+def _adf_solve(n: int, known: dict, interior_sums: dict, kmax: int, fixed_lag: int | None) -> tuple:
+    """Statistic, p-value, lag and observation count from one series' sums and edge values."""
+    M = fixed_lag if fixed_lag is not None else min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
+    if M < 0:
         return (None, None, None, None)
-    n, M, L = int(row["n"]), int(row["M"]), int(row["L"])
-    small = bool(row["small"])
-    head_w, tail_w = _edge_widths(kmax)
-    known = {i: row[f"h{i}"] for i in range(1, min(head_w, n) + 1)}
-    known.update({n - j: row[f"t{j}"] for j in range(min(tail_w, n))})
-    known = {k: float(v) for k, v in known.items() if v is not None}
+    L = M + 3
+    small = n < 2 * L + M + 2
     if small:
         whole = _SegmentSums(np.array([known[s] for s in range(1, n + 1)]), 1, kmax)
         head = tail = whole
         interior = None
     else:
-        head_end = max(p for p in known if p <= L + 1)
+        head_end = L + 1
         head = _SegmentSums(np.array([known[s] for s in range(1, head_end + 1)]), 1, kmax)
         tail_start = n
         while tail_start - 1 > head_end and (tail_start - 1) in known:
             tail_start -= 1
         tail = _SegmentSums(np.array([known[s] for s in range(tail_start, n + 1)]), tail_start, kmax)
-        names = ["y", "yy", "d", "bm1", *[f"a{k}" for k in range(kmax + 1)], *[f"b{k}" for k in range(kmax)]]
-        interior = {k: (row[f"s{k}"] or 0.0) for k in names}
+        interior = dict(interior_sums)
         interior["one"] = float(n - 2 * L + 1)
 
     def r(name: str, lo: int, hi: int) -> float:
@@ -464,7 +506,7 @@ def _adf_solve(row: dict, kmax: int, fixed_lag: int | None) -> tuple:
 
 
 def adf_test(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = (),
-             fixed_lag: int | None = None) -> DataFrame:
+             fixed_lag: int | None = None, block: int = 8192) -> DataFrame:
     """Augmented Dickey-Fuller test with a constant, per series, by position in time order.
 
     Regresses dy[t] on a constant, y[t-1] and dy[t-1..t-p]. Without
@@ -473,25 +515,40 @@ def adf_test(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[st
     usable rows. Returns statistic, MacKinnon p_value, used_lag and n_obs;
     a constant or too short series gives null statistic and p_value.
 
-    Spark computes one sum per lagged product and series; the per-series
-    solve sees only those sums and about 2M edge values.
+    The regression needs only sums of lagged products. Each series is cut
+    into position blocks (with the values just before each block copied
+    in); every block's sums are computed vectorised, and each series' solve
+    sees only its blocks' sums and about 3M edge values.
     """
     if fixed_lag is not None:
         kmax = int(fixed_lag)
     else:
         n_max = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
         kmax = max(0, min(math.ceil(12 * (n_max / 100) ** 0.25), n_max // 2 - 2))
-    sums = _adf_sums(df, value, order_by, by, kmax, fixed_lag)
-    out_schema = T.StructType([*[sums.schema[c] for c in by], *ADF_SCHEMA.fields])
-
-    def solve(batches):
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                rows.append([*[rec[c] for c in by], *_adf_solve(rec, kmax, fixed_lag)])
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
-
-    return sums.mapInPandas(solve, out_schema)
+    context = kmax + 2
+    size = max(block, context + 1)
+    blocks = positioned_blocks(df, value, order_by, by, context, size)
+    key_fields = [blocks.schema[c] for c in by]
+    kernel, sum_names = _adf_block_kernel(by, kmax, fixed_lag, size)
+    part_schema = T.StructType([*key_fields, T.StructField("n", T.LongType()),
+                                T.StructField("sums", T.ArrayType(T.DoubleType())),
+                                T.StructField("edge_pos", T.ArrayType(T.LongType())),
+                                T.StructField("edge_val", T.ArrayType(T.DoubleType()))])
+    parts = blocks.groupBy(*by, "_blk").applyInPandas(kernel, part_schema)
+    out_schema = T.StructType([*key_fields, *ADF_SCHEMA.fields])
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = int(pdf["n"].iloc[0])
+        totals = np.sum(np.stack([np.asarray(v, dtype=float) for v in pdf["sums"]]), axis=0)
+        interior = dict(zip(sum_names, totals.tolist()))
+        known = {}
+        for ps, vs in zip(pdf["edge_pos"], pdf["edge_val"]):
+            known.update({int(p): float(v) for p, v in zip(ps, vs)})
+        keys = [pdf[k].iloc[0] for k in by]
+        return pd.DataFrame([[*keys, *_adf_solve(n, known, interior, kmax, fixed_lag)]],
+                            columns=[f.name for f in out_schema.fields])
+
+    return parts.groupBy(*by).applyInPandas(solve, out_schema)
 
 
 def stationarity_verdict(adf: DataFrame, alpha: float = 0.05) -> DataFrame:

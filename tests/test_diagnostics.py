@@ -75,32 +75,33 @@ def walks():
     return {"noise": noise, "walk": walk, "ar": ar}
 
 
-@pytest.mark.parametrize("kind", ["noise", "walk", "ar"])
-def test_adf_fixed_lag_matches_least_squares(spark, walks, kind):
+@pytest.mark.parametrize("kind,block", [("noise", 8192), ("walk", 8192), ("ar", 8192), ("ar", 7), ("walk", 50)])
+def test_adf_fixed_lag_matches_least_squares(spark, walks, kind, block):
     y = walks[kind]
-    got = diag.adf_test(series_df(spark, y), "y", ["ts"], fixed_lag=2).first()
+    got = diag.adf_test(series_df(spark, y), "y", ["ts"], fixed_lag=2, block=block).first()
     stat, _, rows = adf_reference(y, 2)
     assert got.used_lag == 2 and got.n_obs == len(y) - 3 == rows
     assert got.statistic == pytest.approx(stat, rel=1e-8)
     assert got.p_value == pytest.approx(diag.mackinnon_p_value(stat), rel=1e-9)
 
 
-@pytest.mark.parametrize("kind", ["noise", "walk", "ar"])
-def test_adf_autolag_matches_least_squares(spark, walks, kind):
+@pytest.mark.parametrize("kind,block", [("noise", 8192), ("walk", 8192), ("ar", 8192), ("ar", 30), ("noise", 64)])
+def test_adf_autolag_matches_least_squares(spark, walks, kind, block):
     y = walks[kind]
-    got = diag.adf_test(series_df(spark, y), "y", ["ts"]).first()
+    got = diag.adf_test(series_df(spark, y), "y", ["ts"], block=block).first()
     stat, lag = adf_autolag_reference(list(y))
     assert got.used_lag == lag
     assert got.statistic == pytest.approx(stat, rel=1e-7)
 
 
-def test_adf_per_series_and_degenerate_series(spark, walks):
+@pytest.mark.parametrize("block", [8192, 20])
+def test_adf_per_series_and_degenerate_series(spark, walks, block):
     short = [1.0, 2.0, 3.0]
     flat = [5.0] * 50
     y = list(walks["ar"][:120])
     keys = ["short"] * len(short) + ["flat"] * len(flat) + ["ar"] * len(y)
     df = series_df(spark, short + flat + y, keys)
-    got = {r.k: r for r in diag.adf_test(df, "y", ["ts"], by=["k"]).collect()}
+    got = {r.k: r for r in diag.adf_test(df, "y", ["ts"], by=["k"], block=block).collect()}
     assert got["short"].statistic is None and got["short"].p_value is None
     assert got["flat"].statistic is None and got["flat"].p_value is None
     stat, lag = adf_autolag_reference(y)
@@ -133,9 +134,10 @@ def test_autocorrelation_every_lag(spark, walks, block):
         assert rows[h] == pytest.approx(ref[h], abs=1e-12)
 
 
-def test_acf_bartlett_bands(spark, walks):
+@pytest.mark.parametrize("block", [8192, 25, 5])
+def test_acf_bartlett_bands(spark, walks, block):
     y = walks["noise"][:200]
-    got = diag.acf_bartlett(series_df(spark, y), "y", ["ts"]).orderBy("lag").collect()
+    got = diag.acf_bartlett(series_df(spark, y), "y", ["ts"], block=block).orderBy("lag").collect()
     n = len(y)
     max_lag = min(math.ceil(10 * math.log10(n)), n // 2)
     ref = acf_reference(y)
