@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,51 @@ def melt(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), name: str
     return df.unpivot(list(keys), [F.col(c).cast("double").alias(c) for c in cols], name, value)
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], levels: Sequence[float] = (0.25, 0.5, 0.75),
+                    name: str = "measure") -> DataFrame:
+    """Exact quantiles (linear interpolation between order statistics) of many columns, at any size.
+
+    No task holds a whole column: values are reduced to (value, count)
+    pairs, range-partitioned, ranked by running counts inside each range
+    partition plus the totals of the partitions before it (a small table),
+    and only the values at the wanted ranks are kept. Returns one row per
+    column with ``_q``, the quantiles in ``levels`` order (null for a column
+    without values).
+    """
+    m = melt(df, cols, name=name).where(F.col("value").isNotNull())
+    counts = m.groupBy(name, "value").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(name, "value").withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part", name).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranged = ranged.withColumn("_run", F.sum("_c").over(inside))
+    totals = ranged.groupBy("_part", name).agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(name).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", name, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_t").over(Window.partitionBy(name)).alias("_n"))
+    # One row per (partition, column): bounded by partitions times columns.
+    ranked = ranged.join(F.broadcast(offsets), ["_part", name])
+    ranked = ranked.select(name, "value", "_n", (F.col("_off") + F.col("_run") - F.col("_c")).alias("_lo"),
+                           (F.col("_off") + F.col("_run")).alias("_hi"))
+    # Wanted 0-based ranks: floor(h) and the next one, h = level * (n - 1).
+    wanted = []
+    for i, q in enumerate(levels):
+        h = F.lit(float(q)) * (F.col("_n") - 1)
+        k0 = F.floor(h).cast("long")
+        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(0).alias("side"), k0.alias("k"), (h - k0).alias("frac")))
+        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"),
+                               F.least(k0 + 1, F.col("_n") - 1).alias("k"), (h - k0).alias("frac")))
+    hits = (ranked.select(name, "value", "_lo", "_hi", F.explode(F.array(*wanted)).alias("w"))
+                  .where((F.col("w.k") >= F.col("_lo")) & (F.col("w.k") < F.col("_hi"))))
+    picks = hits.groupBy(name, F.col("w.i").alias("i")).agg(
+        F.max(F.when(F.col("w.side") == 0, F.col("value"))).alias("_v0"),
+        F.max(F.when(F.col("w.side") == 1, F.col("value"))).alias("_v1"),
+        F.max("w.frac").alias("_frac"))
+    q = picks.select(name, "i", (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("_val"))
+    per_col = q.groupBy(name).agg(F.array_sort(F.collect_list(F.struct("i", "_val"))).alias("_qs"))
+    per_col = per_col.select(name, F.transform("_qs", lambda x: x["_val"]).alias("_q"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], f"{name} string")
+    return names.join(per_col, name, "left")
+
+
 def with_pilot_shift(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add ``_d{i}`` = column ``i`` minus a pilot value ``_p{i}`` taken from one row.
 
@@ -55,9 +100,10 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = Fa
              accuracy: int = 10_000, name: str = "column") -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per numeric column.
 
-    All columns are summarised in one pass. Quartiles interpolate linearly
-    between order statistics; with ``approx`` they come from a sketch with
-    rank error about ``1 / accuracy``.
+    Moments and extremes of all columns come from one pass. Exact quartiles
+    (linear interpolation between order statistics) come from
+    :func:`exact_quantiles`, which never holds a column in one task; with
+    ``approx`` they come from a sketch with rank error about ``1 / accuracy``.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     shifted = with_pilot_shift(df, cols)
@@ -65,29 +111,25 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = Fa
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         d = F.col(f"_d{i}")
-        q = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approx
-             else F.percentile(x, [0.25, 0.5, 0.75]))
-        exprs.append(F.struct(
-            F.lit(c).alias(name),
-            F.count(x).alias("count"),
-            (F.avg(d) + F.first(f"_p{i}")).alias("mean"),
-            F.stddev_samp(d).alias("std"),
-            F.min(x).alias("min"),
-            q.alias("_q"),
-            F.max(x).alias("max"),
-        ).alias(f"_s{i}"))
+        parts = [F.lit(c).alias(name), F.count(x).alias("count"), (F.avg(d) + F.first(f"_p{i}")).alias("mean"),
+                 F.stddev_samp(d).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
+        if approx:
+            parts.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("_q"))
+        exprs.append(F.struct(*parts).alias(f"_s{i}"))
     one = shifted.agg(*exprs)
-    rows = one.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(cols))])).alias("s"))
+    rows = one.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(cols))])).alias("s")).select("s.*")
+    if not approx:
+        rows = rows.join(exact_quantiles(df, cols, (0.25, 0.5, 0.75), name), name, "left")
     return rows.select(
-        F.col(f"s.{name}").alias(name),
-        F.col("s.count").cast("bigint").alias("count"),
-        F.col("s.mean").alias("mean"),
-        F.when(F.col("s.count") >= 2, F.col("s.std")).alias("std"),
-        F.col("s.min").alias("min"),
-        F.col("s._q")[0].cast("double").alias("q25"),
-        F.col("s._q")[1].cast("double").alias("q50"),
-        F.col("s._q")[2].cast("double").alias("q75"),
-        F.col("s.max").alias("max"),
+        F.col(name),
+        F.col("count").cast("bigint").alias("count"),
+        F.col("mean"),
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"),
+        F.col("min"),
+        F.col("_q")[0].cast("double").alias("q25"),
+        F.col("_q")[1].cast("double").alias("q50"),
+        F.col("_q")[2].cast("double").alias("q75"),
+        F.col("max"),
     )
 
 

@@ -197,3 +197,25 @@ def test_unknown_column_is_an_error(spark):
         require_columns(df, ["a", "b"])
     with pytest.raises(AnalysisException):
         df.select("b").collect()
+
+
+@pytest.mark.parametrize("partitions", ["1", "8", "64"])
+def test_exact_quantiles_match_numpy(spark, partitions):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    a = rng.integers(0, 50, 997).astype(float)
+    b = rng.normal(1e13, 1000, 997)
+    rows = [(float(x), float(y) if i % 7 else None, None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r.measure: r._q for r in stats.exact_quantiles(df, ["a", "b", "c"], (0.0, 0.25, 0.5, 0.9, 1.0)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    levels = [0.0, 0.25, 0.5, 0.9, 1.0]
+    assert got["a"] == pytest.approx(list(np.quantile(a, levels)), rel=1e-12)
+    kept = np.array([y for i, y in enumerate(b) if i % 7])
+    assert got["b"] == pytest.approx(list(np.quantile(kept, levels)), rel=1e-15)
+    assert got["c"] is None
