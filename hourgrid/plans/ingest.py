@@ -40,13 +40,19 @@ MAX_BROADCAST_FILES = 200_000
 NEVER = "9999-12-31 00:00:00"
 
 
-def file_months(rows: DataFrame, strict: bool = True) -> DataFrame:
-    """One row per delivery file in ``rows``: ``source_file`` and its month start.
+def file_names(rows: DataFrame) -> DataFrame:
+    """The distinct delivery files of ``rows``, materialised as a small table.
 
-    Parsing a file name costs far more than any per-trip arithmetic, so it
-    runs once per file on this small table rather than once per trip.
+    Parsing a file name costs far more than any per-trip arithmetic. The
+    checkpoint is a barrier: expressions over this table run once per file
+    and the optimizer cannot push them back onto every row of ``rows``.
     """
-    names = rows.select(FILE).distinct()
+    return rows.select(FILE).distinct().checkpoint(eager=True)
+
+
+def file_months(rows: DataFrame, strict: bool = True) -> DataFrame:
+    """One row per delivery file in ``rows``: ``source_file`` and its month start ``_month_start``."""
+    names = file_names(rows)
     # A name without a month keeps no rows: the far-future start stands in
     # for null, which also keeps the column non-nullable so the optimizer
     # infers no null test to push back onto every row.
@@ -205,7 +211,10 @@ def single_month_demand(trips: DataFrame, month: str = "2025-01", cutoff: str =
     nulls stay null), summed per hour over a gap-free grid and narrowed to
     ``int`` and ``smallint``; a count that does not fit fails the job.
     """
-    picked = keep_after(trips.where(base_name(F.col(FILE)).contains(month)), cutoff)
+    files = file_names(trips).where(base_name(F.col(FILE)).contains(month))
+    if files.count() <= MAX_BROADCAST_FILES:
+        files = F.broadcast(files)
+    picked = keep_after(trips.join(files, FILE, "left_semi"), cutoff)
     filled = forward_fill(picked, [PASSENGERS, VENDOR], list(ORDER), TS)
     aggs = {PASSENGERS: F.coalesce(F.sum(PASSENGERS), F.lit(0.0)),
             VENDOR: F.count(VENDOR)}
