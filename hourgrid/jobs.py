@@ -77,6 +77,12 @@ def hourly_median_fare_approx(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.hourly_median_fare(_trips(spark, folder, ["fare_amount"]), approx_accuracy=1000)
 
 
+def zone_hourly_median_fare(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup zone: hourly passengers, vendor-reported trips and exact median fare on its own grid."""
+    out = ingest.hourly_median_fare(_trips(spark, folder, ["fare_amount", "PULocationID"]), by=["PULocationID"])
+    return out.select("PULocationID", "tpep_pickup_datetime", "passenger_demand", "taxi_demand", "median_fare")
+
+
 # ------------------------------------------------------------ per file
 
 
@@ -251,6 +257,11 @@ def zone_adf_test(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.adf(_checkpointed(_zone_hourly(spark, folder)), ["PULocationID"])
 
 
+def zone_stationarity_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup zone: the ADF test of hourly passenger demand and whether p < 0.05."""
+    return analysis.stationarity(_checkpointed(_zone_hourly(spark, folder)), by=["PULocationID"])
+
+
 def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.autocorrelation(_hourly(spark, folder))
 

@@ -79,8 +79,8 @@ def adf(hourly: DataFrame, by: Sequence[str] = (), fixed_lag: int | None = None)
     return diag.adf_test(hourly, "passenger_demand", [TS], by, fixed_lag)
 
 
-def stationarity(hourly: DataFrame, alpha: float = 0.05) -> DataFrame:
-    return diag.stationarity_verdict(adf(hourly), alpha)
+def stationarity(hourly: DataFrame, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
+    return diag.stationarity_verdict(adf(hourly, by), alpha)
 
 
 def autocorrelation(hourly: DataFrame) -> DataFrame:

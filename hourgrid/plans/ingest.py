@@ -185,7 +185,8 @@ def borough_hourly_demand(trips: DataFrame, zones: DataFrame, zone_rows_limit: i
     return out.select("Borough", TS, *MEASURES)
 
 
-def hourly_median_fare(trips: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
+def hourly_median_fare(trips: DataFrame, approx_accuracy: int | None = None,
+                       by: Sequence[str] = ()) -> DataFrame:
     """Hourly passengers, vendor-reported trips and median fare over the full hour grid.
 
     The exact median keeps each hour's distinct fares in memory; with
@@ -200,7 +201,7 @@ def hourly_median_fare(trips: DataFrame, approx_accuracy: int | None = None) ->
     aggs = {"passenger_demand": F.coalesce(F.sum(PASSENGERS), F.lit(0.0)).cast("bigint"),
             "taxi_demand": F.count(VENDOR).cast("bigint"),
             "median_fare": median}
-    return resample_hourly(kept, TS, aggs, ZERO_FILL, trim=False)
+    return resample_hourly(kept, TS, aggs, ZERO_FILL, by=by, trim=False)
 
 
 def single_month_demand(trips: DataFrame, month: str = "2025-01", cutoff: str = "2024-12-31 23:00:00") -> DataFrame:
@@ -364,3 +365,20 @@ SELECT g.h AS tpep_pickup_datetime, CAST(trunc(coalesce(c.p, 0)) AS INTEGER) AS
        CAST(coalesce(c.n, 0) AS SMALLINT) AS VendorID
 FROM hg g LEFT JOIN hc c ON c.h = g.h
 """
+
+ZONE_HOURLY_MEDIAN_FARE_SQL = f"""
+WITH kept AS (
+  SELECT * FROM trip_records WHERE tpep_pickup_datetime >= {FILE_MONTH_START_SQL}
+),
+hc AS (
+  SELECT PULocationID AS z, date_trunc('hour', tpep_pickup_datetime) AS h,
+         CAST(coalesce(SUM(passenger_count), 0) AS BIGINT) AS p, COUNT(VendorID) AS n,
+         median(fare_amount) AS m
+  FROM kept GROUP BY 1, 2
+),
+hb AS (SELECT z, min(h) AS lo, max(h) AS hi FROM hc GROUP BY z),
+hg AS (SELECT z, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h FROM hb)
+SELECT g.z AS PULocationID, g.h AS tpep_pickup_datetime, CAST(coalesce(c.p, 0) AS BIGINT) AS passenger_demand,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS taxi_demand, CAST(c.m AS DOUBLE) AS median_fare
+FROM hg g LEFT JOIN hc c ON c.z = g.z AND c.h = g.h
+"""

@@ -180,3 +180,15 @@ def test_trend_fit_is_exact_least_squares(spark):
     flat = spark.createDataFrame([(START, 1.0), (START + dt.timedelta(days=1), 2.0)], "ts timestamp_ntz, y double")
     r = diag.trend_fit(flat, "y", F.hour("ts")).first()
     assert r.slope is None and r.intercept is None and r.n == 2
+
+
+def test_stationarity_verdict_per_series(spark, walks):
+    y = list(walks["noise"][:200]) + list(walks["walk"][:200])
+    keys = ["noise"] * 200 + ["walk"] * 200
+    out = diag.stationarity_verdict(diag.adf_test(series_df(spark, y, keys), "y", ["ts"], by=["k"]))
+    got = {r.k: r for r in out.collect()}
+    for k in ("noise", "walk"):
+        stat, lag = adf_autolag_reference(list(walks[k][:200]))
+        assert got[k].statistic == pytest.approx(stat, rel=1e-7)
+        assert got[k].stationary == (diag.mackinnon_p_value(stat) < 0.05)
+    assert got["noise"].stationary is True and got["walk"].stationary is False
