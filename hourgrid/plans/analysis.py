@@ -114,7 +114,7 @@ def tail_hours(hourly: DataFrame, n: int = 5) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named after them) for tests.
+# The same results stated in DuckDB SQL (tables as views named after them), for tests.
 
 # Period labels of an hourly time t, at midnight of the period's last day.
 _PERIOD_LABEL_SQL = {

@@ -211,7 +211,7 @@ def write_clean_feed_basic(cleaned: DataFrame, path: str) -> str:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named after them) for tests.
+# The same results stated in DuckDB SQL (tables as views named after them), for tests.
 
 # Feed time text parsed the library's way: blanks trimmed, space or T.
 FEED_TIME_SQL = (

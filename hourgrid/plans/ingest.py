@@ -237,7 +237,7 @@ def run_ingest(spark: SparkSession, folder: str, output_path: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named after them) for tests.
+# The same results stated in DuckDB SQL (tables as views named after them), for tests.
 
 # Month start named in a file's base name, as a timestamp.
 FILE_MONTH_START_SQL = (

@@ -93,7 +93,7 @@ def preview_trips_transposed(trips: DataFrame, n: int = 5) -> DataFrame:
 
 
 # ----------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views named after them) for tests.
+# The same results stated in DuckDB SQL (tables as views named after them), for tests.
 
 _TRIP_FIELDS = list(tables.TRIP_SCHEMA.fields)
 _NUMERIC_TRIP_COLUMNS = [f.name for f in _TRIP_FIELDS if f.dataType.simpleString() in ("int", "bigint", "double")]

@@ -24,7 +24,7 @@ def series_df(spark, values, keys=None):
     return spark.createDataFrame(rows, "k string, ts timestamp_ntz, y double")
 
 
-def adf_reference(y, p):
+def adf_least_squares(y, p):
     """OLS of dy[t] on 1, y[t-1], dy[t-1..t-p] over rows t = p+2..n (1-based); t-statistic of y[t-1]."""
     y = np.asarray(y, dtype=float)
     dy = np.diff(y)
@@ -43,7 +43,7 @@ def adf_reference(y, p):
     return beta[1] / math.sqrt(cov[1, 1]), ssr, len(z)
 
 
-def adf_autolag_reference(y):
+def adf_autolag_least_squares(y):
     n = len(y)
     maxlag = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
     best, best_aic = None, None
@@ -60,7 +60,7 @@ def adf_autolag_reference(y):
         aic = m * math.log(ssr / m) + 2 * (p + 2)
         if best_aic is None or aic < best_aic:
             best, best_aic = p, aic
-    stat, _, _ = adf_reference(y, best)
+    stat, _, _ = adf_least_squares(y, best)
     return stat, best
 
 
@@ -79,7 +79,7 @@ def walks():
 def test_adf_fixed_lag_matches_least_squares(spark, walks, kind, block):
     y = walks[kind]
     got = diag.adf_test(series_df(spark, y), "y", ["ts"], fixed_lag=2, block=block).first()
-    stat, _, rows = adf_reference(y, 2)
+    stat, _, rows = adf_least_squares(y, 2)
     assert got.used_lag == 2 and got.n_obs == len(y) - 3 == rows
     assert got.statistic == pytest.approx(stat, rel=1e-8)
     assert got.p_value == pytest.approx(diag.mackinnon_p_value(stat), rel=1e-9)
@@ -89,7 +89,7 @@ def test_adf_fixed_lag_matches_least_squares(spark, walks, kind, block):
 def test_adf_autolag_matches_least_squares(spark, walks, kind, block):
     y = walks[kind]
     got = diag.adf_test(series_df(spark, y), "y", ["ts"], block=block).first()
-    stat, lag = adf_autolag_reference(list(y))
+    stat, lag = adf_autolag_least_squares(list(y))
     assert got.used_lag == lag
     assert got.statistic == pytest.approx(stat, rel=1e-7)
 
@@ -104,7 +104,7 @@ def test_adf_per_series_and_degenerate_series(spark, walks, block):
     got = {r.k: r for r in diag.adf_test(df, "y", ["ts"], by=["k"], block=block).collect()}
     assert got["short"].statistic is None and got["short"].p_value is None
     assert got["flat"].statistic is None and got["flat"].p_value is None
-    stat, lag = adf_autolag_reference(y)
+    stat, lag = adf_autolag_least_squares(y)
     assert got["ar"].used_lag == lag
     assert got["ar"].statistic == pytest.approx(stat, rel=1e-7)
 
@@ -116,7 +116,7 @@ def test_mackinnon_p_value_anchors():
     assert diag.mackinnon_p_value(-20) == 0.0 and diag.mackinnon_p_value(3) == 1.0
 
 
-def acf_reference(y):
+def acf_direct(y):
     y = np.asarray(y, float)
     c = y - y.mean()
     den = (c * c).sum()
@@ -128,7 +128,7 @@ def test_autocorrelation_every_lag(spark, walks, block):
     y = walks["ar"][:150]
     got = diag.autocorrelation(series_df(spark, y), "y", ["ts"], min_lag=1, block=block)
     rows = {r.lag: r.r for r in got.collect()}
-    ref = acf_reference(y)
+    ref = acf_direct(y)
     assert sorted(rows) == list(range(1, len(y) + 1))
     for h in range(1, len(y) + 1):
         assert rows[h] == pytest.approx(ref[h], abs=1e-12)
@@ -140,7 +140,7 @@ def test_acf_bartlett_bands(spark, walks, block):
     got = diag.acf_bartlett(series_df(spark, y), "y", ["ts"], block=block).orderBy("lag").collect()
     n = len(y)
     max_lag = min(math.ceil(10 * math.log10(n)), n // 2)
-    ref = acf_reference(y)
+    ref = acf_direct(y)
     assert [r.lag for r in got] == list(range(max_lag + 1))
     for r in got:
         band = 0.0 if r.lag == 0 else 1.959964 * math.sqrt((1 + 2 * sum(ref[j] ** 2 for j in range(1, r.lag))) / n)
@@ -188,7 +188,7 @@ def test_stationarity_verdict_per_series(spark, walks):
     out = diag.stationarity_verdict(diag.adf_test(series_df(spark, y, keys), "y", ["ts"], by=["k"]))
     got = {r.k: r for r in out.collect()}
     for k in ("noise", "walk"):
-        stat, lag = adf_autolag_reference(list(walks[k][:200]))
+        stat, lag = adf_autolag_least_squares(list(walks[k][:200]))
         assert got[k].statistic == pytest.approx(stat, rel=1e-7)
         assert got[k].stationary == (diag.mackinnon_p_value(stat) < 0.05)
     assert got["noise"].stationary is True and got["walk"].stationary is False
