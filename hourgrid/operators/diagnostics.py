@@ -94,8 +94,34 @@ def with_positions(df: DataFrame, value: str, order_by: Sequence[str], by: Seque
                      F.col(value).cast("double").alias("_y"))
 
 
+def series_positions(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
+                     dense_hours: bool = False) -> DataFrame:
+    """Keys, ``_pos`` (1-based position in time order), ``_n`` (series length), ``_c`` (value minus mean).
+
+    By default positions come from a row number in time order. With
+    ``dense_hours`` the series must hold exactly one row per clock hour of
+    its span (``order_by[0]`` the hour); positions are then hours since the
+    series start, from one small aggregate and no ordering at all, and a
+    series that breaks the premise fails the job.
+    """
+    y = F.col(value).cast("double")
+    if not dense_hours:
+        w = Window.partitionBy(*by).orderBy(*order_by)
+        whole = Window.partitionBy(*by)
+        return df.select(*by, F.row_number().over(w).alias("_pos"), F.count(F.lit(1)).over(whole).alias("_n"),
+                         (y - F.avg(y).over(whole)).alias("_c"))
+    ts = order_by[0]
+    st = df.groupBy(*by).agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"),
+                             F.count(F.lit(1)).alias("_n"), F.avg(y).alias("_m"))
+    out = attach_stats(df.select(*by, ts, y.alias("_y")), st, by, "inner")
+    span = F.timestamp_diff("HOUR", F.col("_start"), F.col("_end")) + 1
+    pos = F.timestamp_diff("HOUR", F.col("_start"), F.col(ts)) + 1
+    checked = F.when(span != F.col("_n"), F.raise_error(F.lit("series is not one row per hour"))).otherwise(pos)
+    return out.select(*by, checked.alias("_pos"), "_n", (F.col("_y") - F.col("_m")).alias("_c"))
+
+
 def positioned_blocks(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
-                      context: int, block: int) -> DataFrame:
+                      context: int, block: int, dense_hours: bool = False) -> DataFrame:
     """Series values regrouped into position blocks of ``block`` rows.
 
     Each block also receives the ``context`` values just before it, so
@@ -105,11 +131,7 @@ def positioned_blocks(df: DataFrame, value: str, order_by: Sequence[str], by: Se
     ``block + context`` rows, whatever the length of the series.
     """
     block = max(block, context + 1)
-    w = Window.partitionBy(*by).orderBy(*order_by)
-    whole = Window.partitionBy(*by)
-    y = F.col(value).cast("double")
-    pos = df.select(*by, F.row_number().over(w).alias("_pos"), F.count(F.lit(1)).over(whole).alias("_n"),
-                    (y - F.avg(y).over(whole)).alias("_c"))
+    pos = series_positions(df, value, order_by, by, dense_hours)
     blk = ((F.col("_pos") - 1) / block).cast("long")
     off = (F.col("_pos") - 1) % block
     targets = F.when(off >= block - context, F.array(blk, blk + 1)).otherwise(F.array(blk))
@@ -164,7 +186,8 @@ def _pair_products(a: pd.Series, b: pd.Series, first: pd.Series, last: pd.Series
 
 
 def lagged_product_sums(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = (),
-                        max_lag: Column | None = None, block: int = BLOCK_SIZE) -> DataFrame:
+                        max_lag: Column | None = None, block: int = BLOCK_SIZE,
+                        dense_hours: bool = False) -> DataFrame:
     """Per series and lag h >= 0: sum over t of c[t] * c[t + h], c the values minus their mean.
 
     ``max_lag`` is an expression over the series length ``_n`` (default:
@@ -173,12 +196,9 @@ def lagged_product_sums(df: DataFrame, value: str, order_by: Sequence[str], by:
     ``max_lag``, through an equi-join on the partner's block id.
     Also returns ``_n`` per series.
     """
-    pos = with_positions(df, value, order_by, by)
-    mean = pos.groupBy(*by).agg(F.avg("_y").alias("_m"), F.max("_n").alias("_nn"))
-    c = attach_stats(pos, mean, by, "inner")
-    c = c.select(*by, "_n", ((F.col("_pos") - 1) / block).cast("long").alias("_blk"),
-                 ((F.col("_pos") - 1) % block).cast("int").alias("_off"),
-                 (F.col("_y") - F.col("_m")).alias("_c"))
+    pos = series_positions(df, value, order_by, by, dense_hours)
+    c = pos.select(*by, "_n", ((F.col("_pos") - 1) / block).cast("long").alias("_blk"),
+                   ((F.col("_pos") - 1) % block).cast("int").alias("_off"), "_c")
     blocks = (c.groupBy(*by, "_blk")
                 .agg(F.max("_n").alias("_n"),
                      F.transform(F.array_sort(F.collect_list(F.struct("_off", "_c"))), lambda s: s["_c"]).alias("_v")))
@@ -202,14 +222,14 @@ def lagged_product_sums(df: DataFrame, value: str, order_by: Sequence[str], by:
 
 def autocorrelation(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = (),
                     max_lag: Column | None = None, min_lag: int = 0,
-                    block: int = BLOCK_SIZE) -> DataFrame:
+                    block: int = BLOCK_SIZE, dense_hours: bool = False) -> DataFrame:
     """Autocorrelation r[h] = sum c[t]c[t+h] / sum c[t]^2 with one overall mean per series.
 
     One row per series and lag from ``min_lag`` to ``max_lag`` (an
     expression over the series length ``_n``; default ``_n``, where r is 0).
     A constant series gives null r. Returns ``_n`` alongside.
     """
-    sums = lagged_product_sums(df, value, order_by, by, max_lag, block)
+    sums = lagged_product_sums(df, value, order_by, by, max_lag, block, dense_hours)
     denom = sums.where(F.col("lag") == 0).select(*by, F.col("acov_sum").alias("_d"), "_n")
     limit = max_lag if max_lag is not None else F.col("_n")
     spine = denom.select(*by, "_n", "_d", F.explode(F.sequence(F.lit(min_lag), F.greatest(limit, F.lit(min_lag))))
@@ -226,14 +246,14 @@ WINDOW_LAGS = 128
 
 
 def short_lag_product_sums(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
-                           max_lag: Column, bound: int, block: int = 8192) -> DataFrame:
+                           max_lag: Column, bound: int, block: int = 8192, dense_hours: bool = False) -> DataFrame:
     """Per series and lag h = 0..min(max_lag, bound): sum over t of c[t] * c[t - h].
 
     Position blocks carry the ``bound`` values before them; each block sums
     the products whose later term it owns, vectorised, and the per-lag
     partial sums are added up per series.
     """
-    blocks = positioned_blocks(df, value, order_by, by, bound, block)
+    blocks = positioned_blocks(df, value, order_by, by, bound, block, dense_hours)
     key_fields = [blocks.schema[c] for c in by]
     schema = T.StructType([*key_fields, T.StructField("lag", T.IntegerType()),
                            T.StructField("acov_sum", T.DoubleType()), T.StructField("_n", T.LongType())])
@@ -265,7 +285,7 @@ def bartlett_max_lag(n: Column) -> Column:
 
 
 def acf_bartlett(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = (),
-                 longest_series: int | None = None, block: int = 8192) -> DataFrame:
+                 longest_series: int | None = None, block: int = 8192, dense_hours: bool = False) -> DataFrame:
     """Short-lag autocorrelation, h = 0..min(ceil(10 log10 n), floor(n/2)), with Bartlett bands.
 
     band = 1.959964 * sqrt((1 + 2 * sum_{j<h} r[j]^2) / n), 0 at h = 0.
@@ -278,9 +298,9 @@ def acf_bartlett(df: DataFrame, value: str, order_by: Sequence[str], by: Sequenc
                        longest_series // 2))
     limit = bartlett_max_lag(F.col("_n"))
     if bound <= WINDOW_LAGS:
-        sums = short_lag_product_sums(df, value, order_by, by, limit, bound, block)
+        sums = short_lag_product_sums(df, value, order_by, by, limit, bound, block, dense_hours)
     else:
-        sums = lagged_product_sums(df, value, order_by, by, limit)
+        sums = lagged_product_sums(df, value, order_by, by, limit, dense_hours=dense_hours)
     denom = sums.where(F.col("lag") == 0).select(*by, F.col("acov_sum").alias("_d"))
     acf = join_on_keys(sums, denom, by, "inner") if by else attach_stats(sums, denom)
     acf = acf.select(*by, F.col("lag").cast("int").alias("lag"),
@@ -506,7 +526,7 @@ def _adf_solve(n: int, known: dict, interior_sums: dict, kmax: int, fixed_lag: i
 
 
 def adf_test(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = (),
-             fixed_lag: int | None = None, block: int = 8192) -> DataFrame:
+             fixed_lag: int | None = None, block: int = 8192, dense_hours: bool = False) -> DataFrame:
     """Augmented Dickey-Fuller test with a constant, per series, by position in time order.
 
     Regresses dy[t] on a constant, y[t-1] and dy[t-1..t-p]. Without
@@ -527,7 +547,7 @@ def adf_test(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[st
         kmax = max(0, min(math.ceil(12 * (n_max / 100) ** 0.25), n_max // 2 - 2))
     context = kmax + 2
     size = max(block, context + 1)
-    blocks = positioned_blocks(df, value, order_by, by, context, size)
+    blocks = positioned_blocks(df, value, order_by, by, context, size, dense_hours)
     key_fields = [blocks.schema[c] for c in by]
     kernel, sum_names = _adf_block_kernel(by, kmax, fixed_lag, size)
     part_schema = T.StructType([*key_fields, T.StructField("n", T.LongType()),

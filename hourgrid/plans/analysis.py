@@ -75,26 +75,33 @@ def rolling_demand(hourly: DataFrame, by: Sequence[str] = (), window: int = 24)
     return out.select(*by, TS, "passenger_demand", "rolling_mean", "rolling_std")
 
 
-def adf(hourly: DataFrame, by: Sequence[str] = (), fixed_lag: int | None = None) -> DataFrame:
-    return diag.adf_test(hourly, "passenger_demand", [TS], by, fixed_lag)
+def adf(hourly: DataFrame, by: Sequence[str] = (), fixed_lag: int | None = None,
+        dense_hours: bool = True) -> DataFrame:
+    """ADF test of passenger demand per series.
+
+    Series are gap-free hourly grids here, so positions are hours since the
+    series start (``dense_hours``); pass False for series with gaps.
+    """
+    return diag.adf_test(hourly, "passenger_demand", [TS], by, fixed_lag, dense_hours=dense_hours)
 
 
-def stationarity(hourly: DataFrame, alpha: float = 0.05, by: Sequence[str] = ()) -> DataFrame:
-    return diag.stationarity_verdict(adf(hourly, by), alpha)
+def stationarity(hourly: DataFrame, alpha: float = 0.05, by: Sequence[str] = (),
+                 dense_hours: bool = True) -> DataFrame:
+    return diag.stationarity_verdict(adf(hourly, by, dense_hours=dense_hours), alpha)
 
 
-def autocorrelation(hourly: DataFrame) -> DataFrame:
+def autocorrelation(hourly: DataFrame, dense_hours: bool = True) -> DataFrame:
     """Autocorrelation of passenger demand at every lag 1..n, with flat 95% and 99% bands."""
-    acf = diag.autocorrelation(hourly, "passenger_demand", [TS], min_lag=1)
+    acf = diag.autocorrelation(hourly, "passenger_demand", [TS], min_lag=1, dense_hours=dense_hours)
     n = F.col("_n").cast("double")
     return acf.select("lag", "r", (F.lit(diag.NORMAL_95) / F.sqrt(n)).alias("band95"),
                       (F.lit(diag.NORMAL_99) / F.sqrt(n)).alias("band99"))
 
 
-def acf_bartlett(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def acf_bartlett(hourly: DataFrame, by: Sequence[str] = (), dense_hours: bool = True) -> DataFrame:
     """Short-lag autocorrelation of both measures with Bartlett bands."""
     long = stats.melt(hourly, list(MEASURES), [*by, TS])
-    out = diag.acf_bartlett(long, "value", [TS], [*by, "measure"])
+    out = diag.acf_bartlett(long, "value", [TS], [*by, "measure"], dense_hours=dense_hours)
     return out.select(*by, "measure", "lag", "r", "band")
 
 

@@ -192,3 +192,25 @@ def test_stationarity_verdict_per_series(spark, walks):
         assert got[k].statistic == pytest.approx(stat, rel=1e-7)
         assert got[k].stationary == (diag.mackinnon_p_value(stat) < 0.05)
     assert got["noise"].stationary is True and got["walk"].stationary is False
+
+
+def test_hour_positions_agree_with_row_numbers(spark, walks):
+    y = list(walks["ar"][:150]) + list(walks["walk"][:90])
+    keys = ["ar"] * 150 + ["walk"] * 90
+    df = series_df(spark, y, keys)
+    for dense in (False, True):
+        adf = {r.k: r.statistic for r in diag.adf_test(df, "y", ["ts"], by=["k"], block=40,
+                                                       dense_hours=dense).collect()}
+        assert adf["ar"] == pytest.approx(adf_autolag_least_squares(y[:150])[0], rel=1e-7)
+        acf = {(r.k, r.lag): r.r for r in diag.acf_bartlett(df, "y", ["ts"], by=["k"], block=33,
+                                                           dense_hours=dense).collect()}
+        assert acf[("walk", 3)] == pytest.approx(acf_direct(y[150:])[3], abs=1e-12)
+        full = {r.lag: r.r for r in diag.autocorrelation(df.where("k = 'ar'"), "y", ["ts"], min_lag=1,
+                                                          block=16, dense_hours=dense).collect()}
+        assert full[17] == pytest.approx(acf_direct(y[:150])[17], abs=1e-12)
+
+
+def test_hour_positions_reject_gaps(spark):
+    df = series_df(spark, [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]).where("ts != timestamp_ntz'2025-01-01 02:00:00'")
+    with pytest.raises(Exception, match="one row per hour"):
+        diag.adf_test(df, "y", ["ts"], fixed_lag=0, dense_hours=True).collect()
