@@ -86,14 +86,6 @@ def rolling_stats(df: DataFrame, value: str, order_by: Sequence[str], by: Sequen
 # -------------------------------------------------------- series positions
 
 
-def with_positions(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``_pos`` (1-based position in time order), ``_n`` and the value as ``_y``."""
-    w = Window.partitionBy(*by).orderBy(*order_by)
-    whole = Window.partitionBy(*by)
-    return df.select(*by, F.row_number().over(w).alias("_pos"), F.count(F.lit(1)).over(whole).alias("_n"),
-                     F.col(value).cast("double").alias("_y"))
-
-
 def series_positions(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
                      dense_hours: bool = False) -> DataFrame:
     """Keys, ``_pos`` (1-based position in time order), ``_n`` (series length), ``_c`` (value minus mean).

@@ -219,3 +219,13 @@ def test_exact_quantiles_match_numpy(spark, partitions):
     kept = np.array([y for i, y in enumerate(b) if i % 7])
     assert got["b"] == pytest.approx(list(np.quantile(kept, levels)), rel=1e-15)
     assert got["c"] is None
+
+
+@pytest.mark.parametrize("hours,rows", [(1, 1), (2, 2), (3, 1), (6, 4)])
+def test_trim_edges_of_a_series_on_its_grid(spark, hours, rows):
+    df = spark.createDataFrame([(k, T(2025, 1, 1, i), i) for k in ("a", "b") for i in range(hours)],
+                               "k string, ts timestamp_ntz, v bigint")
+    out = grid.trim_hourly_edges(df, "ts", ["k"])
+    assert out.where("k = 'a'").count() == rows and out.where("k = 'b'").count() == rows
+    if hours > 2:
+        assert out.agg(F.min("v"), F.max("v")).first() == (1, hours - 2)
