@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourgrid.plans import analysis, cleaning, files, ingest, profiles
-from hourgrid.session import work_dir
+from hourgrid.session import checkpointed, work_dir
 from hourgrid.sources import tables
 from hourgrid.streaming import hourly as streaming
 
@@ -141,10 +141,8 @@ def clean_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_demand_basic(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict clean of the feed, written as CSV; fails on any unparseable time text."""
-    result = cleaning.clean_feed_basic(_feed(spark, folder))
-    cleaning.write_clean_feed_basic(result, f"{work_dir(spark, 'clean_demand_basic')}/clean_basic.csv")
-    return result
+    """Basic clean of the feed, written as CSV beside a report of the lines whose time does not parse."""
+    return cleaning.run_clean_feed_basic(_feed(spark, folder), work_dir(spark, "clean_demand_basic"))
 
 
 def clean_demand_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,13 +234,8 @@ def zone_rolling_demand(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.rolling_demand(_zone_hourly(spark, folder), ["PULocationID"])
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a series read by several passes (reliable checkpoint)."""
-    return df.checkpoint(eager=True)
-
-
 def adf_test(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.adf(_checkpointed(_hourly(spark, folder)))
+    return analysis.adf(checkpointed(_hourly(spark, folder)))
 
 
 def adf_test_fixed_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,16 +243,16 @@ def adf_test_fixed_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stationarity_verdict(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.stationarity(_checkpointed(_hourly(spark, folder)))
+    return analysis.stationarity(checkpointed(_hourly(spark, folder)))
 
 
 def zone_adf_test(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.adf(_checkpointed(_zone_hourly(spark, folder)), ["PULocationID"])
+    return analysis.adf(checkpointed(_zone_hourly(spark, folder)), ["PULocationID"])
 
 
 def zone_stationarity_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup zone: the ADF test of hourly passenger demand and whether p < 0.05."""
-    return analysis.stationarity(_checkpointed(_zone_hourly(spark, folder)), by=["PULocationID"])
+    return analysis.stationarity(checkpointed(_zone_hourly(spark, folder)), by=["PULocationID"])
 
 
 def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,11 +260,11 @@ def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def acf_bartlett(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.acf_bartlett(_checkpointed(_hourly(spark, folder)))
+    return analysis.acf_bartlett(checkpointed(_hourly(spark, folder)))
 
 
 def zone_acf_bartlett(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.acf_bartlett(_checkpointed(_zone_hourly(spark, folder)), ["PULocationID"])
+    return analysis.acf_bartlett(checkpointed(_zone_hourly(spark, folder)), ["PULocationID"])
 
 
 def series_start_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -491,7 +491,11 @@ def _adf_solve(n: int, known: dict, interior_sums: dict, kmax: int, fixed_lag: i
         best, best_aic = None, None
         for p in range(M + 1):
             res = fit(xtx[:p + 2, :p + 2], xtz[:p + 2], ztz)
-            if res is None or not (res[1] > 0):
+            if ztz == 0 or (res is not None and res[1] <= 1e-12 * ztz):
+                # Nothing is left to explain: no larger lag can fit better.
+                best = p
+                break
+            if res is None:
                 continue
             aic = m * math.log(res[1] / m) + 2 * (p + 2)
             if best_aic is None or aic < best_aic:

@@ -1,16 +1,17 @@
 """Forward fill over an ordered table, without moving the table into one task.
 
 A plain running window with no partition key sends every row to one task.
-Instead the fill runs as a two-level scan:
+Instead the fill runs on three levels:
 
-1. rows are split into clock-hour buckets of ``time_col`` (per ``by`` key)
-   and each bucket is filled by a running window of its own;
-2. the last non-null value of every bucket comes from a partial aggregate,
-   is carried forward over the small bucket table, and is joined back to
-   fill the rows still null at the start of their bucket.
+1. rows are split by the second of ``time_col`` (per ``by`` key) and each
+   second is filled by a running window of its own;
+2. the last non-null value of every second comes from a partial aggregate and
+   is carried over the seconds of its hour;
+3. the last value of every hour is carried over the hours.
 
-The bucket table holds one row per hour and series, so its single ordered
-scan is bounded by the time span, not by the number of rows.
+What a second starts with is then joined back to its rows. A busy hour is thus
+spread over its seconds, and each carry runs over a table bounded by the time
+span, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from hourgrid.functions.timefns import hour_start
 from hourgrid.operators.grid import join_on_keys
 
-BUCKET = "_ff_bucket"
+SECOND, HOUR = "_ff_second", "_ff_hour"
 
 
 def forward_fill(df: DataFrame, cols: Sequence[str], order_by: Sequence[str], time_col: str,
@@ -32,24 +34,31 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order_by: Sequence[str], ti
 
     Order is ``order_by`` within each ``by`` series; its first column must be
     ``time_col`` (or order the same way). Nulls before any value stay null.
-    Rows with a null ``time_col`` are left as they are.
     """
     if not order_by or order_by[0] != time_col:
         raise ValueError("order_by must start with time_col")
     order_key = F.struct(*[F.col(c) for c in order_by])
-    d = df.withColumn(BUCKET, hour_start(time_col))
-
-    within = Window.partitionBy(*by, BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumns({f"_ff_run_{c}": F.last(c, ignorenulls=True).over(within) for c in cols})
-
-    lasts = (df.withColumn(BUCKET, hour_start(time_col))
-               .groupBy(*by, BUCKET)
-               .agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_ff_last_{c}")
-                      for c in cols]))
-    across = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = lasts.select(*by, BUCKET, *[F.last(f"_ff_last_{c}", ignorenulls=True).over(across).alias(f"_ff_in_{c}")
-                                        for c in cols])
-
-    out = join_on_keys(d, carry, [*by, BUCKET], "left")
-    filled = {c: F.coalesce(F.col(f"_ff_run_{c}"), F.col(f"_ff_in_{c}")) for c in cols}
-    return out.withColumns(filled).select(*df.columns)
+    d = df.withColumn(SECOND, F.date_trunc("second", F.col(time_col)).cast("timestamp_ntz"))
+
+    def until(order: str, end: int, *keys: str) -> WindowSpec:
+        return Window.partitionBy(*by, *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+
+    within = Window.partitionBy(*by, SECOND).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    filled = d.withColumns({f"_ff_run_{c}": F.last(c, ignorenulls=True).over(within) for c in cols})
+
+    lasts = d.groupBy(*by, SECOND).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_ff_last_{c}") for c in cols])
+    lasts = lasts.withColumn(HOUR, hour_start(SECOND))
+    seconds = lasts.select(*by, SECOND, HOUR, *[F.last(f"_ff_last_{c}", ignorenulls=True).over(until(SECOND, -1, HOUR))
+                                                .alias(f"_ff_sec_{c}") for c in cols])
+    hours = lasts.groupBy(*by, HOUR).agg(
+        *[F.max_by(F.col(f"_ff_last_{c}"), F.when(F.col(f"_ff_last_{c}").isNotNull(), F.col(SECOND)))
+          .alias(f"_ff_last_{c}") for c in cols])
+    hours = hours.select(*by, HOUR, *[F.last(f"_ff_last_{c}", ignorenulls=True).over(until(HOUR, -1))
+                                      .alias(f"_ff_hour_{c}") for c in cols])
+    carry = join_on_keys(seconds, hours, [*by, HOUR], "left").select(
+        *by, SECOND, *[F.coalesce(f"_ff_sec_{c}", f"_ff_hour_{c}").alias(f"_ff_in_{c}") for c in cols])
+
+    # Without series keys a plain equality keeps the rows where the window has put them.
+    out = join_on_keys(filled, carry, [*by, SECOND], "left") if by else filled.join(carry, SECOND, "left")
+    return out.withColumns({c: F.coalesce(f"_ff_run_{c}", f"_ff_in_{c}") for c in cols}).select(*df.columns)

@@ -74,11 +74,13 @@ def null_mask(df: DataFrame, key: str) -> DataFrame:
 def duplicate_summary(df: DataFrame, key: str) -> DataFrame:
     """Rows, distinct rows (nulls equal), distinct keys and rows beyond the first copy.
 
-    Distinct rows are found by grouping on the whole row, which spreads
-    rows over tasks by their hash; the key count runs on the distinct rows.
+    Rows are told apart by the key and two 64-bit hashes of all values (and of
+    which ones are null), so only those are shuffled, not whole rows.
     """
-    cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    cols = [F.col(c) for c in df.columns]
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    hashes = [F.xxhash64(nulls, *cols).alias("_h1"), F.xxhash64(F.lit("second"), *reversed(cols), nulls).alias("_h2")]
+    per_row = df.select(key, *hashes).groupBy(key, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_copies"))
     return per_row.agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

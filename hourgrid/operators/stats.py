@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourgrid.operators.grid import join_on_keys
+from hourgrid.session import checkpointed
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.ShortType, T.ByteType, T.FloatType)
 SUMMARY_COLUMNS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -48,7 +49,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], levels: Sequence[float]
     """
     m = melt(df, cols, name=name).where(F.col("value").isNotNull())
     counts = m.groupBy(name, "value").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(name, "value").withColumn("_part", F.spark_partition_id())
+    # Both branches below must see the same partition numbers, so these are written down first.
+    ranged = checkpointed(counts.repartitionByRange(name, "value").withColumn("_part", F.spark_partition_id()))
     inside = Window.partitionBy("_part", name).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     ranged = ranged.withColumn("_run", F.sum("_c").over(inside))
     totals = ranged.groupBy("_part", name).agg(F.sum("_c").alias("_t"))

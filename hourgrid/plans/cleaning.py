@@ -137,20 +137,43 @@ def clean_feed(feed: DataFrame) -> DataFrame:
               .orderBy(F.col(ZONE).asc_nulls_last(), F.col("timestamp").asc_nulls_last())
 
 
+def offending_lines(feed: DataFrame) -> DataFrame:
+    """Lines of the feed, repeats included, whose time text is not null and does not parse."""
+    return feed.where(F.col(FEED_TIME).isNotNull() & parse_datetime_text(FEED_TIME).isNull())
+
+
 def clean_feed_basic(feed: DataFrame, cutoff: str = "2025-12-31 00:00:00") -> DataFrame:
-    """Strict parse, one row per zone and hour, hours after ``cutoff`` dropped; outliers kept.
+    """One row per zone and hour, hours after ``cutoff`` dropped; outliers and null times kept.
 
-    Any non-null time text that does not parse fails the job.
+    Offending lines take no part; see :func:`offending_lines`.
     """
     require_columns(feed, FEED_COLUMNS)
-    parsed = feed.select(ZONE, "passenger_demand", "taxi_demand",
-                         parse_datetime_strict(FEED_TIME).alias("timestamp"))
+    parsed = feed.select(ZONE, "passenger_demand", "taxi_demand", F.col(FEED_TIME).isNull().alias("_untimed"),
+                         parse_datetime_text(FEED_TIME).alias("timestamp"))
+    parsed = parsed.where(F.col("_untimed") | F.col("timestamp").isNotNull()).drop("_untimed")
     one = keep_first(parsed, [ZONE, "timestamp"], [F.col("passenger_demand"), F.col("taxi_demand")])
     kept = filter_not_after(one, "timestamp", cutoff)
     return kept.select(ZONE, "passenger_demand", "taxi_demand", "timestamp") \
                .orderBy(F.col(ZONE).asc_nulls_last(), F.col("timestamp").asc_nulls_last())
 
 
+def run_clean_feed_basic(feed: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """Write the report of offending lines, then the basic-cleaned feed as CSV; return the cleaned rows.
+
+    A ``strict`` run fails if there is any offending line, after the report
+    is written.
+    """
+    report = write_parquet(offending_lines(feed), f"{out_dir}/offending_lines.parquet")
+    if strict:
+        count = feed.sparkSession.read.parquet(report).count()
+        if count:
+            raise ValueError(f"{count} lines have a time that does not parse; see {report}")
+    clean = write_parquet(clean_feed_basic(feed), f"{out_dir}/clean_basic.parquet")
+    result = feed.sparkSession.read.parquet(clean)
+    write_csv(result.orderBy(F.col(ZONE).asc_nulls_last(), F.col("timestamp").asc_nulls_last()), f"{out_dir}/clean_basic.csv")
+    return result
+
+
 def clean_feed_gap_filled(cleaned: DataFrame) -> DataFrame:
     """The cleaned feed on a full hourly grid per zone; absent hours get 0 and 0."""
     timed = cleaned.where(F.col("timestamp").isNotNull())
@@ -205,11 +228,6 @@ def feed_duplicate_flags(feed: DataFrame) -> DataFrame:
     return duplicate_flag_counts(feed_times(feed), [ZONE, "_ts"])
 
 
-def write_clean_feed_basic(cleaned: DataFrame, path: str) -> str:
-    """Write the basic-cleaned feed as CSV with a header, sorted by zone and time."""
-    return write_csv(cleaned, path, single_file=False)
-
-
 # ----------------------------------------------------------------------
 # The same results stated in DuckDB SQL (tables as views named after them), for tests.
 

@@ -21,6 +21,7 @@ from hourgrid.functions.casts import narrow
 from hourgrid.functions.timefns import hour_start
 from hourgrid.operators.fill import forward_fill
 from hourgrid.operators.grid import complete_grid, resample_hourly
+from hourgrid.session import checkpointed
 from hourgrid.sources import tables
 from hourgrid.sources.files import base_name, file_month_start
 from hourgrid.sources.sinks import write_by_suffix, write_parquet
@@ -47,7 +48,7 @@ def file_names(rows: DataFrame) -> DataFrame:
     checkpoint is a barrier: expressions over this table run once per file
     and the optimizer cannot push them back onto every row of ``rows``.
     """
-    return rows.select(FILE).distinct().checkpoint(eager=True)
+    return checkpointed(rows.select(FILE).distinct())
 
 
 def file_months(rows: DataFrame, strict: bool = True) -> DataFrame:

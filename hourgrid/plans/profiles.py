@@ -12,7 +12,7 @@ from hourgrid.functions.timefns import time_features, trip_duration_minutes
 from hourgrid.operators import profile, stats
 from hourgrid.operators.fill import forward_fill
 from hourgrid.operators.rows import head_rows, preview_transposed
-from hourgrid.plans.files import month_order, with_file_table
+from hourgrid.plans.files import month_or_last, with_file_table
 from hourgrid.plans.ingest import ORDER, PASSENGERS, TS, VENDOR
 from hourgrid.sources import tables
 
@@ -87,9 +87,9 @@ def preview_trips_transposed(trips: DataFrame, n: int = 5) -> DataFrame:
     The file month comes from the per-file table, so only file names, not
     rows, are parsed; the first rows are a top-k over the whole table.
     """
-    ordered = with_file_table(trips, {"_file_order": month_order()})
+    ordered = with_file_table(trips, {"_file_order": month_or_last()})
     top = head_rows(ordered, [F.col("_file_order"), F.col(KEY)], n).drop("_file_order")
-    return preview_transposed(top, [month_order(), F.col(KEY)], n)
+    return preview_transposed(top, [month_or_last(), F.col(KEY)], n)
 
 
 # ----------------------------------------------------------------------
