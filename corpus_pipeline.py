@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourgrid.llm import language, near_dups, packing, personal_data, tilings
-from hourgrid.llm.corpus import read_table, stored, without
+from hourgrid.llm.corpus import read_table, small_batches, stored, without
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, least: float = 0.4) -> DataFrame:
     """Drop documents without a letter or with no language at ``least`` this likely; fill in a missing ``lang``."""
+    small_batches(spark)
     model = language.train(docs)
     whole = docs.select(F.struct("*").alias("doc"), "text")
     known = language.predict(whole, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least))
@@ -26,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, leas
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    small_batches(spark)
     groups = stored(near_dups.near_duplicate_groups(docs, words=5, percent=80), "near_dup_groups")
     kept = without(docs, groups.where("not kept"))
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")

@@ -9,8 +9,19 @@ from hourgrid.session import work_dir
 from hourgrid.sources.tables import table_path
 
 
+BATCH_ROWS = 1000  # texts that a Python worker holds at once; some are long
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session pass texts to Python workers in batches of ``BATCH_ROWS`` at most."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def read_table(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
     """The named columns (default: all) of a Parquet table in ``folder``."""
+    small_batches(spark)
     df = spark.read.parquet(table_path(folder, table))
     return df.select(*columns) if columns else df
 

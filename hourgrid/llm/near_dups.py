@@ -14,8 +14,6 @@ are known, only pairs that they left apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash

@@ -65,7 +65,7 @@ class TokenCounter:
             return 0
         if self.singles is None:
             return len(self.sp.encode(text, num_threads=1))
-        units = PRE_TOKEN.findall(f" {text}")
+        units = PRE_TOKEN.findall(f" {text.replace(SPACE, ' ')}")
         if len(self.known) > REMEMBERED:
             self._forget()
         new = [u for u in set(units) if u not in self.known]
