@@ -78,9 +78,10 @@ def count_models(docs: DataFrame, words: list[bytes], bits: int) -> tuple[np.nda
             yield pd.DataFrame({"at": part, "n": totals[0, part], "n_target": totals[1, part]})
 
     summed = (docs.select("text", "target").mapInPandas(count, "at int, n long, n_target long")
-              .groupBy("at").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas())
-    totals = np.zeros((table + size, 2), np.int64)
-    totals[summed["at"]] = summed[["n", "n_target"]]
+              .groupBy("at").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow())
+    totals, at = np.zeros((table + size, 2), np.int64), summed["at"].to_numpy()
+    for side, name in enumerate(("n", "n_target")):
+        totals[at, side] = summed[name].to_numpy()
     return totals[:table], totals[table:]
 
 
