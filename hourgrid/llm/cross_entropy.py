@@ -18,12 +18,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourgrid.llm.corpus import stored
+
 FLUSH_WORDS = 500_000  # distinct words a task holds before it passes its counts on
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads word pairs
 
 
 def frequent_words(docs: DataFrame, size: int) -> list[bytes]:
-    """The ``size`` most frequent words of all texts; equal counts in the order of the words."""
+    """The most frequent words of all texts, ``size`` at most.
+
+    Words are taken by levels of about equal frequency, most frequent first, as
+    long as a whole level fits; so no task and no driver has to rank all words.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
@@ -34,9 +40,17 @@ def frequent_words(docs: DataFrame, size: int) -> list[bytes]:
                     seen = Counter()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
-    counted = docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(size).select("word").collect()
-    return [bytes(row["word"]) for row in top]
+    counted = stored(docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(
+        F.sum("n").alias("n")), "word_counts").withColumn("level", F.floor(64 * F.log2("n")).cast("int"))
+    levels = sorted(map(tuple, counted.groupBy("level").count().collect()), reverse=True)
+    least, words = None, 0
+    for level, count_there in levels:
+        words += count_there
+        if words > size:
+            break
+        least = level
+    chosen = counted.where(F.lit(False) if least is None else F.col("level") >= least)
+    return sorted(bytes(row["word"]) for row in chosen.select("word").collect())
 
 
 class Vocabulary:
