@@ -56,6 +56,8 @@ ZONE_SCHEMA = T.StructType([
     T.StructField("service_zone", T.StringType()),
 ])
 
+FILE_NAME = "source_file"  # the delivery that a trip came in
+
 # Columns the demand jobs read from the trip table.
 DEMAND_COLUMNS = ("record_id", "source_file", "tpep_pickup_datetime", "passenger_count", "VendorID")
 
@@ -115,12 +117,15 @@ def read_zones(spark: SparkSession, folder: str, columns: Iterable[str] | None =
     return read_declared(spark, table_path(folder, "taxi_zones"), ZONE_SCHEMA, columns)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header; a declared schema when known, inferred types otherwise."""
-    reader = spark.read.option("header", "true")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+def read_demand_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly demand exports: CSV files with a header, in a sub-folder ``source_file=NAME`` for each export.
+
+    Fails if a header lacks a column or a number can't be read. Texts may hold
+    commas, line breaks and quotes (doubled inside quotes).
+    """
+    return (spark.read.schema(FEED_SCHEMA)
+            .options(header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST")
+            .csv(folder))
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
@@ -133,23 +138,24 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
 def read_trip_files(spark: SparkSession, paths: Iterable[str], columns: Iterable[str] | None = None) -> DataFrame:
     """Read several monthly trip deliveries at once, keeping each row's delivery as ``source_file``.
 
-    A delivery that does not store ``source_file`` gets its own path (a
-    file, or a folder of part files), so per-file jobs work on plain
-    monthly deliveries too. Each delivery is one scan of the union.
+    Every delivery must store the columns with their declared types; a path
+    given twice is read once. Deliveries that store ``source_file`` are read in
+    one scan. One that doesn't gets its own path as the name (a file, or a
+    folder of part files) and a scan of its own.
     """
-    paths = list(paths)
     cols = list(columns) if columns is not None else [f.name for f in TRIP_SCHEMA.fields]
-    parts = []
-    for path in paths:
+    named, parts = [], []
+    for path in dict.fromkeys(paths):
         stored = spark.read.parquet(path).schema
-        has_name = "source_file" in stored.fieldNames()
-        wanted = [c for c in cols if c != "source_file" or has_name]
-        check_schema(stored, TRIP_SCHEMA, wanted)
-        subset = T.StructType([f for f in TRIP_SCHEMA.fields if f.name in wanted])
-        df = spark.read.schema(subset).parquet(path)
-        if "source_file" in cols and not has_name:
-            df = df.withColumn("source_file", F.lit(path))
-        parts.append(df.select(*cols))
+        if FILE_NAME not in cols or FILE_NAME in stored.fieldNames():
+            check_schema(stored, TRIP_SCHEMA, cols)
+            named.append(path)
+        else:
+            rest = [c for c in cols if c != FILE_NAME]
+            parts.append(read_declared(spark, path, TRIP_SCHEMA, rest).withColumn(FILE_NAME, F.lit(path)).select(*cols))
+    if named:
+        subset = T.StructType([f for f in TRIP_SCHEMA.fields if f.name in cols])
+        parts.append(spark.read.schema(subset).parquet(*named).select(*cols))
     if not parts:
         raise ValueError("no trip files given")
     out = parts[0]
