@@ -1,4 +1,4 @@
-"""Command line: ``python -m hourgrid JOB FOLDER [--show N] [--out PATH]``.
+"""Command line: ``python -m hourgrid JOB FOLDER [--show N] [--out PATH] [--state PATH]``.
 
 Runs one job over the tables in FOLDER, then prints the first rows or
 writes the whole result as Parquet to PATH.
@@ -7,6 +7,7 @@ writes the whole result as Parquet to PATH.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from hourgrid.jobs import JOBS
 from hourgrid.session import build_session
@@ -19,9 +20,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
+    parser.add_argument("--state", help="shared folder in which merge, resume and stream jobs go on from earlier runs")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    if args.state and "state" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state")
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.folder)
+    result = job(spark, args.folder, **({"state": args.state} if args.state else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

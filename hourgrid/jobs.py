@@ -3,7 +3,8 @@
 The folder holds ``trip_records.parquet``, ``hourly_demand_feed.parquet``
 and ``taxi_zones.parquet``. Jobs that write results put them in a fresh
 folder under the session's checkpoint root (``spark.checkpoint.dir``) and
-return the result as a DataFrame. Run one from the command line with
+return the result as a DataFrame. Jobs that take a ``state`` folder go on
+from what earlier runs left there. Run one from the command line with
 ``python -m hourgrid JOB FOLDER``.
 """
 
@@ -102,12 +103,12 @@ def multi_month_clean_demand(spark: SparkSession, folder: str) -> DataFrame:
     return files.multi_month_clean_demand(spark, _trips(spark, folder), work_dir(spark, "multi_month_clean_demand"))
 
 
-def upsert_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return files.upsert_hourly_demand(spark, _trips(spark, folder), work_dir(spark, "upsert_hourly_demand"))
+def upsert_hourly_demand(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return files.upsert_hourly_demand(spark, _trips(spark, folder), state or work_dir(spark, "upsert_hourly_demand"))
 
 
-def resume_monthly_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    return files.resume_monthly_ingest(spark, _trips(spark, folder), work_dir(spark, "resume_monthly_ingest"))
+def resume_monthly_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return files.resume_monthly_ingest(spark, _trips(spark, folder), state or work_dir(spark, "resume_monthly_ingest"))
 
 
 def validate_trip_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,18 +348,18 @@ def preview_trips_transposed(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ streaming
 
 
-def stream_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return streaming.stream_hourly_demand(spark, folder, work_dir(spark, "stream_hourly_demand"))
+def stream_hourly_demand(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return streaming.stream_hourly_demand(spark, folder, state or work_dir(spark, "stream_hourly_demand"))
 
 
-def stream_zone_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
-    out = streaming.stream_hourly_demand(spark, folder, work_dir(spark, "stream_zone_hourly_demand"),
+def stream_zone_hourly_demand(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    out = streaming.stream_hourly_demand(spark, folder, state or work_dir(spark, "stream_zone_hourly_demand"),
                                          by=["PULocationID"])
     return out.select("PULocationID", "tpep_pickup_datetime", "passenger_demand", "taxi_demand")
 
 
-def stream_hourly_demand_late_drop(spark: SparkSession, folder: str) -> DataFrame:
-    return streaming.stream_hourly_demand_late_drop(spark, folder, work_dir(spark, "stream_hourly_demand_late_drop"))
+def stream_hourly_demand_late_drop(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return streaming.stream_hourly_demand_late_drop(spark, folder, state or work_dir(spark, "stream_hourly_demand_late_drop"))
 
 
 JOBS = {name: fn for name, fn in list(globals().items())

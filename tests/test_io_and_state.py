@@ -161,3 +161,32 @@ def test_layout_keeps_rows(spark):
         assert sorted(tuple(r) for r in out.collect()) == want
     renamed = layout.rename_columns(trips, {"VendorID": "vendor", "absent": "x"})
     assert "vendor" in renamed.columns and "absent" not in renamed.columns
+
+
+def test_merge_rewrites_only_touched_months_and_reruns_change_nothing(spark, scratch):
+    trips = sample_trips(spark)
+    january, march = "in/trips_2025-01.parquet", "in/trips_2025-03_(march).parquet"
+    files.upsert_hourly_demand(spark, trips.where(F.col(files.FILE) == january), scratch)
+    log = {r["month"]: r["path"] for r in files.HourlyTable(spark, f"{scratch}/hourly").log_rows()}
+    assert list(log) == ["2025-01"]
+    files.upsert_hourly_demand(spark, trips.where(F.col(files.FILE).isin(january, march)), scratch)
+    rows = files.HourlyTable(spark, f"{scratch}/hourly").log_rows()
+    assert sorted((r["month"], r[files.FILE]) for r in rows) == [("2025-01", january), ("2025-03", march)]
+    whole = sorted(tuple(r) for r in files.upsert_hourly_demand(spark, trips, scratch).collect())
+    listing = sorted(os.walk(scratch))
+    again = files.upsert_hourly_demand(spark, trips, scratch)
+    assert sorted(tuple(r) for r in again.collect()) == whole == kept_totals(trips)
+    assert sorted(os.walk(scratch)) == listing
+
+
+def test_command_line_goes_on_from_its_state_folder(spark, scratch, small_folder, capsys):
+    from hourgrid.__main__ import main
+
+    for _ in range(2):
+        main(["upsert_hourly_demand", small_folder, "--state", f"{scratch}/state", "--show", "1"])
+        listing = sorted(os.walk(f"{scratch}/state"))
+    main(["upsert_hourly_demand", small_folder, "--state", f"{scratch}/state", "--show", "1"])
+    assert sorted(os.walk(f"{scratch}/state")) == listing
+    with pytest.raises(SystemExit):
+        main(["weekly_demand", small_folder, "--state", f"{scratch}/state"])
+    assert "keeps no state" in capsys.readouterr().err
