@@ -142,25 +142,14 @@ def _block_values(pdf: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 BLOCK_SIZE = 1024
 
 
-# Above this many wanted lags a pair's sums come from an FFT; below, from dot products.
-DIRECT_LAGS = 64
-
-
 def _lagged_dots(x: np.ndarray, y: np.ndarray, first: int, last: int) -> np.ndarray:
     """Sums of x[p] * y[p + k] for offsets k = first..last (positions in range only)."""
     out = np.zeros(max(0, last - first + 1))
-    if last - first + 1 > DIRECT_LAGS:
-        size = 1 << int(np.ceil(np.log2(len(x) + len(y))))
-        full = np.fft.irfft(np.fft.rfft(x[::-1], size) * np.fft.rfft(y, size), size)[:len(x) + len(y) - 1]
-        ks = np.arange(first, last + 1)
-        idx = ks + len(x) - 1
-        ok = (idx >= 0) & (idx < len(full))
-        out[ok] = full[idx[ok]]
-        return out
-    for i, k in enumerate(range(first, last + 1)):
-        lo, hi = max(0, -k), min(len(x), len(y) - k)
-        if hi > lo:
-            out[i] = float(np.dot(x[lo:hi], y[lo + k:hi + k]))
+    size = 1 << int(np.ceil(np.log2(len(x) + len(y))))
+    full = np.fft.irfft(np.fft.rfft(x[::-1], size) * np.fft.rfft(y, size), size)[:len(x) + len(y) - 1]
+    idx = np.arange(first, last + 1) + len(x) - 1
+    ok = (idx >= 0) & (idx < len(full))
+    out[ok] = full[idx[ok]]
     return out
 
 
@@ -232,11 +221,6 @@ def autocorrelation(df: DataFrame, value: str, order_by: Sequence[str], by: Sequ
     return out.select(*by, F.col("lag").cast("int").alias("lag"), r.alias("r"), "_n")
 
 
-# Up to this lag, sums come from position blocks carrying their preceding
-# values; beyond it, from pairs of blocks.
-WINDOW_LAGS = 128
-
-
 def short_lag_product_sums(df: DataFrame, value: str, order_by: Sequence[str], by: Sequence[str],
                            max_lag: Column, bound: int, block: int = 8192, dense_hours: bool = False) -> DataFrame:
     """Per series and lag h = 0..min(max_lag, bound): sum over t of c[t] * c[t - h].
@@ -289,10 +273,7 @@ def acf_bartlett(df: DataFrame, value: str, order_by: Sequence[str], by: Sequenc
     bound = max(0, min(math.ceil(10 * math.log10(longest_series)) if longest_series > 0 else 0,
                        longest_series // 2))
     limit = bartlett_max_lag(F.col("_n"))
-    if bound <= WINDOW_LAGS:
-        sums = short_lag_product_sums(df, value, order_by, by, limit, bound, block, dense_hours)
-    else:
-        sums = lagged_product_sums(df, value, order_by, by, limit, dense_hours=dense_hours)
+    sums = short_lag_product_sums(df, value, order_by, by, limit, bound, block, dense_hours)
     denom = sums.where(F.col("lag") == 0).select(*by, F.col("acov_sum").alias("_d"))
     acf = join_on_keys(sums, denom, by, "inner") if by else attach_stats(sums, denom)
     acf = acf.select(*by, F.col("lag").cast("int").alias("lag"),
