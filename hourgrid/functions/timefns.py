@@ -37,27 +37,12 @@ def parse_datetime_strict(text: str | Column, what: str = "time") -> Column:
                   F.raise_error(F.concat(F.lit(f"unparseable {what}: "), raw))).otherwise(parsed)
 
 
-def parse_timestamp(c: str | Column) -> Column:
-    """Convert to ``timestamp_ntz``; text that does not parse fails the job."""
-    return parse_datetime_strict(c)
-
-
-def parse_timestamp_coerce(c: str | Column) -> Column:
-    """Convert to ``timestamp_ntz``; text that does not parse becomes null."""
-    return parse_datetime_text(c)
-
-
 def hour_start(ts: str | Column) -> Column:
     """Start of the clock hour holding ``ts`` (``timestamp_ntz``)."""
     t = col_(ts)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
-def day_start(ts: str | Column) -> Column:
-    """Midnight at the start of the day holding ``ts``."""
-    return F.to_date(col_(ts)).cast("timestamp_ntz")
-
-
 def hour_of_day(ts: str | Column) -> Column:
     return F.hour(col_(ts))
 

@@ -311,12 +311,6 @@ def mackinnon_p_value(stat: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2.0))
 
 
-def adf_max_lag(n: Column) -> Column:
-    """Default largest lag: min(ceil(12 (n/100)^0.25), floor(n/2) - 2)."""
-    return F.least(F.ceil(F.lit(12.0) * F.pow(n / F.lit(100.0), F.lit(0.25))).cast("long"),
-                   F.floor(n / 2).cast("long") - 2)
-
-
 def _adf_block_kernel(by: Sequence[str], kmax: int, fixed_lag: int | None, size: int):
     """Per position block: partial interior sums of lagged products and the edge values.
 

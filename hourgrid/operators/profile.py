@@ -89,13 +89,6 @@ def duplicate_summary(df: DataFrame, key: str) -> DataFrame:
              (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows")).na.fill(0)
 
 
-def duplicate_count(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Rows beyond the first per key (or per whole row): ``sum(count - 1)``."""
-    cols = list(key) if key else df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-              .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicates")))
-
-
 def duplicate_flag_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """First occurrences against repeats of ``key`` (null is one key value); empty groups omitted."""
     per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_c"))
