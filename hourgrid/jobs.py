@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourgrid.plans import analysis, cleaning, files, ingest, profiles
+from hourgrid.plans import analysis, cleaning, files, ingest, outlook, profiles
 from hourgrid.session import checkpointed, work_dir
 from hourgrid.sources import tables
 from hourgrid.streaming import hourly as streaming
@@ -162,6 +162,30 @@ def duplicate_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.feed_duplicate_flags(_feed(spark, folder))
 
 
+# --------------------------------------------------------------- outlook
+
+
+def demand_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.demand_hotspots(_trips(spark, folder, ["PULocationID"]), tables.read_zones(spark, folder))
+
+
+def zone_demand_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.decompose_demand(_zone_hourly(spark, folder))
+
+
+def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """September's trips per zone and hour, forecast a day ahead; model, forecasts and their errors are saved together."""
+    path = work_dir(spark, "forecast_zone_demand")
+    outlook.forecast_demand(checkpointed(_zone_hourly(spark, folder)), f"{path}/model").write.parquet(f"{path}/forecasts")
+    forecasts = spark.read.parquet(f"{path}/forecasts")
+    outlook.forecast_errors(forecasts).write.parquet(f"{path}/errors")
+    return forecasts
+
+
+def trip_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.trip_drift_report(_all_trips(spark, folder))
+
+
 # ------------------------------------------------------------- rollups
 
 
