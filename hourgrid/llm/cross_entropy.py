@@ -1,154 +1,239 @@
 """Score documents by how much a target model prefers them over a background model.
 
-Two bigram models with one vocabulary, the same hashed bigram table and the same
-smoothing are counted over the corpus: the target from chosen documents, the
-background from all. A document's score is its cross-entropy per word under the
-target less that under the background; the lower, the more it is like the target.
-A document's own counts are taken out before it is scored, so having been counted
-gives no advantage.
+Two bigram models with the same smoothing are counted over the corpus: the target
+from chosen documents, the background from all. A document's score is its
+cross-entropy per word under the target less that under the background; the
+lower, the more it is like the target. A document's own counts are taken out
+before it is scored, so having been counted gives no advantage.
+
+Every word and every pair of words has its own count, however large the corpus.
+Frequent ones are counted first and sent to every task, which keeps them out of
+the shuffle. All others meet their other occurrences in one shuffle, where they
+are counted and scored at once. Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourgrid.llm.corpus import stored
+from hourgrid.llm.corpus import bounded_sample, stored
+
+MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that tells a pair from its reverse
+START = np.uint64(1)  # stands before the first word of a text
+TRUST = 4.0  # the fewer times the preceding word was seen, the more the plain word frequency counts
+CHARS = 4_000_000  # characters that a task takes apart at once
+HELD = 4_000_000  # words that a task gathers before it counts them
+ROWS = 200_000  # rows that a task scores at once
+PLACES = ("group long, pair long, doc long, word int, times int, own int, ends int, length int, target boolean, "
+          "background_part double, target_part double")
+
+
+def encode(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of the texts: the text's position, the word's hash and the hash of it with the word before."""
+    split = [(text or "").lower().encode().split() for text in texts]
+    lengths = np.fromiter(map(len, split), np.int64, len(split))
+    words = pd.util.hash_array(np.fromiter(chain.from_iterable(split), object, lengths.sum()), categorize=False)
+    before = np.concatenate([[START], words[:-1]])[:len(words)]
+    before[(lengths.cumsum() - lengths)[lengths > 0]] = START
+    return np.repeat(np.arange(len(split)), lengths), words, before * MIX + words
+
+
+def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in portions of about ``CHARS`` characters at most, or of one text."""
+    for batch in batches:
+        for _, part in batch.groupby((batch["text"].str.len().fillna(0).cumsum() // CHARS).to_numpy()):
+            yield part
+
+
+def most_frequent(counted: DataFrame, size: int) -> DataFrame:
+    """Rows with the highest ``n``, ``size`` at most: whole levels of about equal ``n``, so nothing is ranked."""
+    leveled = counted.withColumn("level", F.floor(16 * F.log2("n")).cast("int"))
+    least, rows = None, 0
+    for level, there in sorted(map(tuple, leveled.where("n > 1").groupBy("level").count().collect()), reverse=True):
+        rows += there
+        if rows > size:
+            break
+        least = level
+    return leveled.where(F.lit(False) if least is None else F.col("level") >= least).drop("level")
 
-FLUSH_WORDS = 500_000  # distinct words a task holds before it passes its counts on
-MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads word pairs
 
+def likely_pairs(docs: DataFrame, size: int, sample_rows: int) -> np.ndarray:
+    """Pairs that are frequent in a sample. The choice decides what is shuffled, not any score."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in portions(batches):
+            pairs, n = np.unique(encode(part["text"])[2], return_counts=True)
+            yield pd.DataFrame({"key": pairs.view(np.int64), "n": n})
 
-def frequent_words(docs: DataFrame, size: int) -> list[bytes]:
-    """The most frequent words of all texts, ``size`` at most.
+    sample = bounded_sample(docs, "doc_id", sample_rows).select("text")
+    counted = stored(sample.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "pair_sample")
+    return most_frequent(counted, size).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+
+
+def count_words(marked: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """Occurrences (key, is_word, n, n_target) of all words, of the given pairs, and of ``START``."""
+    shared = marked.sparkSession.sparkContext.broadcast(pairs)
 
-    Words are taken by levels of about equal frequency, most frequent first, as
-    long as a whole level fits; so no task and no driver has to rank all words.
-    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update((text or "").lower().encode().split())
-                if len(seen) > FLUSH_WORDS:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen = Counter()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-
-    counted = stored(docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(
-        F.sum("n").alias("n")), "word_counts").withColumn("level", F.floor(64 * F.log2("n")).cast("int"))
-    levels = sorted(map(tuple, counted.groupBy("level").count().collect()), reverse=True)
-    least, words = None, 0
-    for level, count_there in levels:
-        words += count_there
-        if words > size:
-            break
-        least = level
-    chosen = counted.where(F.lit(False) if least is None else F.col("level") >= least)
-    return sorted(bytes(row["word"]) for row in chosen.select("word").collect())
+        wanted, held, n_held = pd.Index(shared.value), {}, 0
 
+        def counts() -> Iterator[pd.DataFrame]:
+            for (is_word, target), keys in held.items():
+                found, n = np.unique(np.concatenate(keys), return_counts=True)
+                yield pd.DataFrame({"key": found.view(np.int64), "is_word": is_word, "n": n, "n_target": n * target})
 
-class Vocabulary:
-    """Numbers for words: 0 for any word outside the vocabulary."""
+        for part in portions(batches):
+            for target, texts in part.groupby("target")["text"]:
+                doc, words, keys = encode(texts)
+                starts = np.full(len(np.unique(doc)), START)
+                held.setdefault((True, target), []).append(words)
+                held.setdefault((False, target), []).extend([keys[wanted.get_indexer(keys) >= 0], starts])
+                n_held += len(words)
+            if n_held > HELD:
+                yield from counts()
+                held, n_held = {}, 0
+        yield from counts()
 
-    def __init__(self, words: list[bytes], bits: int):
-        self.ids = {word: i + 1 for i, word in enumerate(words)}
-        self.shift = np.uint64(64 - bits)
+    return stored(marked.select("text", "target").mapInPandas(count, "key long, is_word boolean, n long, n_target long")
+                  .groupBy("key", "is_word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "word_counts")
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of a text, and the table row of each word with the one before it."""
-        words = (text or "").lower().encode().split()
-        get = self.ids.get
-        ids = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
-        before = np.concatenate([[len(self.ids) + 1], ids[:-1]]) if len(ids) else ids
-        pairs = ((before.astype(np.uint64) << np.uint64(32)) ^ ids.astype(np.uint64)) * MIX
-        return ids, (pairs >> self.shift).astype(np.int64)
 
+class Counts:
+    """Counts of some keys over all documents and over the target's; place -1 holds zeros."""
 
-def count_models(docs: DataFrame, words: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bigram counts (table rows x 2) and word counts (vocabulary x 2): all documents, and the target's.
+    def __init__(self, table: pa.Table):
+        self.keys = table["key"].to_numpy().view(np.uint64)
+        self.n = np.stack([np.append(table[name].to_numpy(), 0) for name in ("n", "n_target")])
 
-    Each task sums its part of the corpus first; what is shuffled grows with the
-    corpus, what reaches the driver is as large as the two tables.
-    """
-    spark, size, table = docs.sparkSession, len(words) + 1, 1 << bits
-    shared = spark.sparkContext.broadcast(words)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, totals = Vocabulary(shared.value, bits), np.zeros((2, table + size), np.int32)
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["target"], strict=True):
-                ids, pairs = vocabulary.encode(text)
-                for total in totals[: 1 + bool(target)]:
-                    np.add.at(total, pairs, 1)
-                    np.add.at(total, ids + table, 1)
-        found = np.flatnonzero(totals[0])
-        for part in np.array_split(found, len(found) // 100_000 + 1):
-            yield pd.DataFrame({"at": part, "n": totals[0, part], "n_target": totals[1, part]})
-
-    summed = (docs.select("text", "target").mapInPandas(count, "at int, n long, n_target long")
-              .groupBy("at").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow())
-    totals, at = np.zeros((table + size, 2), np.int64), summed["at"].to_numpy()
-    for side, name in enumerate(("n", "n_target")):
-        totals[at, side] = summed[name].to_numpy()
-    return totals[:table], totals[table:]
-
-
-def mean_loss(pairs: np.ndarray, ids: np.ndarray, before: np.ndarray, total: float, vocabulary: int,
-              trust: float = 4.0) -> float:
-    """Cross-entropy in nats per word from counts of pairs, words and preceding words.
-
-    The fewer times the preceding word was seen, the more the plain word
-    frequency counts.
+def log_parts(pair_n: np.ndarray, word_n: np.ndarray, at: dict[str, np.ndarray], totals: np.ndarray,
+              vocabulary: int) -> list[np.ndarray]:
+    """What each pair of a document adds to its loss in nats: under the background, and under the target.
+
+    ``at`` tells how often the document has the pair (``times``) and its second
+    word (``own``), whether it ends with the pair (``ends``), its ``length``, and
+    whether it is a ``target``. The count of a preceding word enters with the
+    pairs that the word itself ends, so no pair needs the counts of both words.
     """
-    plain = (ids + 0.5) / (total + 0.5 * vocabulary)
-    return float(-np.log((np.minimum(pairs, before) + trust * plain) / (before + trust)).mean())
+    parts = []
+    for side, counted in enumerate((1, at["target"])):
+        word = word_n[side] - counted * at["own"]
+        plain = (word + 0.5) / (totals[side] - counted * at["length"] + 0.5 * vocabulary)
+        parts.append((at["times"] - at["ends"]) * np.log(word + TRUST)
+                     - at["times"] * np.log(pair_n[side] - counted * at["times"] + TRUST * plain))
+    return parts
+
 
+def place_pairs(batches: Iterator[pd.DataFrame], words: Counts, pairs: Counts, totals: list[int],
+                vocabulary: int) -> Iterator[pd.DataFrame]:
+    """Per document, one row (``times`` 0) with the parts of frequent pairs, and a row for each other pair.
 
-def score_documents(docs: DataFrame, target: DataFrame, vocabulary: int = 50_000, bits: int = 21,
+    Rows of a pair share a ``group``; if its second word isn't in ``words``, all
+    rows of that word do.
+    """
+    word_index, pair_index = pd.Index(words.keys), pd.Index(pairs.keys)
+    starts = pairs.n[:, pair_index.get_indexer(np.array([START]))[0]]
+    for part in portions(batches):
+        doc, word, pair = encode(part["text"])
+        size, row, target = len(part), part["doc"].to_numpy(), part["target"].to_numpy()
+        lengths = np.bincount(doc, minlength=size)
+        some = lengths > 0
+        in_text = pd.factorize(word)[0] * size + doc
+        _, where, own = np.unique(in_text, return_inverse=True, return_counts=True)
+        in_text = pd.factorize(pair)[0] * size + doc
+        distinct, first, times = np.unique(in_text, return_index=True, return_counts=True)
+        ends = np.zeros(len(distinct), np.int64)
+        ends[np.searchsorted(distinct, in_text[lengths.cumsum()[some] - 1])] = 1
+        doc, word, pair = doc[first], word[first], pair[first]
+        at = pd.DataFrame({"times": times, "own": own[where[first]], "ends": ends, "length": lengths[doc], "target": target[doc]})
+        word_at, pair_at = word_index.get_indexer(word), pair_index.get_indexer(pair)
+        known = (word_at >= 0) & (pair_at >= 0)
+        parts = log_parts(pairs.n[:, pair_at[known]], words.n[:, word_at[known]], at[known], totals, vocabulary)
+        sums = [np.bincount(doc[known], p, size) + np.log(np.maximum(n - own_start, 0) + TRUST)
+                for p, n, own_start in zip(parts, starts, (1, target), strict=True)]
+        yield pd.DataFrame({"group": row, "pair": 0, "doc": row, "word": -1, "times": 0, "own": 0, "ends": 0, "length": lengths,
+                            "target": target, "background_part": sums[0], "target_part": sums[1]})[some]
+        group = np.where(word_at >= 0, pair, word)
+        yield pd.DataFrame({"group": group.view(np.int64), "pair": pair.view(np.int64), "doc": row[doc], "word": word_at,
+                            **at, "background_part": 0.0, "target_part": 0.0})[~known]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come ordered by ``group``, in tables of about ``ROWS`` rows that split no group."""
+    held, rows, enough = [], 0, ROWS
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= enough:
+            table = pa.Table.from_batches(held)
+            groups = table["group"].to_numpy()
+            cut = int(np.searchsorted(groups, groups[-1]))
+            yield table.slice(0, cut)
+            held, rows = table.slice(cut).to_batches(), rows - cut
+            enough = 2 * rows + ROWS
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def score_pairs(batches: Iterator[pa.RecordBatch], words: Counts, totals: list[int],
+                vocabulary: int) -> Iterator[pa.RecordBatch]:
+    """Count the pairs, and the words not in ``words``, of each group; give each row's parts of its document's loss."""
+    for table in whole_groups(batches):
+        at = {name: table[name].to_numpy() for name in table.column_names}
+        new_group = np.diff(at["group"], prepend=at["group"][:1]) != 0
+        groups = new_group.cumsum()
+        pairs = (new_group | (np.diff(at["pair"], prepend=at["pair"][:1]) != 0)).cumsum()
+        pair_n, group_n = (np.stack([np.bincount(runs, at["times"] * side)[runs] for side in (1, at["target"])])
+                           for runs in (pairs, groups))
+        word_n = np.where(at["word"] < 0, group_n, words.n[:, at["word"]])
+        background, target = log_parts(pair_n, word_n, at, totals, vocabulary)
+        whole = at["times"] == 0
+        yield pa.RecordBatch.from_pydict({
+            "doc": at["doc"], "copies": whole.astype(np.int64), "n_words": np.where(whole, at["length"], 0).astype(np.int64),
+            "target_loss": at["target_part"] + target, "background_loss": at["background_part"] + background})
+
+
+def score_documents(docs: DataFrame, target: DataFrame, frequent: int = 500_000, sample_rows: int = 20_000,
                     broadcast_rows: int = 2_000_000) -> DataFrame:
     """Per document ``n_words``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
     ``target`` lists the doc_ids of the target. A text without words (or null)
-    has null losses and score. Without any target document both models hold
+    has null losses and score. Without any target document the target model holds
     nothing but smoothing, and scores say nothing. Repeated rows stay repeated
     and count as often as they occur. The list of targets is broadcast up to
-    ``broadcast_rows`` rows and joined by a shuffle beyond.
+    ``broadcast_rows`` rows and joined by a shuffle beyond. At most ``frequent``
+    words and as many pairs, found in ``sample_rows`` documents, are sent to every
+    task; neither number changes a score.
     """
-    spark = docs.sparkSession
+    spark, row = docs.sparkSession, F.xxhash64("doc_id", "text")
     chosen = target.select("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
     chosen = F.broadcast(chosen) if chosen.count() <= broadcast_rows else chosen
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").fillna(False, "target")
-    words = frequent_words(docs, vocabulary)
-    model = spark.sparkContext.broadcast((words, *count_models(marked, words, bits)))
-
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        words, pair_counts, word_counts = model.value
-        known, totals = Vocabulary(words, bits), word_counts.sum(0)
-
-        def losses(text: str | None, is_target: bool) -> tuple:
-            ids, pairs = known.encode(text)
-            if not len(ids):
-                return 0, None, None
-            own_words = np.bincount(ids, minlength=1)
-            _, where, times = np.unique(pairs, return_inverse=True, return_counts=True)
-            out = [len(ids)]
-            for side, own in ((1, is_target), (0, True)):
-                seen = word_counts[ids, side] - own * own_words[ids]
-                before = np.concatenate([[seen.max()], seen[:-1]])
-                out.append(mean_loss(pair_counts[pairs, side] - own * times[where], seen, before,
-                                     totals[side] - own * len(ids), len(words) + 1))
-            return tuple(out)
-
-        for texts, targets in batches:
-            yield pd.DataFrame([losses(*row) for row in zip(texts, targets, strict=True)],
-                               columns=["n_words", "target_loss", "background_loss"])
-
-    udf = F.pandas_udf(score, "n_words long, target_loss double, background_loss double")
-    scored = marked.select("doc_id", udf("text", "target").alias("s")).select("doc_id", "s.*")
+    marked = docs.select("doc_id", "text", row.alias("doc")).join(chosen, "doc_id", "left").fillna(False, "target")
+    counted = count_words(marked, likely_pairs(docs, frequent, sample_rows))
+    vocabulary, *totals = counted.where("is_word").agg(F.count("*"), F.sum("n"), F.sum("n_target")).first()
+    words = Counts(most_frequent(counted.where("is_word"), frequent).toArrow())
+    pairs = Counts(counted.where("not is_word").toArrow())
+    model = spark.sparkContext.broadcast((words, pairs, totals, vocabulary))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return place_pairs(batches, *model.value)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, _, totals, vocabulary = model.value
+        return score_pairs(batches, words, totals, vocabulary)
+
+    placed = marked.select("text", "doc", "target").mapInPandas(place, PLACES).repartition("group")
+    parts = placed.sortWithinPartitions("group", "pair").mapInArrow(
+        score, "doc long, copies long, n_words long, target_loss double, background_loss double")
+    sums = parts.groupBy("doc").agg(*(F.sum(c).alias(c) for c in parts.columns[1:]))
+    # Equal rows add up to one sum, so each gets its share.
+    losses = [(F.col(c) / F.col("n_words")).alias(c) for c in ("target_loss", "background_loss")]
+    scored = docs.select("doc_id", row.alias("doc")).join(sums, "doc", "left").select(
+        "doc_id", F.coalesce((F.col("n_words") / F.col("copies")).cast("long"), F.lit(0)).alias("n_words"), *losses)
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +149,51 @@ def test_target_texts_score_lower(labelled):
     assert rows[1000]["score"] is None and rows[1000]["n_words"] == 0
 
 
+def exact_losses(rows: list, targets: set) -> list:
+    """Losses per word under the target and under all rows, each row's own counts left out."""
+    split = [(i, (text or "").lower().split()) for i, text in rows]
+    vocabulary, out = len({w for _, words in split for w in words}), []
+    totals = {side: [Counter(), Counter()] for side in (True, False)}
+
+    def counts(words):
+        return Counter(words) + Counter({None: 1}), Counter(zip([None, *words], words))
+
+    for i, words in split:
+        for side in {i in targets, False} if words else ():
+            for total, own in zip(totals[side], counts(words), strict=True):
+                total.update(own)
+    sizes = {side: sum(n for w, n in totals[side][0].items() if w) for side in totals}
+    for i, words in split:
+        own, losses = counts(words), []
+        for side in (True, False):
+            out_of = not side or i in targets
+            single, double = ((lambda k, a=a, b=b: a[k] - out_of * b[k]) for a, b in zip(totals[side], own, strict=True))
+            size = sizes[side] - out_of * len(words)
+            losses.append(sum(math.log(single(a) + 4) - math.log(double((a, b)) + 4 * (single(b) + 0.5) / (size + vocabulary / 2))
+                              for a, b in zip([None, *words], words)) / len(words) if words else None)
+        out.append((i, len(words), *losses))
+    return out
+
+
+@pytest.mark.parametrize("frequent", [0, 40, 500_000])
+def test_every_word_and_pair_counts(spark, texts, frequent, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "ROWS", 50)
+    # More different words than any fixed list would hold, each in two texts.
+    rare = [" ".join(f"w{k}" for k in range(i, i + 500)) for i in range(0, 60_000, 500)]
+    rows = [*enumerate(texts + rare + rare), (0, texts[0]), (0, texts[0]), (None, "one two"), (None, None)]
+    targets = set(range(0, len(rows), 3))
+    scored = cross_entropy.score_documents(spark.createDataFrame(rows, "doc_id long, text string"),
+                                           spark.createDataFrame([(i,) for i in targets], "doc_id long"), frequent=frequent)
+
+    def key(row):
+        return row[0] is None, row[0] or 0, row[1]
+
+    got = sorted(scored.select("doc_id", "n_words", "target_loss", "background_loss").collect(), key=key)
+    for row, expected in zip(got, sorted(exact_losses(rows, targets), key=key), strict=True):
+        assert row[:2] == expected[:2]
+        assert row[2:] == (pytest.approx(expected[2:], rel=1e-9) if row["n_words"] else (None, None))
+
+
 def test_pipeline_stages_keep_the_columns(spark, labelled, scratch):
     docs = labelled.select("doc_id", "text", "lang", F.lit("s").alias("source"), F.length("text").alias("n_chars"))
     docs.unionByName(docs.where("doc_id < 3")).write.parquet(f"{scratch}/documents.parquet")
