@@ -48,8 +48,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut texts to the sequence length and put each piece into a batch of pieces of similar length."""
-    return packing.pack(packing.cut_texts(docs))
+    """Cut texts to the sequence length in tokens and put each piece into a batch of pieces of similar length."""
+    return packing.pack(stored(packing.cut_texts(docs), "sequences"))
 
 
 STAGES = [

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourgrid.llm import language, near_dups, packing, personal_data, rule_forest, secret_scan, tilings
 from hourgrid.llm import cross_entropy, grades
-from hourgrid.llm.corpus import read_table, span_digest
-from hourgrid.llm.token_counts import token_count
+from hourgrid.llm.corpus import read_table, span_digest, stored
+from hourgrid.llm.token_counts import default_model, token_count
 
 
 def guessable_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +32,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def length_bucket_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every document, cut to the sequence length, in a batch of sequences of similar length."""
     docs = read_table(spark, folder, "documents", "doc_id", "text")
-    return packing.pack(docs.select("doc_id", packing.word_count(F.col("text")).alias("length")))
+    return packing.pack(stored(packing.cut_texts(docs).select("doc_id", "length", "piece"), "sequence_lengths"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,10 +43,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
     """Bytes and subword tokens of every document, and whether it exceeds the context length."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                          token_count(F.col("text"), model).alias("n_tokens"))
+                          token_count(F.col("text"), default_model()).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 

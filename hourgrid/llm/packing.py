@@ -1,6 +1,6 @@
 """Pack texts into training batches of similar length, with the least padding.
 
-Texts are cut to the longest allowed sequence. The lengths of all sequences form
+Texts are cut to the longest allowed sequence, in tokens. The lengths of all sequences form
 one histogram; dynamic programming over it finds the bucket boundaries for which
 padding every sequence to its bucket's length wastes fewest tokens. Inside each
 bucket, sequences fill batches of a fixed token budget.
@@ -9,28 +9,23 @@ bucket, sequences fill batches of a fixed token budget.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLANK, WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
+from hourgrid.llm.token_counts import token_pieces
 
 
-def word_count(text: Column) -> Column:
-    """Words between blanks; 0 for a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"{WORD}++")), F.lit(0)).cast("long")
+def cut_texts(docs: DataFrame, longest: int = 8192, model_path: str | None = None) -> DataFrame:
+    """Split ``text`` into pieces of ``longest`` tokens at most; joined again, the pieces give the text.
 
-
-def cut_texts(docs: DataFrame, longest: int = 8192) -> DataFrame:
-    """Split ``text`` after every ``longest`` words; joined again, the pieces give the text.
-
-    Adds ``piece`` (0, 1, ...) and ``length`` in words. A text without a word
-    stays one piece of length 0.
+    Adds ``piece`` (0, 1, ...) and ``length``, the tokens of the piece. Cuts lie
+    behind a blank where there is one. An empty or null text stays one piece of
+    length 0.
     """
-    pieces = F.regexp_extract_all("text", F.lit(f"{BLANK}*+(?:{WORD}++{BLANK}*+){{1,{longest}}}+"), F.lit(0))
-    pieces = F.when(F.size(pieces) > 0, pieces).otherwise(F.array("text"))
     rest = [c for c in docs.columns if c not in ("text", "piece", "length")]
-    cut = docs.select(*rest, F.posexplode(pieces).alias("piece", "text"))
-    return cut.withColumn("length", word_count(F.col("text")))
+    cut = docs.select(*rest, "text", F.posexplode(token_pieces(F.col("text"), longest, model_path)).alias("piece", "__cut"))
+    text = F.substring("text", F.col("__cut.start") + 1, F.col("__cut.chars"))
+    return cut.select(*rest, "piece", text.alias("text"), F.col("__cut.length").alias("length"))
 
 
 def cut_lengths(docs: DataFrame, longest: int = 8192) -> DataFrame:

@@ -10,7 +10,9 @@ the worker's memory.
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Callable
 
 import pandas as pd
 import sentencepiece
@@ -73,22 +75,66 @@ class TokenCounter:
             self._learn(new)
         return sum(map(self.known.__getitem__, units))
 
-
-def token_count(text: Column, model_path: str) -> Column:
-    """Number of tokens of ``text`` under the sentencepiece model, without begin or end tokens.
-
-    A null or empty text has 0. The model file is read once, where the query is
-    built, and travels with the job. A model to which the shortcut does not
-    apply encodes whole texts.
-    """
+    def cut(self, text: str, longest: int) -> list[tuple[int, int, int]]:
+        """Start, characters and tokens of pieces that hold ``longest`` tokens at most, each encoded alone."""
+        pieces, start = [], 0
+        while True:
+            head = text[start:start + 16 * longest]
+            length = self.count(head)
+            if length > longest:
+                fits, over = 1, len(head)
+                while over - fits > 1:
+                    middle = (fits + over) // 2
+                    fits, over = (middle, over) if self.count(head[:middle]) <= longest else (fits, middle)
+                blank = max(head.rfind(" ", 0, fits), head.rfind("\n", 0, fits)) + 1
+                head = head[:blank if blank and self.count(head[:blank]) <= longest else fits]
+                length = self.count(head)
+            pieces.append((start, len(head), length))
+            start += len(head)
+            if start >= len(text):
+                return pieces
+
+
+def default_model() -> str:
+    """The model file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def shared_counter(model_path: str) -> Callable[[], TokenCounter]:
+    """Gives each worker its own counter; the model file is read once, here, and travels with the job."""
     with open(model_path, "rb") as file:
         model = file.read()
     singles = single_tokens(model) if splits_at_spaces(model) else None
     counter: list[TokenCounter] = []
 
-    def count(texts: pd.Series) -> pd.Series:
+    def get() -> TokenCounter:
         if not counter:
             counter.append(TokenCounter(model, singles))
-        return pd.Series([counter[0].count(t or "") for t in texts], dtype="int64")
+        return counter[0]
+
+    return get
+
+
+def token_count(text: Column, model_path: str) -> Column:
+    """Number of tokens of ``text`` under the sentencepiece model, without begin or end tokens.
+
+    A null or empty text has 0. A model to which the shortcut does not apply
+    encodes whole texts.
+    """
+    counter = shared_counter(model_path)
+
+    def count(texts: pd.Series) -> pd.Series:
+        return pd.Series([counter().count(t or "") for t in texts], dtype="int64")
 
     return F.pandas_udf(count, "long")(text)
+
+
+def token_pieces(text: Column, longest: int, model_path: str | None = None) -> Column:
+    """Where to cut ``text``: an array of (start, chars, length), with ``length`` tokens of ``longest`` at most."""
+    counter = shared_counter(model_path or default_model())
+
+    def cut(texts: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("start", "chars", "length"), piece, strict=True)) for piece in counter().cut(t or "", longest)]
+                          for t in texts], dtype=object)
+
+    return F.pandas_udf(cut, "array<struct<start:int,chars:int,length:long>>")(text)

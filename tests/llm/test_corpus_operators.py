@@ -8,10 +8,11 @@ import random
 from collections import Counter
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hourgrid.llm import cross_entropy, grades, language, near_dups, packing, rule_forest, tilings
+from hourgrid.llm import cross_entropy, grades, language, near_dups, packing, rule_forest, tilings, token_counts
 
 SYLLABLES = {"aa": "ka lo mi tu re sa".split(), "bb": "schü brö ung keit lich ver".split()}
 
@@ -101,6 +102,18 @@ def test_batches_hold_every_word_within_the_budget(spark, texts):
     assert packing.pack(docs.limit(0).select("doc_id", F.lit(1).alias("length"))).count() == 0
 
 
+def test_lengths_are_tokens_also_without_blanks(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=token_counts.default_model())
+    texts = ["天地玄黄宇宙洪荒" * 40, "a " + "Zx9" * 300, "  two  blanks\n\n" * 60, "unbelievably " * 90, "é😀 " * 50, "short", "", None]
+    cut = packing.cut_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 40)
+    rows = sorted(cut.collect(), key=lambda r: (r["doc_id"], r["piece"]))
+    for i, text in enumerate(texts):
+        assert "".join(r["text"] or "" for r in rows if r["doc_id"] == i) == (text or "")
+    for row in rows:
+        assert row["length"] == len(model.encode(row["text"] or "")) <= 40
+    assert all(sum(r["doc_id"] == i for r in rows) > 1 for i in range(5))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng, rows = random.Random(8), []
