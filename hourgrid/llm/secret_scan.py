@@ -12,6 +12,7 @@ by one; a value above the limit is reported as kind ``guess``.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log10
 
 import pandas as pd
@@ -28,6 +29,7 @@ CONTEXT = re.compile(
     r"""(?ai)\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|login|credentials?|secret|token|bearer|auth|api[_-]?key"""
     r"""|(?:access|private|client|signing)[_-](?:key|secret|token))\b["']?(?:\x20*[:=]\x20*|\x20+is\x20+|\x20+)["']?"""
     r"""([^\s"'<>,;]+)""")
+LONGEST_CONTEXT = 24  # characters of a context word with its quote and colon, and some to spare
 
 # Words that crackers try first, most common first; a word's rank is its number of guesses.
 COMMON_WORDS = (
@@ -103,6 +105,15 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of what follows each context word, which may be a context word with a value of its own."""
+    found = CONTEXT.search(text)
+    while found:
+        yield found.span(1)
+        # Only a context word at the end of a value can have its own value behind it.
+        found = CONTEXT.search(text, max(found.start(1), found.end(1) - LONGEST_CONTEXT))
+
+
 def find_secrets(text: str, min_cost: float = 10.0, min_length: int = 8) -> tuple[list[tuple[int, int, int]], float]:
     """Spans (start, kind number, end) in order, and the highest guess cost of a credential value."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
@@ -111,9 +122,8 @@ def find_secrets(text: str, min_cost: float = 10.0, min_length: int = 8) -> tupl
     found.sort()
     base, reach, top = iter([*found, (len(text) + 1, 0, len(text) + 1)]), 0, 0.0
     ahead = next(base)
-    for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        value = m[1].rstrip(".!?:)")
+    for start, end in credential_values(text):
+        value = text[start:end].rstrip(".!?:)")
         end = start + len(value)
         if len(value) < min_length or not any(c.isdigit() or not c.isalnum() for c in value):
             continue  # a plain word after "password" is prose
@@ -124,6 +134,7 @@ def find_secrets(text: str, min_cost: float = 10.0, min_length: int = 8) -> tupl
             ahead = next(base)
         if cost >= min_cost and start >= reach:
             found.append((start, 3, end))
+            reach = end
     return sorted(found), top
 
 
