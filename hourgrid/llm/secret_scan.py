@@ -12,6 +12,7 @@ by one; a value above the limit is reported as kind ``guess``.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import log10
 
@@ -19,6 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourgrid.llm.corpus import stored
+from hourgrid.llm.cross_entropy import most_frequent
+
 KINDS = ("assign", "access", "hex", "guess")
 
 ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -41,7 +45,8 @@ COMMON_WORDS = (
     "happy lucky angel star moon the and for with that this from your have correct horse battery staple"
 ).split()
 WORD_COST = {word: log10(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+LONGEST_WORD = 24
+WORD = re.compile(rf"[^\W\d_]{{3,{LONGEST_WORD}}}")
 LEET = str.maketrans("4@31!0$57", "aaeiiosst")
 
 DATE = re.compile(r"(?a)(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
@@ -75,7 +80,7 @@ def _walks(value: str):
         start, turns, last = i, 0, None
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, words: dict[str, float] = WORD_COST) -> float:
     """Log10 of the guesses that the cheapest segmentation of ``value`` needs.
 
     Linear in the length of the value: words and repeated units have a bounded
@@ -95,7 +100,7 @@ def guess_cost(value: str) -> float:
     for end in range(1, len(value) + 1):
         cost = best[end - 1] + _char_cost(value[end - 1])
         for start in range(max(0, end - LONGEST_WORD), end - 2):
-            word = WORD_COST.get(plain[start:end])
+            word = words.get(plain[start:end])
             if word is not None:
                 odd = sum(a != b for a, b in zip(value[start:end], plain[start:end], strict=True))
                 cost = min(cost, best[start] + word + odd * log10(2))
@@ -114,7 +119,8 @@ def credential_values(text: str) -> Iterator[tuple[int, int]]:
         found = CONTEXT.search(text, max(found.start(1), found.end(1) - LONGEST_CONTEXT))
 
 
-def find_secrets(text: str, min_cost: float = 10.0, min_length: int = 8) -> tuple[list[tuple[int, int, int]], float]:
+def find_secrets(text: str, min_cost: float = 10.0, min_length: int = 8,
+                 words: dict[str, float] = WORD_COST) -> tuple[list[tuple[int, int, int]], float]:
     """Spans (start, kind number, end) in order, and the highest guess cost of a credential value."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
@@ -125,9 +131,9 @@ def find_secrets(text: str, min_cost: float = 10.0, min_length: int = 8) -> tupl
     for start, end in credential_values(text):
         value = text[start:end].rstrip(".!?:)")
         end = start + len(value)
-        if len(value) < min_length or not any(c.isdigit() or not c.isalnum() for c in value):
-            continue  # a plain word after "password" is prose
-        cost = guess_cost(value)
+        if len(value) < min_length:
+            continue
+        cost = guess_cost(value, words)
         top = max(top, cost)
         while ahead[0] < end:
             reach = max(reach, ahead[2])
@@ -138,16 +144,44 @@ def find_secrets(text: str, min_cost: float = 10.0, min_length: int = 8) -> tupl
     return sorted(found), top
 
 
-def scan_secrets(docs: DataFrame, text: str = "text", min_cost: float = 10.0) -> DataFrame:
+def corpus_words(docs: DataFrame, text: str, size: int) -> dict[str, float]:
+    """Guess costs of the words in most texts, ``size`` at most, and of ``COMMON_WORDS``.
+
+    Credential values don't count, so a secret that many texts repeat is no word.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter = Counter()
+        for batch in batches:
+            for whole in batch["text"].dropna():
+                rest, last = [], 0
+                for start, end in credential_values(whole):
+                    rest.append(whole[last:start])
+                    last = max(last, end)
+                seen.update(set(WORD.findall(" ".join([*rest, whole[last:]]).lower())))
+            if len(seen) > 500_000:
+                yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": list(seen.values())})
+                seen = Counter()
+        yield pd.DataFrame({"word": pd.Series(list(seen), dtype=object), "n": list(seen.values())})
+
+    counted = docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = most_frequent(stored(counted.where("n > 2"), "corpus_words"), size).select("n", "word").collect()
+    ranked = sorted(found, key=lambda row: (-row["n"], row["word"]))
+    return {row["word"]: log10(rank + 2) for rank, row in enumerate(ranked)} | WORD_COST
+
+
+def scan_secrets(docs: DataFrame, text: str = "text", min_cost: float = 10.0, n_words: int = 200_000) -> DataFrame:
     """Add ``secret_spans`` (kind, start, end; code points, end exclusive) and ``top_guess_cost`` to every row.
 
     Spans are ordered by start, then by kind as in ``KINDS``. A null or empty
     text has no spans and a cost of 0. Repeated rows stay repeated. Existing
     columns of those two names are replaced. A ``guess`` span is left out where
-    a fixed format already covers the place.
+    a fixed format already covers the place. Prose behind a context word is cheap,
+    as up to ``n_words`` words of the texts themselves count as guessable.
     """
+    words = docs.sparkSession.sparkContext.broadcast(corpus_words(docs, text, n_words))
+
     def scan(texts: pd.Series) -> pd.DataFrame:
-        rows = [find_secrets(t or "", min_cost) for t in texts]
+        rows = [find_secrets(t or "", min_cost, words=words.value) for t in texts]
         return pd.DataFrame({
             "spans": [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans] for spans, _ in rows],
             "cost": [cost for _, cost in rows]})
