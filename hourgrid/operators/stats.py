@@ -10,8 +10,11 @@ quantile sketch of bounded size for very large inputs.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,50 +39,94 @@ def melt(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), name: str
     return df.unpivot(list(keys), [F.col(c).cast("double").alias(c) for c in cols], name, value)
 
 
+# Size of the sketches that bracket a quantile, and three times their rank error as a share of the rows.
+SKETCH_SIZE, SKETCH_MARGIN = 4096, 0.004
+
+
+@dataclass
+class Bracket:
+    """A range of one column's values that should hold the order statistics ``ranks`` (0-based)."""
+
+    column: str
+    ranks: tuple[int, int]
+    share: float  # how far the quantile lies between the two
+    low: float = -math.inf
+    high: float = math.nan  # sorts after all other doubles, so this is the whole column
+
+
+def rank_brackets(df: DataFrame, cols: Sequence[str], levels: Sequence[float]) -> list[Bracket]:
+    """Narrow value ranges around the quantiles of every column that has values, from one pass of sketches."""
+    around = F.array(*(F.lit(min(max(q + side, 0.0), 1.0)) for q in levels for side in (-SKETCH_MARGIN, SKETCH_MARGIN)))
+    values = [F.col(c).cast("double") for c in cols]
+    # Few values need no narrowing.
+    sketched = df.agg(*(F.struct(F.count(v), F.when(F.count(v) > SKETCH_SIZE, F.kll_sketch_get_quantile_double(
+        F.kll_sketch_agg_double(v, SKETCH_SIZE), around))) for v in values)).first()
+    brackets = []
+    for column, (n, at) in zip(cols, sketched, strict=True):
+        for i, q in enumerate(levels if n else ()):
+            h = float(q) * (n - 1)
+            bracket = Bracket(column, (int(h), min(int(h) + 1, n - 1)), h - int(h))
+            if at:
+                bracket.low, bracket.high = at[2 * i:2 * i + 2]
+            brackets.append(bracket)
+    return brackets
+
+
+def values_at_ranks(df: DataFrame, brackets: dict[int, Bracket]) -> dict[tuple[int, int], float]:
+    """The order statistics (bracket number, rank) that the brackets do hold.
+
+    One pass counts what lies below each bracket and moves only the values inside
+    it, as (value, count) pairs. These are range-partitioned and ranked by running
+    counts inside each partition plus the totals of the partitions before it.
+    """
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, b in brackets.items():
+                x = batch[b.column].drop_null().to_numpy(zero_copy_only=False)
+                below = x < b.low
+                found, times = np.unique(x[~below if math.isnan(b.high) else ~below & (x <= b.high)], return_counts=True)
+                yield pa.RecordBatch.from_pydict({
+                    "bracket": pa.repeat(i, len(found) + 1), "value": pa.array([None, *found], pa.float64()),
+                    "count": np.append(below.sum(), times)})
+
+    columns, ranks = dict.fromkeys(b.column for b in brackets.values()), {i: b.ranks for i, b in brackets.items()}
+    pairs = df.select(*(F.col(c).cast("double").alias(c) for c in columns)).mapInArrow(
+        inside, "bracket long, value double, count long").groupBy("bracket", "value").agg(F.sum("count").alias("count"))
+    # Both branches below must see the same partition numbers, so these are written down first.
+    ranged = checkpointed(pairs.repartitionByRange("bracket", "value").withColumn("_part", F.spark_partition_id()))
+    totals = ranged.groupBy("_part", "bracket").agg(F.sum("count").alias("_t"))
+    before = Window.partitionBy("bracket").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", "bracket", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_before"))
+    # Null stands for everything below the bracket and sorts first.
+    upto = Window.partitionBy("_part", "bracket").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    # One row per (partition, bracket): bounded by partitions times columns and levels.
+    ranked = ranged.withColumn("_upto", F.sum("count").over(upto)).join(F.broadcast(offsets), ["_part", "bracket"])
+    end = F.col("_before") + F.col("_upto")
+    wanted = F.expr(f"map({', '.join(f'{i}L, array({low}L, {high}L)' for i, (low, high) in ranks.items())})[bracket]")
+    hits = ranked.select("bracket", "value", F.explode(wanted).alias("rank"), (end - F.col("count")).alias("_from"),
+                         end.alias("_end")).where("value is not null and rank >= _from and rank < _end")
+    return {(b, rank): value for b, value, rank in hits.select("bracket", "value", "rank").collect()}
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], levels: Sequence[float] = (0.25, 0.5, 0.75),
                     name: str = "measure") -> DataFrame:
     """Exact quantiles (linear interpolation between order statistics) of many columns, at any size.
 
-    No task holds a whole column: values are reduced to (value, count)
-    pairs, range-partitioned, ranked by running counts inside each range
-    partition plus the totals of the partitions before it (a small table),
-    and only the values at the wanted ranks are kept. Returns one row per
-    column with ``_q``, the quantiles in ``levels`` order (null for a column
-    without values).
+    Sketches bracket the wanted ranks, so that only values close to them are
+    moved and ranked. A bracket that misses its ranks is looked at again as the
+    whole column. Returns one row per column with ``_q``, the quantiles in
+    ``levels`` order (null for a column without values).
     """
-    m = melt(df, cols, name=name).where(F.col("value").isNotNull())
-    counts = m.groupBy(name, "value").agg(F.count(F.lit(1)).alias("_c"))
-    # Both branches below must see the same partition numbers, so these are written down first.
-    ranged = checkpointed(counts.repartitionByRange(name, "value").withColumn("_part", F.spark_partition_id()))
-    inside = Window.partitionBy("_part", name).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranged = ranged.withColumn("_run", F.sum("_c").over(inside))
-    totals = ranged.groupBy("_part", name).agg(F.sum("_c").alias("_t"))
-    before = Window.partitionBy(name).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", name, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
-                            F.sum("_t").over(Window.partitionBy(name)).alias("_n"))
-    # One row per (partition, column): bounded by partitions times columns.
-    ranked = ranged.join(F.broadcast(offsets), ["_part", name])
-    ranked = ranked.select(name, "value", "_n", (F.col("_off") + F.col("_run") - F.col("_c")).alias("_lo"),
-                           (F.col("_off") + F.col("_run")).alias("_hi"))
-    # Wanted 0-based ranks: floor(h) and the next one, h = level * (n - 1).
-    wanted = []
-    for i, q in enumerate(levels):
-        h = F.lit(float(q)) * (F.col("_n") - 1)
-        k0 = F.floor(h).cast("long")
-        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(0).alias("side"), k0.alias("k"), (h - k0).alias("frac")))
-        wanted.append(F.struct(F.lit(i).alias("i"), F.lit(1).alias("side"),
-                               F.least(k0 + 1, F.col("_n") - 1).alias("k"), (h - k0).alias("frac")))
-    hits = (ranked.select(name, "value", "_lo", "_hi", F.explode(F.array(*wanted)).alias("w"))
-                  .where((F.col("w.k") >= F.col("_lo")) & (F.col("w.k") < F.col("_hi"))))
-    picks = hits.groupBy(name, F.col("w.i").alias("i")).agg(
-        F.max(F.when(F.col("w.side") == 0, F.col("value"))).alias("_v0"),
-        F.max(F.when(F.col("w.side") == 1, F.col("value"))).alias("_v1"),
-        F.max("w.frac").alias("_frac"))
-    q = picks.select(name, "i", (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("_val"))
-    per_col = q.groupBy(name).agg(F.array_sort(F.collect_list(F.struct("i", "_val"))).alias("_qs"))
-    per_col = per_col.select(name, F.transform("_qs", lambda x: x["_val"]).alias("_q"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], f"{name} string")
-    return names.join(per_col, name, "left")
+    brackets = dict(enumerate(rank_brackets(df, cols, levels)))
+    found = values_at_ranks(df, brackets) if brackets else {}
+    missed = {i: Bracket(b.column, b.ranks, b.share) for i, b in brackets.items() if any((i, r) not in found for r in b.ranks)}
+    if missed:
+        found |= values_at_ranks(df, missed)
+    quantiles: dict[str, list[float]] = {c: [] for c in cols}
+    for i, b in brackets.items():
+        low, high = (found[i, rank] for rank in b.ranks)
+        quantiles[b.column].append(low + b.share * (high - low) if b.share else low)
+    return df.sparkSession.createDataFrame([(c, q or None) for c, q in quantiles.items()], f"{name} string, _q array<double>")
 
 
 def with_pilot_shift(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hourgrid.functions.casts import narrow
 from hourgrid.functions.timefns import hour_start
-from hourgrid.operators.fill import forward_fill
+from hourgrid.operators.fill import forward_filled_totals
 from hourgrid.operators.grid import complete_grid, resample_hourly
 from hourgrid.session import checkpointed
 from hourgrid.sources import tables
@@ -135,10 +135,10 @@ def hourly_demand(trips: DataFrame, by: Sequence[str] = (), fill: str = "zero",
     ``trim`` the first and last hour of each series are dropped.
     """
     if fill == "ffill":
-        kept = forward_fill(keep_from_file_month(trips), [PASSENGERS], list(ORDER), TS, by)
-        aggs = {"passenger_demand": F.sum(zero_filled_passengers()).cast("bigint"),
-                "taxi_demand": F.count(F.lit(1)).cast("bigint")}
-        return resample_hourly(kept, TS, aggs, ZERO_FILL, by=by, trim=trim)
+        kept = keep_from_file_month(trips).withColumn(PASSENGERS, narrow(F.col(PASSENGERS), "int", PASSENGERS))
+        hours = forward_filled_totals(kept, [PASSENGERS], list(ORDER), TS, by)
+        aggs = {"passenger_demand": F.sum(f"sum_{PASSENGERS}").cast("bigint"), "taxi_demand": F.sum("rows").cast("bigint")}
+        return resample_hourly(hours, TS, aggs, ZERO_FILL, by=by, trim=trim)
     per_file = file_hourly_counts(trips, by, fill)
     agg = per_file.groupBy(*by, TS).agg(F.sum("passenger_demand").cast("bigint").alias("passenger_demand"),
                                         F.sum("taxi_demand").cast("bigint").alias("taxi_demand"))
@@ -217,10 +217,9 @@ def single_month_demand(trips: DataFrame, month: str = "2025-01", cutoff: str =
     if files.count() <= MAX_BROADCAST_FILES:
         files = F.broadcast(files)
     picked = keep_after(trips.join(files, FILE, "left_semi"), cutoff)
-    filled = forward_fill(picked, [PASSENGERS, VENDOR], list(ORDER), TS)
-    aggs = {PASSENGERS: F.coalesce(F.sum(PASSENGERS), F.lit(0.0)),
-            VENDOR: F.count(VENDOR)}
-    hourly = resample_hourly(filled, TS, aggs, {PASSENGERS: 0.0, VENDOR: 0})
+    hours = forward_filled_totals(picked, [PASSENGERS, VENDOR], list(ORDER), TS)
+    aggs = {PASSENGERS: F.sum(f"sum_{PASSENGERS}"), VENDOR: F.sum(F.col("rows") - F.col(f"open_{VENDOR}"))}
+    hourly = resample_hourly(hours, TS, aggs, {PASSENGERS: 0.0, VENDOR: 0})
     return hourly.select(TS, narrow(F.col(PASSENGERS), "int", PASSENGERS).alias(PASSENGERS),
                          narrow(F.col(VENDOR), "smallint", VENDOR).alias(VENDOR))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourgrid import jobs
 from hourgrid.operators.diagnostics import adf_test
-from hourgrid.operators.fill import forward_fill
+from hourgrid.operators.fill import forward_fill, forward_filled_totals
 from hourgrid.operators.profile import duplicate_summary
 from hourgrid.operators.stats import exact_quantiles
 from hourgrid.plans import cleaning, files
@@ -89,3 +89,18 @@ def test_stationarity_of_a_flat_series_with_one_early_spike(spark):
     error = np.sqrt(ssr[0] / (len(dy) - 2) * np.linalg.inv(x.T @ x)[1, 1])
     assert row["used_lag"] == 0
     assert row["statistic"] == pytest.approx(beta[1] / error, rel=1e-6)
+
+
+def test_hourly_totals_of_a_forward_fill(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, "ab"[i % 2], f"2025-02-1{4 + int(s) // 400} 0{int(s) % 7}:00:{int(s) % 40:02d}", None if rng.random() < 0.8 else i)
+            for i, s in enumerate(rng.integers(0, 800, 500))]
+    df = spark.createDataFrame(rows, "id int, k string, t string, v int").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    got = {(r["k"], str(r["t"])): (r["rows"], r["sum_v"], r["open_v"])
+           for r in forward_filled_totals(df, ["v"], ["t", "id"], "t", ["k"]).collect()}
+    last, want = {}, {}
+    for _, k, t, v in sorted(rows, key=lambda r: (r[2], r[0])):
+        last[k] = v if v is not None else last.get(k)
+        n, total, still_open = want.get((k, f"{t[:13]}:00:00"), (0, 0, 0))
+        want[k, f"{t[:13]}:00:00"] = n + 1, total + (last[k] or 0), still_open + (last[k] is None)
+    assert got == want
