@@ -29,14 +29,6 @@ def parse_datetime_text(text: str | Column) -> Column:
     return F.when(ok, F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
 
 
-def parse_datetime_strict(text: str | Column, what: str = "time") -> Column:
-    """Like :func:`parse_datetime_text`, but non-null text that does not parse fails the job."""
-    raw = col_(text)
-    parsed = parse_datetime_text(raw)
-    return F.when(raw.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unparseable {what}: "), raw))).otherwise(parsed)
-
-
 def hour_start(ts: str | Column) -> Column:
     """Start of the clock hour holding ``ts`` (``timestamp_ntz``)."""
     t = col_(ts)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourgrid.plans import analysis, cleaning, files, ingest, outlook, profiles
+from hourgrid.plans import analysis, cleaning, files, ingest, modeling, outlook, profiles, repair, report
 from hourgrid.session import checkpointed, work_dir
 from hourgrid.sources import tables
 from hourgrid.streaming import hourly as streaming
@@ -186,6 +186,30 @@ def trip_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.trip_drift_report(_all_trips(spark, folder))
 
 
+def zone_demand_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and test rows for demand models, written with the scaler and encoder that made them."""
+    return modeling.zone_demand_features(_zone_hourly(spark, folder), tables.read_zones(spark, folder, ["LocationID", "Borough"]),
+                                         work_dir(spark, "zone_demand_features"))
+
+
+def compare_demand_models(spark: SparkSession, folder: str) -> DataFrame:
+    """August's day-ahead forecasts of two tuned models; the better one is saved, with the errors of all settings."""
+    return modeling.compare_demand_models(checkpointed(_zone_hourly(spark, folder)), work_dir(spark, "compare_demand_models"))
+
+
+# --------------------------------------------------------------- repair
+
+
+def repair_trip_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One repaired row per trip record, written as Parquet."""
+    trips = tables.read_trips(spark, folder, repair.REPAIR_INPUT)
+    return repair.repair_trips(trips, f"{work_dir(spark, 'repair_trip_records')}/trips")
+
+
+def score_unusual_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return repair.score_unusual_trips(tables.read_trips(spark, folder, repair.SCORED_INPUT))
+
+
 # ------------------------------------------------------------- rollups
 
 
@@ -292,6 +316,11 @@ def zone_acf_bartlett(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.acf_bartlett(checkpointed(_zone_hourly(spark, folder)), ["PULocationID"])
 
 
+def hourly_demand_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers behind every chart and test of the hourly series, in one table."""
+    return report.hourly_demand_report(_trips(spark, folder), f"{work_dir(spark, 'hourly_demand_report')}/report")
+
+
 def series_start_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.series_start_calendar(_hourly(spark, folder))
 

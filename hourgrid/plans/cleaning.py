@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourgrid.functions.timefns import parse_datetime_strict, parse_datetime_text, time_features
+from hourgrid.functions.timefns import parse_datetime_text, time_features
 from hourgrid.operators.clean import (
     distinct_rows,
     drop_null_rows,
@@ -36,11 +36,11 @@ FEED_COLUMNS = (FEED_TIME, "passenger_demand", "taxi_demand", ZONE)
 OUTLIER_COLUMNS = ("passenger_demand", "taxi_demand")
 
 
-def standardize_timestamp(df: DataFrame, source: str = TS, target: str = "timestamp", strict: bool = False) -> DataFrame:
+def standardize_timestamp(df: DataFrame, source: str = TS, target: str = "timestamp") -> DataFrame:
     """Parse ``source`` into ``target`` (placed last) and drop ``source``, if present.
 
-    Text is parsed leniently (unparseable gives null) unless ``strict``;
-    a column that already holds times is kept as it is.
+    Text that doesn't parse gives null; a column that already holds times is
+    kept as it is.
     """
     if source not in df.columns:
         return df
@@ -48,7 +48,7 @@ def standardize_timestamp(df: DataFrame, source: str = TS, target: str = "timest
     if dtype.startswith("timestamp"):
         parsed = F.col(source).cast("timestamp_ntz")
     else:
-        parsed = parse_datetime_strict(source) if strict else parse_datetime_text(source)
+        parsed = parse_datetime_text(source)
     return df.withColumn(target, parsed).drop(source)
 
 

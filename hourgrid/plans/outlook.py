@@ -77,7 +77,7 @@ def decompose_demand(hourly: DataFrame, by: str = ZONE) -> DataFrame:
         F.when(F.abs(c) < 1e-9, 0.0).otherwise(F.col(c)).alias(c) for c in ("seasonal", "remainder")))
 
 
-def _forecast_features(hourly: DataFrame, known_until: Column) -> DataFrame:
+def forecast_features(hourly: DataFrame, known_until: Column) -> DataFrame:
     """What is known of each hour a day ahead: usual demand until ``known_until``, and demand a day to eight days before."""
     y = F.when(F.col(TS) < known_until, F.col("taxi_demand"))
     hour, day = hour_of_day(TS), day_of_week(TS)
@@ -105,9 +105,9 @@ def forecast_demand(hourly: DataFrame, model_path: str, start: str = "2025-09-01
     begin = F.lit(start).cast("timestamp_ntz")
     fit_from = F.timestamp_add("DAY", F.lit(-fit_days), begin)
     assembler = VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features")
-    rows = _forecast_features(hourly, fit_from).where((F.col(TS) >= fit_from) & (F.col(TS) < begin))
+    rows = forecast_features(hourly, fit_from).where((F.col(TS) >= fit_from) & (F.col(TS) < begin))
     rows = checkpointed(rows)
-    ahead = _forecast_features(hourly, begin).where(F.col(TS) >= begin)
+    ahead = forecast_features(hourly, begin).where(F.col(TS) >= begin)
     usual = hourly.where(F.col(TS) < begin).groupBy(ZONE, day_of_week(TS).alias("dayofweek"), hour_of_day(TS).alias("hour"))
     usual.agg(F.avg("taxi_demand").alias("taxi_demand"), F.count(F.lit(1)).alias("hours")).write.parquet(f"{model_path}/usual")
     if rows.isEmpty():

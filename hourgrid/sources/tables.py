@@ -8,6 +8,7 @@ that Parquet scans prune to those columns.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,9 +145,10 @@ def read_trip_files(spark: SparkSession, paths: Iterable[str], columns: Iterable
     folder of part files) and a scan of its own.
     """
     cols = list(columns) if columns is not None else [f.name for f in TRIP_SCHEMA.fields]
-    named, parts = [], []
-    for path in dict.fromkeys(paths):
-        stored = spark.read.parquet(path).schema
+    named, parts, paths = [], [], list(dict.fromkeys(paths))
+    with ThreadPoolExecutor(32) as readers:
+        schemas = list(readers.map(lambda path: spark.read.parquet(path).schema, paths))
+    for path, stored in zip(paths, schemas, strict=True):
         if FILE_NAME not in cols or FILE_NAME in stored.fieldNames():
             check_schema(stored, TRIP_SCHEMA, cols)
             named.append(path)

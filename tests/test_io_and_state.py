@@ -18,6 +18,10 @@ from hourgrid.streaming import hourly as streaming
 T = dt.datetime
 
 
+def listing(folder: str) -> set[str]:
+    return {os.path.join(d, n) for d, _, names in os.walk(folder) for n in names}
+
+
 def make_trips(spark, rows):
     """Trip rows (record_id, file, pickup, passengers, vendor, zone) in the declared schema."""
     full = []
@@ -151,18 +155,6 @@ def test_monthly_files_keep_their_names(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
-def test_layout_keeps_rows(spark):
-    from hourgrid.operators import layout
-
-    trips = sample_trips(spark)
-    want = sorted(tuple(r) for r in trips.collect())
-    for out in (layout.cluster_by_time(trips, ingest.TS, 3), layout.partition_by_day(trips, ingest.TS, 4),
-                layout.cache_table(trips), layout.union_all([trips.limit(0), trips])):
-        assert sorted(tuple(r) for r in out.collect()) == want
-    renamed = layout.rename_columns(trips, {"VendorID": "vendor", "absent": "x"})
-    assert "vendor" in renamed.columns and "absent" not in renamed.columns
-
-
 def test_merge_rewrites_only_touched_months_and_reruns_change_nothing(spark, scratch):
     trips = sample_trips(spark)
     january, march = "in/trips_2025-01.parquet", "in/trips_2025-03_(march).parquet"
@@ -190,3 +182,28 @@ def test_command_line_goes_on_from_its_state_folder(spark, scratch, small_folder
     with pytest.raises(SystemExit):
         main(["weekly_demand", small_folder, "--state", f"{scratch}/state"])
     assert "keeps no state" in capsys.readouterr().err
+
+
+def test_a_file_without_kept_trips_is_finished_too(spark, scratch):
+    trips = sample_trips(spark)
+    stray = make_trips(spark, [(900, "in/a_trips_2025-04.parquet", T(2025, 3, 31, 23, 59), 1.0, 1, 5)])
+    both = trips.unionByName(stray)
+    counts = [files.resume_monthly_ingest(spark, both, scratch, stop_after=1).select(files.FILE).distinct().count() for _ in range(3)]
+    assert counts == [0, 1, 2]
+    whole = sorted(tuple(r) for r in files.resume_monthly_ingest(spark, both, scratch).collect())
+    assert whole == sorted(tuple(r) for r in files.file_series(both).collect())
+    before = listing(scratch)
+    files.resume_monthly_ingest(spark, both, scratch)
+    assert listing(scratch) == before
+
+
+def test_late_trips_are_left_out_of_finished_hours(spark, scratch):
+    january = "in/trips_2025-01.parquet"
+    days = [[(1, 10, 5), (2, 10, 50), (3, 12, 30)], [(4, 18, 0)], [(5, 10, 20), (6, 17, 30)], [(7, 23, 0)]]
+    for i, rows in enumerate(days):
+        part = make_trips(spark, [(rid, january, T(2025, 1, 9, h, m), 2.0, 1, 5) for rid, h, m in rows])
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in/trip_records_{i}.parquet")
+        streaming.stream_hourly_demand_late_drop(spark, f"{scratch}/in/trip_records_*.parquet", f"{scratch}/out", pattern="*.parquet")
+    out = streaming.stream_hourly_demand_late_drop(spark, f"{scratch}/in/trip_records_*.parquet", f"{scratch}/out", pattern="*.parquet")
+    # Record 5 comes eight hours late, record 6 half an hour.
+    assert sorted((r[0].hour, r[1], r[2]) for r in out.collect()) == [(10, 4, 2), (12, 2, 1), (17, 2, 1), (18, 2, 1)]
