@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourgrid.llm import language, near_dups, packing, personal_data, rule_forest, secret_scan, tilings
-from hourgrid.llm import cross_entropy, grades
+from hourgrid.llm import cross_entropy, divergence, fingerprints, grades, simplex_clusters
 from hourgrid.llm.corpus import read_table, span_digest, stored
 from hourgrid.llm.token_counts import default_model, token_count
 
@@ -77,3 +77,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     known = docs.where("not held_out and lang is not null").select("doc_id", "text", "lang")
     model = language.train(known)
     return language.predict(docs.select("doc_id", "text", "held_out"), model).drop("text")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every complete embedding, its distance, and the sums over its cluster and over all."""
+    return simplex_clusters.cluster_vectors(read_table(spark, folder, "embeddings", "vec_id", "embedding"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.audit_sources(read_table(spark, folder, "documents", "lang", "source", "text"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document as it is and edited, and how alike these and the next document's are."""
+    return fingerprints.fingerprint_edits(read_table(spark, folder, "documents", "doc_id", "text"))
