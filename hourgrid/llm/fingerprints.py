@@ -76,18 +76,20 @@ def merged_fingerprints(parts: DataFrame, by: Sequence[str], column: str = "fing
     return least.where(F.col("_rank") <= size).groupBy(*by).agg(F.sort_array(F.collect_list("_hash")).alias(column))
 
 
-def with_next(docs: DataFrame, columns: Sequence[str], rows_per_task: int = 10_000) -> DataFrame:
+def with_next(docs: DataFrame, columns: Sequence[str], rows_per_task: int = 5_000, most_ranges: int = 20_000) -> DataFrame:
     """Add the next document's ``columns`` as ``next_COLUMN``: by descending doc_id, and after the last the first.
 
-    Documents are dealt out by ranges of doc_id that hold about ``rows_per_task``
-    rows, so that none but these stand in order in one task. A few ids drawn by
-    hash are the ranges' upper ends; the document at such an end also goes along
-    with the range above, where it comes last. Documents with equal ids come in
-    the order of their texts, documents without one before the first again.
+    Documents are dealt out by ranges of doc_id of about ``rows_per_task`` rows
+    (more, if that took over ``most_ranges`` ranges), so that none but these stand
+    in order in one task. Every 16th of some ids drawn by hash ends a range; the
+    document there also goes along with the range above, where it comes last.
+    Documents with equal ids come in the order of their texts, documents without
+    one before the first again.
     """
-    share = min(1.0, 1 / rows_per_task)
-    drawn = docs.where(hash_share(F.col("doc_id"), share)).select("doc_id").distinct()
-    ends = sorted({r[0] for r in drawn.union(docs.agg(F.max("doc_id"))).collect() if r[0] is not None})
+    rows, highest = docs.agg(F.count("*"), F.max("doc_id")).first()
+    ranges = min(most_ranges, 1 + rows // rows_per_task)
+    drawn = docs.where(hash_share(F.col("doc_id"), min(1.0, 16 * ranges / max(rows, 1)))).select("doc_id").distinct()
+    ends = sorted({highest, *sorted(r[0] for r in drawn.collect())[15::16]} - {None})
     if not ends:
         order = Window.partitionBy(F.lit(0)).orderBy("text")
         return docs.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))

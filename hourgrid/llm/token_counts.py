@@ -5,14 +5,17 @@ a text's tokens are those of its pre-tokens (a word with the spaces before it)
 one after another. Each vocabulary piece that encodes alone as one token is
 proved once, up front; pre-tokens equal to such a piece count 1 directly. Only
 the others go through the model, once per distinct pre-token while it stays in
-the worker's memory.
+the worker's memory. Long texts are cut where the running total of their
+pre-tokens reaches the limit.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Callable
+from itertools import accumulate
 
 import pandas as pd
 import sentencepiece
@@ -23,6 +26,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"  # how the model writes a space
 PRE_TOKEN = re.compile(r" +[^ \n]*|\n[^ \n]*")
 REMEMBERED = 400_000  # distinct pre-tokens kept per worker
+CHARS = 4_000_000  # characters of texts that a worker takes apart at once
 
 
 def splits_at_spaces(model: bytes) -> bool:
@@ -62,37 +66,78 @@ class TokenCounter:
         ids = self.sp.encode([u[1:] if u[0] == " " else u for u in units], num_threads=1)
         self.known.update((u, len(x) - (u[0] == "\n")) for u, x in zip(units, ids, strict=True))
 
+    def _units(self, text: str) -> list[str]:
+        return PRE_TOKEN.findall(f" {text.replace(SPACE, ' ')}")
+
+    def counts(self, texts: list[str]) -> list[int]:
+        """Tokens of each text. Words new to the counter go through the model together, those of many texts at once."""
+        if self.singles is None:
+            return [len(ids) for ids in self.sp.encode(texts, num_threads=1)]
+        found, held, chars = [], [], 0
+        for i, text in enumerate(texts, 1):
+            held.append(self._units(text) if text else [])
+            chars += len(text)
+            if chars > CHARS or i == len(texts):
+                if len(self.known) > REMEMBERED:
+                    self._forget()
+                new = [u for u in set().union(*held) if u not in self.known]
+                if new:
+                    self._learn(new)
+                found += [sum(map(self.known.__getitem__, units)) for units in held]
+                held, chars = [], 0
+        return found
+
     def count(self, text: str) -> int:
-        if not text:
-            return 0
+        return self.counts([text])[0]
+
+    def cut(self, texts: list[str], longest: int) -> list[list[tuple[int, int, int]]]:
+        """Start, characters and tokens of each text's pieces, which hold ``longest`` tokens at most when encoded alone."""
+        return [[(0, len(text), n)] if n <= longest else self._cut_long(text, longest)
+                for text, n in zip(texts, self.counts(texts), strict=True)]
+
+    def _cut_long(self, text: str, longest: int) -> list[tuple[int, int, int]]:
         if self.singles is None:
-            return len(self.sp.encode(text, num_threads=1))
-        units = PRE_TOKEN.findall(f" {text.replace(SPACE, ' ')}")
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        new = [u for u in set(units) if u not in self.known]
-        if new:
-            self._learn(new)
-        return sum(map(self.known.__getitem__, units))
-
-    def cut(self, text: str, longest: int) -> list[tuple[int, int, int]]:
-        """Start, characters and tokens of pieces that hold ``longest`` tokens at most, each encoded alone."""
-        pieces, start = [], 0
-        while True:
-            head = text[start:start + 16 * longest]
-            length = self.count(head)
-            if length > longest:
-                fits, over = 1, len(head)
-                while over - fits > 1:
-                    middle = (fits + over) // 2
-                    fits, over = (middle, over) if self.count(head[:middle]) <= longest else (fits, middle)
-                blank = max(head.rfind(" ", 0, fits), head.rfind("\n", 0, fits)) + 1
-                head = head[:blank if blank and self.count(head[:blank]) <= longest else fits]
-                length = self.count(head)
-            pieces.append((start, len(head), length))
-            start += len(head)
-            if start >= len(text):
-                return pieces
+            return self._cut_anywhere(text, 0, len(text), longest)
+        units = self._units(text)
+        self.counts([text])  # so that every unit is known
+        total = [0, *accumulate(map(self.known.__getitem__, units))]
+        begins = [0, *accumulate(map(len, units))]  # one more than in the text, for the space put before it
+        pieces, start, first = [], 0, 0
+        while start < len(text):
+            last = bisect_right(total, total[first] + longest) - 1
+            while True:
+                # Behind the blanks before the next word, or at the end.
+                blanks = len(units[last]) - len(units[last].lstrip(" \n")) if last < len(units) else 0
+                end = min(begins[last] - 1 + blanks, len(text))
+                length = self.count(text[start:end]) if end > start else 0
+                if length <= longest or last <= first:
+                    break
+                last -= 1
+            if end <= start or length > longest:  # the next word alone is too long
+                end, last = begins[first + 1] - 1, first + 1
+                pieces += self._cut_anywhere(text, start, end, longest)
+            else:
+                pieces.append((start, end - start, length))
+            start, first = end, last
+        return pieces
+
+    def _cut_anywhere(self, text: str, start: int, end: int, longest: int) -> list[tuple[int, int, int]]:
+        """Pieces of ``text[start:end]``, which has no blanks to cut at, nearly as long as allowed."""
+        pieces = []
+        while start < end:
+            fits, over, length = 0, min(end - start, 16 * longest) + 1, 0
+            size = over - 1
+            while over - fits > 1 and length < 0.98 * longest:
+                n = self.count(text[start:start + size])
+                if n <= longest or size == 1:
+                    fits, length = size, n
+                else:
+                    over = size
+                # About as many characters as their share of the tokens, but always inside the bounds.
+                size = min(max(size * longest // max(n, 1), fits + 1), over - 1)
+            pieces.append((start, fits, length))
+            start += fits
+        return pieces
 
 
 def default_model() -> str:
@@ -124,7 +169,7 @@ def token_count(text: Column, model_path: str) -> Column:
     counter = shared_counter(model_path)
 
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([counter().count(t or "") for t in texts], dtype="int64")
+        return pd.Series(counter().counts([t or "" for t in texts]), dtype="int64")
 
     return F.pandas_udf(count, "long")(text)
 
@@ -134,7 +179,7 @@ def token_pieces(text: Column, longest: int, model_path: str | None = None) -> C
     counter = shared_counter(model_path or default_model())
 
     def cut(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("start", "chars", "length"), piece, strict=True)) for piece in counter().cut(t or "", longest)]
-                          for t in texts], dtype=object)
+        return pd.Series([[dict(zip(("start", "chars", "length"), piece, strict=True)) for piece in pieces]
+                          for pieces in counter().cut([t or "" for t in texts], longest)], dtype=object)
 
     return F.pandas_udf(cut, "array<struct<start:int,chars:int,length:long>>")(text)
