@@ -9,11 +9,14 @@ on their full shingle sets.
 
 Exact copies are folded into one representative first. In a group of candidates
 only the pairs with its most central text are looked at, and after those links
-are known, only pairs that they left apart.
+are known, only pairs that they left apart. Large groups of texts that are still
+apart are split by further registers, so that work grows in step with the texts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -26,6 +29,7 @@ from hourgrid.llm.corpus import stored
 BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 MANTISSA = 10
+WAYS, MORE = 12, 3  # how often, and by how many registers, a large band is split
 CHANCE = 0.17 / 2**MANTISSA  # share of registers in which unrelated sets agree
 MIX = tuple(np.uint64(c) for c in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x9E3779B97F4A7C15))
 # An empty bucket takes the register of the first filled one in an order of its own.
@@ -106,8 +110,8 @@ class Linker:
     def __init__(self, percent: int):
         self.percent = percent
         share = percent / 100
-        # Four standard errors of the estimate below the limit.
-        self.least = share - 4 * (share * (1 - share) / REGISTERS) ** 0.5
+        # Seven standard errors of the estimate below the limit, so that it turns no link away.
+        self.least = share - 7 * (share * (1 - share) / REGISTERS) ** 0.5
 
     def linked(self, runs: bytes, others: bytes) -> bool:
         small, large = sorted((len(runs) // 8, len(others) // 8))
@@ -143,63 +147,99 @@ def central_links(members: DataFrame, sets: DataFrame, linker: Linker) -> tuple[
     return links.select(F.col("id").alias("a"), F.col("pivot").alias("b")), others
 
 
-def remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame, linker: Linker, block: int = 256) -> DataFrame:
+def apart_by_size(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the groups that hold several components, with ``main_size`` and ``rest``: texts in the largest one, and others."""
+    labeled = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counted = labeled.groupBy("band_key", "component").agg(F.count("*").alias("n"))
+    groups = counted.groupBy("band_key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
+    groups = groups.where(F.col("size") > F.col("main.n")).select(
+        "band_key", F.col("main.component").alias("main"), F.col("main.n").alias("main_size"), (F.col("size") - F.col("main.n")).alias("rest"))
+    return labeled.join(groups, "band_key")
+
+
+def split_groups(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
+    """Smaller groups of the same texts: in each of ``WAYS`` ways, those that agree in ``MORE`` further registers stay together."""
+    rng = np.random.default_rng(level)
+    chosen = [rng.choice(REGISTERS, MORE, replace=False) for _ in range(WAYS)]
+
+    def keys(band_keys: pd.Series, registers: pd.Series) -> pd.Series:
+        drawn = np.frombuffer(b"".join(registers), np.uint16).reshape(len(registers), REGISTERS)
+        parts = [drawn[:, places] for places in chosen]
+        return pd.Series([[xxhash.xxh3_64_intdigest(part[i].tobytes() + key.to_bytes(8, "little", signed=True), seed=way) - 2**63
+                           for way, part in enumerate(parts)] for i, key in enumerate(band_keys.tolist())])
+
+    again = members.select("band_key", "id").join(sets.select("id", "registers"), "id")
+    again = again.select("id", F.explode(F.pandas_udf(keys, "array<long>")("band_key", "registers")).alias("band_key"))
+    shared = again.groupBy("band_key").agg(F.count("*").alias("size")).where("size > 1")
+    return again.join(shared, "band_key").select("band_key", "id")
+
+
+def remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame, linker: Linker, block: int,
+                    levels: int = 3) -> DataFrame:
     """Links between texts that share a band but lie in different components so far, as pairs of components.
 
-    Texts of one band are compared in blocks of about ``block`` texts, so no
-    task holds a large band; inside a block, each pair of components is linked
-    once at most.
+    In a band with few texts outside its largest component, these meet all
+    others: the largest component is cut into blocks, and the few go along with
+    each block, which makes no more rows than the band has texts. A band with
+    many such texts is split by further registers, in which near copies mostly
+    agree and others don't, and each text is copied ``WAYS`` times. What is still
+    large after ``levels`` splits meets in blocks whatever its size.
     """
-    members = members.select("band_key", "band", "id").join(labels, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    apart = members.groupBy("band_key").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                            F.max("component").alias("high")).where("low != high")
-    blocks = F.ceil(F.col("size") / block).cast("int")
-    split = members.join(apart.select("band_key", "size"), "band_key").withColumn(
-        "part", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    split = split.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "band_key", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "band",
-        "part", "id", "component")
-
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        band, components, runs = int(group["band"].iloc[0]), group["component"].to_numpy(), group["runs"].to_list()
-        registers = np.frombuffer(b"".join(group["registers"]), np.uint16).reshape(len(group), BANDS, ROWS)
-        crossing = group["first"].iloc[0] != group["second"].iloc[0]
-        parts, root, found = group["part"].to_numpy(), {c: c for c in components.tolist()}, []
+        components, runs, found = group["component"].to_numpy(), group["runs"].to_list(), []
+        registers = np.frombuffer(b"".join(group["registers"]), np.uint16).reshape(len(group), REGISTERS)
+        mains, root = np.flatnonzero(group["is_main"]), {c: c for c in components.tolist()}
+        rest = np.flatnonzero(~group["is_main"].to_numpy())
 
         def top(c: int) -> int:
             while root[c] != c:
                 c = root[c]
             return c
 
-        for i in range(len(group) - 1):
-            rest = np.arange(i + 1, len(group))
-            rest = rest[(components[rest] != components[i]) & ((parts[rest] != parts[i]) | (not crossing))]
-            same = registers[rest] == registers[i]
-            # A pair is looked at in the first band that it shares.
-            near = ((same.mean((1, 2)) - CHANCE) / (1 - CHANCE) >= linker.least) & (same.all(2).argmax(1) == band)
-            for j in rest[near].tolist():
+        for place, i in enumerate(rest.tolist()):
+            # The texts outside the main component are in every block, so they meet each other in the first only.
+            others = np.concatenate([mains, rest[place + 1:]]) if group["part"].iloc[0] == 0 else mains
+            others = others[components[others] != components[i]]
+            near = ((registers[others] == registers[i]).mean(1) - CHANCE) / (1 - CHANCE) >= linker.least
+            for j in others[near].tolist():
                 a, b = top(int(components[i])), top(int(components[j]))
                 if a != b and linker.linked(runs[i], runs[j]):
                     root[max(a, b)] = min(a, b)
                     found.append((int(components[i]), int(components[j])))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return split.join(sets, "id").groupBy("band_key", "first", "second").applyInPandas(compare, "a long, b long")
-
-
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, broadcast_rows: int = 1_000_000) -> DataFrame:
+    links = []
+    for level in range(levels + 1):
+        apart = stored(apart_by_size(members.select("band_key", "id"), labels), "near_dup_apart")
+        small = apart if level == levels else apart.where(F.col("rest") <= block)
+        is_main, blocks = F.col("component") == F.col("main"), F.ceil(F.col("main_size") / block).cast("int")
+        parts = F.when(is_main, F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
+        met = small.select("band_key", "id", "component", is_main.alias("is_main"), F.explode(parts).alias("part"))
+        links.append(met.join(sets, "id").groupBy("band_key", "part").applyInPandas(compare, "a long, b long"))
+        large = apart.where(F.col("rest") > block)
+        if level == levels or large.isEmpty():
+            break
+        members = stored(split_groups(large, sets, level), "near_dup_splits")
+    return reduce(DataFrame.unionByName, links)
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, broadcast_rows: int = 1_000_000,
+                          many_copies: int = 1000, block: int = 256) -> DataFrame:
     """Per document n_shingles, component_id (the smallest doc_id that links reach) and kept (it is that document).
 
     Two documents are linked when 100 * common shingles >= percent * all
     shingles of both. A null text, or one without words, is linked with
     nothing. A row without a doc_id is linked with nothing either, has no
     component and is kept. Repeated rows stay repeated and get the same result.
+    Up to ``broadcast_rows`` texts that have more than ``many_copies`` exact copies
+    are sent to every task; neither number changes a result. Texts of a large
+    band meet in blocks of about ``block``.
     """
     linker = Linker(percent)
     drawn = stored(sketches(docs.select("doc_id", "text"), words), "near_dup_sketches")
     texts = stored(drawn.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min(F.struct(F.col("doc_id").cast("long").alias("id"), "registers")).alias("t")).select("set_key", "t.*"),
+        F.min(F.struct(F.col("doc_id").cast("long").alias("id"), "registers")).alias("t"), F.count("*").alias("copies"))
+        .select("set_key", "copies", "t.*"),
         "near_dup_texts")
     members = stored(band_members(texts), "near_dup_bands")
 
@@ -211,15 +251,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, br
 
     links, others = central_links(members, sets, linker)
     labels = connected_components(links)
-    merged = connected_components(remaining_links(others, labels, sets, linker))
+    merged = connected_components(remaining_links(others, labels, sets, linker, block))
     merged = merged.select(F.col("id").alias("component"), F.col("component").alias("final"))
     # A text that only the second step links has no label yet: it was a component of its own.
     labels = labels.join(merged, "component", "full").select(
         F.coalesce("id", "component").alias("id"), F.coalesce("final", "component").alias("component_id"))
     by_set = labels.join(texts.select("id", "set_key"), "id").select("set_key", "component_id")
-    first = texts.select("set_key", "id").join(by_set, "set_key", "left").select(
-        "set_key", F.coalesce("component_id", "id").alias("component_id"))
-    grouped = drawn.drop("registers").join(first, "set_key", "left").withColumn(
+    first = stored(texts.join(by_set, "set_key", "left").select("set_key", "copies", F.coalesce("component_id", "id").alias("component_id")),
+                   "near_dup_components")
+    # Texts with many copies go to the tasks that hold these, so that they don't all meet in one.
+    often = first.where(F.col("copies") > many_copies).drop("copies")
+    rows, none = drawn.drop("registers"), F.lit(None).cast("long").alias("component_id")
+    rare = rows.where("set_key is not null")
+    parts = [rows.where("set_key is null").select("*", none)]
+    if 0 < often.count() <= broadcast_rows:
+        parts.append(rare.join(F.broadcast(often), "set_key"))
+        rare = rare.join(F.broadcast(often.select("set_key")), "set_key", "left_anti")
+    parts.append(rare.join(first.drop("copies"), "set_key", "left"))
+    grouped = reduce(DataFrame.unionByName, parts).withColumn(
         "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
     return grouped.select("doc_id", "n_shingles", "component_id",
                           F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))

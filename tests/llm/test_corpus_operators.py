@@ -57,15 +57,26 @@ def exact_groups(texts: list, words: int, percent: int) -> dict[int, int]:
     return dict(enumerate(group))
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 85), (5, 80)])
-def test_groups_equal_those_of_all_pairs(spark, texts, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 85, 256), (5, 80, 256), (3, 85, 2)])
+def test_groups_equal_those_of_all_pairs(spark, texts, words, percent, block):
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "one two")], "doc_id long, text string")
-    rows = near_dups.near_duplicate_groups(docs, words, percent).collect()
+    rows = near_dups.near_duplicate_groups(docs, words, percent, block=block, many_copies=block).collect()
     assert len(rows) == len(texts) + 1
     assert {r["doc_id"]: r["component_id"] for r in rows if r["doc_id"] is not None} == exact_groups(texts, words, percent)
     assert all(r["kept"] for r in rows if r["doc_id"] is None)
 
 
+def test_texts_with_a_common_passage_are_told_apart(spark):
+    """Three quarters of each text are shared, which puts many into common bands; some have a copy with one word changed."""
+    rng = random.Random(12)
+    passage = prose(rng, 150)
+    texts = [f"{passage} {prose(rng, 50)}" for _ in range(90)]
+    texts += [altered(rng, t, 1) for t in texts[:30]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_dups.near_duplicate_groups(docs, 3, 85, block=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == exact_groups(texts, 3, 85)
+
+
 def test_reordered_items_are_found(spark):
     rng = random.Random(6)
     item = prose(rng, 30)
@@ -207,6 +218,13 @@ def test_every_word_and_pair_counts(spark, texts, frequent, monkeypatch):
         assert row[2:] == (pytest.approx(expected[2:], rel=1e-9) if row["n_words"] else (None, None))
 
 
+def test_texts_stay_when_no_language_can_be_learnt(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "日本", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4] and kept.columns == docs.columns
+
+
 def test_pipeline_stages_keep_the_columns(spark, labelled, scratch):
     docs = labelled.select("doc_id", "text", "lang", F.lit("s").alias("source"), F.length("text").alias("n_chars"))
     docs.unionByName(docs.where("doc_id < 3")).write.parquet(f"{scratch}/documents.parquet")
