@@ -15,9 +15,14 @@ from hourgrid.llm.corpus import read_table, small_batches, stored, without
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, least: float = 0.4) -> DataFrame:
-    """Drop documents without a letter or with no language at ``least`` this likely; fill in a missing ``lang``."""
+    """Drop documents without a letter or with no language at ``least`` this likely; fill in a missing ``lang``.
+
+    Languages are learnt from the documents that name theirs. Where none does, every text with a letter stays.
+    """
     small_batches(spark)
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike("\\p{L}"))
     whole = docs.select(F.struct("*").alias("doc"), "text")
     known = language.predict(whole, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least))
     columns = [F.coalesce("doc.lang", "lang_pred").alias("lang") if c == "lang" else F.col("doc")[c].alias(c)
