@@ -14,11 +14,13 @@ whatever the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import exp, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK = 256  # matches that are placed together
 BASE_KINDS = ("email", "ip", "card", "phone")
 LOOSE_KINDS = ("number", "address")
 
@@ -76,10 +78,20 @@ def _parts(text: Column, kind: str) -> Column:
         lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit"))))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, kind: str) -> Column:
-    """All valid matches of a kind in order: start, end, value and the text before."""
+    """All valid matches of a kind in order: start, end, value and the text before.
+
+    Matches are placed in blocks, and then the blocks, as every match added to a
+    list copies it.
+    """
     one = "struct<kind:string,start:int,end:int,value:string,before:string>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{one}>").alias("found"))
+    empty = F.array().cast(f"array<{one}>")
+    begin = F.struct(F.lit(0).alias("at"), empty.alias("found"))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -89,8 +101,18 @@ def _spans(text: Column, kind: str) -> Column:
         found = F.when(F.coalesce(_valid(kind, part["hit"]), F.lit(False)), F.array_append(state["found"], span))
         return F.struct(end.alias("at"), F.coalesce(found, state["found"]).alias("found"))
 
-    return F.coalesce(F.aggregate(_parts(text, kind), begin, step, lambda state: state["found"]),
-                      F.array().cast(f"array<{one}>"))
+    def in_blocks(parts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.aggregate(F.slice(parts, i * BLOCK + 1, BLOCK), begin, step))
+
+    def placed(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda at, block: F.array_append(at, F.element_at(at, -1) + block["at"]))
+        return F.flatten(F.zip_with(F.slice(starts, 1, F.size(blocks)), blocks, lambda at, block: F.transform(
+            block["found"], lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + at).alias("start"), (s["end"] + at).alias("end"),
+                                               s["value"].alias("value"), s["before"].alias("before")))))
+
+    parts = _parts(text, kind)
+    return F.coalesce(_once(parts, lambda p: F.when(p.isNotNull(), _once(in_blocks(p), placed))), empty)
 
 
 def _votes(kind: Column, value: Column, before: Column) -> Column:

@@ -33,25 +33,45 @@ def rolling_hashes(ids: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def tile(seeds: list[tuple[int, int]], width: int) -> list[tuple[int, int, int]]:
+def matching_runs(item: np.ndarray, text: np.ndarray, width: int) -> list[tuple[int, int, int]]:
+    """All longest runs of words (item position, text position, length) that two sequences of window hashes share.
+
+    Only the places where runs begin are held, however many windows match.
+    """
+    order = np.argsort(text, kind="stable")
+    found = text[order]
+    begins = []
+    for p, h in enumerate(item):
+        t = order[np.searchsorted(found, h):np.searchsorted(found, h, side="right")]
+        if p:  # a match that goes on from the word before belongs to an earlier run
+            t = t[(t == 0) | (text[t - 1] != item[p - 1])]
+        begins.append(np.column_stack([np.full(len(t), p), t]))
+    places = np.concatenate(begins)
+    length, open_runs = np.zeros(len(places), np.int64), np.arange(len(places))
+    while len(open_runs):
+        length[open_runs] += 1
+        p, t = (places[open_runs] + length[open_runs, None]).T
+        inside = (p < len(item)) & (t < len(text))
+        open_runs, p, t = open_runs[inside], p[inside], t[inside]
+        open_runs = open_runs[item[p] == text[t]]
+    return [(p, t, n + width - 1) for (p, t), n in zip(places.tolist(), length.tolist(), strict=True)]
+
+
+def tile(runs: list[tuple[int, int, int]], width: int) -> list[tuple[int, int, int]]:
     """Non-overlapping matches (item position, text position, length), longest first.
 
-    ``seeds`` are all places where ``width`` words match. Neighbouring seeds on
-    one diagonal form a longer match. A match that a longer one has cut is
-    looked at again with what is left of it.
+    A match that a longer one has cut is looked at again with what is left of it,
+    if that is ``width`` words or more.
     """
-    runs: list[list[int]] = []
-    for p, t in sorted(seeds, key=lambda s: (s[1] - s[0], s[0])):
-        if runs and runs[-1][1] - runs[-1][0] == t - p and runs[-1][0] + runs[-1][2] - width + 1 == p:
-            runs[-1][2] += 1
-        else:
-            runs.append([p, t, width])
     used_item, used_text, tiles = set(), set(), []
+    within_reach = len({i for p, n in {(p, n) for p, _, n in runs} for i in range(p, p + n)})
     by_length = defaultdict(list)
     for p, t, n in runs:
         by_length[n].append((p, t))
     for n in range(max(by_length, default=0), width - 1, -1):
         for p, t in sorted(by_length.pop(n, ())):
+            if len(used_item) == within_reach:
+                return tiles
             free = [i for i in range(n) if p + i not in used_item and t + i not in used_text]
             if len(free) == n:
                 used_item.update(range(p, p + n))
@@ -78,9 +98,10 @@ class ItemIndex:
             if not words:
                 continue
             short = min(width, len(words))
-            for p, h in enumerate(rolling_hashes(self.ids(words), short).tolist()):
+            hashes = rolling_hashes(self.ids(words), short)
+            for p, h in enumerate(hashes.tolist()):
                 self.places[short][h].append((len(self.items), p))
-            self.items.append((item_id, len(words), short))
+            self.items.append((item_id, len(words), short, hashes))
         self.sorted = {short: np.sort(np.fromiter(found, np.uint64, len(found))) for short, found in self.places.items()}
 
     @staticmethod
@@ -89,18 +110,18 @@ class ItemIndex:
 
     def matches(self, text: str | None, least: float) -> Iterator[tuple[int, int, int, int]]:
         """Items of which at least the share ``least`` is covered: (item_id, words, covered words, tiles)."""
-        ids, seeds = self.ids(words_of(text)), defaultdict(list)
+        ids, windows, shared = self.ids(words_of(text)), {}, defaultdict(set)
         for short, known in self.sorted.items():
-            hashes = rolling_hashes(ids, short)
+            windows[short] = hashes = rolling_hashes(ids, short)
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            for t in np.flatnonzero(known[at] == hashes).tolist():
-                for item, p in self.places[short][int(hashes[t])]:
-                    seeds[item].append((p, t))
-        for item, pairs in sorted(seeds.items()):
-            item_id, length, short = self.items[item]
-            if len({p + i for p in {p for p, _ in pairs} for i in range(short)}) < least * length:
+            for h in np.unique(hashes[known[at] == hashes]).tolist():
+                for item, p in self.places[short][h]:
+                    shared[item].update(range(p, p + short))
+        for item, words in sorted(shared.items()):
+            item_id, length, short, hashes = self.items[item]
+            if len(words) < least * length:
                 continue
-            tiles = tile(pairs, short)
+            tiles = tile(matching_runs(hashes, windows[short], short), short)
             covered = sum(n for _, _, n in tiles)
             if covered >= least * length:
                 yield item_id, length, covered, len(tiles)

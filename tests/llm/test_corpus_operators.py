@@ -218,6 +218,39 @@ def test_every_word_and_pair_counts(spark, texts, frequent, monkeypatch):
         assert row[2:] == (pytest.approx(expected[2:], rel=1e-9) if row["n_words"] else (None, None))
 
 
+def naive_tiles(item: list[str], text: list[str], width: int) -> list[int]:
+    """Lengths of the longest common runs of unmarked words, marked one after another."""
+    marked_item, marked_text, lengths = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for p, t in itertools.product(range(len(item)), range(len(text))):
+            n = 0
+            while (p + n < len(item) and t + n < len(text) and item[p + n] == text[t + n]
+                   and p + n not in marked_item and t + n not in marked_text):
+                n += 1
+            best = max(best, (n, -p, -t))
+        n, p, t = best[0], -best[1], -best[2]
+        if n < width:
+            return lengths
+        marked_item.update(range(p, p + n))
+        marked_text.update(range(t, t + n))
+        lengths.append(n)
+
+
+def test_tiles_equal_a_naive_search():
+    rng = random.Random(13)
+    for _ in range(150):
+        item, text = (rng.choices("abc", k=rng.randint(3, 25)) for _ in range(2))
+        hashes = [tilings.rolling_hashes(tilings.ItemIndex.ids(w), 3) for w in (item, text)]
+        tiles = tilings.tile(tilings.matching_runs(*hashes, 3), 3)
+        assert [n for _, _, n in tiles] == naive_tiles(item, text, 3)
+
+
+def test_a_word_repeated_very_often():
+    found = tilings.ItemIndex([(1, "buffalo " * 200), (2, "buffalo " * 100 + "herd of many animals " * 5)], 5).matches("buffalo " * 200_000, 0.8)
+    assert list(found) == [(1, 200, 200, 1), (2, 120, 100, 1)]
+
+
 def test_texts_stay_when_no_language_can_be_learnt(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "日本", None)],
                                  "doc_id long, text string, lang string")
