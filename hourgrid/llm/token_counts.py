@@ -26,7 +26,7 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"  # how the model writes a space
 PRE_TOKEN = re.compile(r" +[^ \n]*|\n[^ \n]*")
 REMEMBERED = 400_000  # distinct pre-tokens kept per worker
-CHARS = 4_000_000  # characters of texts that a worker takes apart at once
+CHARS = 1_000_000  # characters of texts that a worker takes apart at once
 
 
 def splits_at_spaces(model: bytes) -> bool:
