@@ -7,9 +7,10 @@ lower, the more it is like the target. A document's own counts are taken out
 before it is scored, so having been counted gives no advantage.
 
 Every word and every pair of words has its own count, however large the corpus.
-Frequent ones are counted first and sent to every task, which keeps them out of
-the shuffle. All others meet their other occurrences in one shuffle, where they
-are counted and scored at once. Words and pairs are told apart by 64-bit hashes.
+Texts are dealt into portions. Each portion sends its counts of every word and
+pair that it holds, once each, to the range of hashes where they are added up,
+and gets the sums back in the same order. A word in every text therefore
+travels once a portion, and no task holds more than a portion or a range.
 """
 
 from __future__ import annotations
@@ -20,220 +21,162 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourgrid.llm.corpus import bounded_sample, stored
+from hourgrid.llm.corpus import stored
 
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that tells a pair from its reverse
-START = np.uint64(1)  # stands before the first word of a text
+START = b"\n"  # stands before the first word of a text; no word can equal it
 TRUST = 4.0  # the fewer times the preceding word was seen, the more the plain word frequency counts
-CHARS = 4_000_000  # characters that a task takes apart at once
-HELD = 4_000_000  # words that a task gathers before it counts them
-ROWS = 200_000  # rows that a task scores at once
-PLACES = ("group long, pair long, doc long, word int, times int, own int, ends int, length int, target boolean, "
-          "background_part double, target_part double")
+ROW_BYTES = 16  # what a row without text adds to its portion
+PORTIONS_A_RANGE = 4  # portions whose words and pairs would fill one range of hashes
 
 
-def encode(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word of the texts: the text's position, the word's hash and the hash of it with the word before."""
+def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts, with ``START`` before each text that has any, told apart by 64-bit hashes.
+
+    Returns for every word its text's position, its hash and whether it is a real
+    word, and for every real word the hash of it with the word before.
+    """
     split = [(text or "").lower().encode().split() for text in texts]
+    split = [[START, *words] if words else words for words in split]
     lengths = np.fromiter(map(len, split), np.int64, len(split))
     words = pd.util.hash_array(np.fromiter(chain.from_iterable(split), object, lengths.sum()), categorize=False)
-    before = np.concatenate([[START], words[:-1]])[:len(words)]
-    before[(lengths.cumsum() - lengths)[lengths > 0]] = START
-    return np.repeat(np.arange(len(split)), lengths), words, before * MIX + words
-
-
-def portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in portions of about ``CHARS`` characters at most, or of one text."""
-    for batch in batches:
-        for _, part in batch.groupby((batch["text"].str.len().fillna(0).cumsum() // CHARS).to_numpy()):
-            yield part
-
-
-def most_frequent(counted: DataFrame, size: int) -> DataFrame:
-    """Rows with the highest ``n``, ``size`` at most: whole levels of about equal ``n``, so nothing is ranked."""
-    leveled = counted.withColumn("level", F.floor(16 * F.log2("n")).cast("int"))
-    least, rows = None, 0
-    for level, there in sorted(map(tuple, leveled.where("n > 1").groupBy("level").count().collect()), reverse=True):
-        rows += there
-        if rows > size:
-            break
-        least = level
-    return leveled.where(F.lit(False) if least is None else F.col("level") >= least).drop("level")
-
-
-def likely_pairs(docs: DataFrame, size: int, sample_rows: int) -> np.ndarray:
-    """Pairs that are frequent in a sample. The choice decides what is shuffled, not any score."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in portions(batches):
-            pairs, n = np.unique(encode(part["text"])[2], return_counts=True)
-            yield pd.DataFrame({"key": pairs.view(np.int64), "n": n})
-
-    sample = bounded_sample(docs, "doc_id", sample_rows).select("text")
-    counted = stored(sample.mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "pair_sample")
-    return most_frequent(counted, size).select("key").toArrow()["key"].to_numpy().view(np.uint64)
-
-
-def count_words(marked: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """Occurrences (key, is_word, n, n_target) of all words, of the given pairs, and of ``START``."""
-    shared = marked.sparkSession.sparkContext.broadcast(pairs)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted, held, n_held = pd.Index(shared.value), {}, 0
-
-        def counts() -> Iterator[pd.DataFrame]:
-            for (is_word, target), keys in held.items():
-                found, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pd.DataFrame({"key": found.view(np.int64), "is_word": is_word, "n": n, "n_target": n * target})
-
-        for part in portions(batches):
-            for target, texts in part.groupby("target")["text"]:
-                doc, words, keys = encode(texts)
-                starts = np.full(len(np.unique(doc)), START)
-                held.setdefault((True, target), []).append(words)
-                held.setdefault((False, target), []).extend([keys[wanted.get_indexer(keys) >= 0], starts])
-                n_held += len(words)
-            if n_held > HELD:
-                yield from counts()
-                held, n_held = {}, 0
-        yield from counts()
-
-    return stored(marked.select("text", "target").mapInPandas(count, "key long, is_word boolean, n long, n_target long")
-                  .groupBy("key", "is_word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), "word_counts")
-
-
-class Counts:
-    """Counts of some keys over all documents and over the target's; place -1 holds zeros."""
-
-    def __init__(self, table: pa.Table):
-        self.keys = table["key"].to_numpy().view(np.uint64)
-        self.n = np.stack([np.append(table[name].to_numpy(), 0) for name in ("n", "n_target")])
-
-
-def log_parts(pair_n: np.ndarray, word_n: np.ndarray, at: dict[str, np.ndarray], totals: np.ndarray,
-              vocabulary: int) -> list[np.ndarray]:
-    """What each pair of a document adds to its loss in nats: under the background, and under the target.
-
-    ``at`` tells how often the document has the pair (``times``) and its second
-    word (``own``), whether it ends with the pair (``ends``), its ``length``, and
-    whether it is a ``target``. The count of a preceding word enters with the
-    pairs that the word itself ends, so no pair needs the counts of both words.
-    """
-    parts = []
-    for side, counted in enumerate((1, at["target"])):
-        word = word_n[side] - counted * at["own"]
-        plain = (word + 0.5) / (totals[side] - counted * at["length"] + 0.5 * vocabulary)
-        parts.append((at["times"] - at["ends"]) * np.log(word + TRUST)
-                     - at["times"] * np.log(pair_n[side] - counted * at["times"] + TRUST * plain))
-    return parts
-
-
-def place_pairs(batches: Iterator[pd.DataFrame], words: Counts, pairs: Counts, totals: list[int],
-                vocabulary: int) -> Iterator[pd.DataFrame]:
-    """Per document, one row (``times`` 0) with the parts of frequent pairs, and a row for each other pair.
-
-    Rows of a pair share a ``group``; if its second word isn't in ``words``, all
-    rows of that word do.
+    doc = np.repeat(np.arange(len(split)), lengths)
+    real = np.diff(doc, prepend=-1) == 0
+    return doc, words, real, words[np.flatnonzero(real) - 1] * MIX + words[real]
+
+
+def packed(counts: np.ndarray) -> bytes:
+    """Counts with their low bytes first, then the next: mostly zeros, which the shuffle compresses."""
+    return counts.astype("<i8").reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    """The two rows of counts, over all documents and over the target's, that ``packed`` was given."""
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<i8").reshape(2, -1)
+
+
+def deal(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """One row for each portion of about ``size`` bytes of text: its rows, compressed. A longer text ends a portion."""
+    def portions() -> Iterator[pa.Table]:
+        held, total = [], 0
+        for batch in batches:
+            start = 0
+            for row, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), 1):
+                total += (length or 0) + ROW_BYTES
+                if total >= size:
+                    yield pa.Table.from_batches([*held, batch.slice(start, row - start)])
+                    held, total, start = [], 0, row
+            held.append(batch.slice(start))
+        if total:
+            yield pa.Table.from_batches(held)
+
+    first = TaskContext.get().partitionId() << 32
+    for number, rows in enumerate(portions(), first):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(rows)
+        yield pa.RecordBatch.from_pydict({"portion": [number], "texts": [sink.getvalue().to_pybytes()]})
+
+
+def opened(texts: bytes) -> pa.Table:
+    """The rows (doc_id, text, target) of a portion."""
+    return pa.ipc.open_stream(texts).read_all()
+
+
+def ask(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """A portion's counts of its words and of its pairs, in order of their hashes, a row for each range of these."""
+    for portion, texts in ((row["portion"], row["texts"]) for batch in batches for row in batch.to_pylist()):
+        rows = opened(texts)
+        doc, words, real, pairs = encode(rows["text"].to_pylist())
+        target = rows["target"].to_numpy()[doc]
+        for is_word, keys, chosen in ((True, words, target), (False, pairs, target[real])):
+            found, at = np.unique(keys, return_inverse=True)
+            counts = np.stack([np.bincount(at, minlength=len(found)), np.bincount(at[chosen], minlength=len(found))])
+            places, starts = np.unique((found >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), return_index=True)
+            slices = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(found)], strict=True)]
+            yield pa.RecordBatch.from_pydict({
+                "portion": pa.array([portion] * len(places), pa.int64()), "is_word": pa.array([is_word] * len(places), pa.bool_()),
+                "place": places.astype(np.int64), "keys": pa.array([found[s].tobytes() for s in slices], pa.binary()),
+                "counts": pa.array([packed(counts[:, s]) for s in slices], pa.binary())})
+
+
+def answer(asked: pa.Table) -> pa.Table:
+    """Add up the counts of one range over all portions; each gets the sums of what it asked for.
+
+    The first row also tells how many different keys the range has, and how often they occur.
     """
-    word_index, pair_index = pd.Index(words.keys), pd.Index(pairs.keys)
-    starts = pairs.n[:, pair_index.get_indexer(np.array([START]))[0]]
-    for part in portions(batches):
-        doc, word, pair = encode(part["text"])
-        size, row, target = len(part), part["doc"].to_numpy(), part["target"].to_numpy()
-        lengths = np.bincount(doc, minlength=size)
-        some = lengths > 0
-        in_text = pd.factorize(word)[0] * size + doc
-        _, where, own = np.unique(in_text, return_inverse=True, return_counts=True)
-        in_text = pd.factorize(pair)[0] * size + doc
-        distinct, first, times = np.unique(in_text, return_index=True, return_counts=True)
-        ends = np.zeros(len(distinct), np.int64)
-        ends[np.searchsorted(distinct, in_text[lengths.cumsum()[some] - 1])] = 1
-        doc, word, pair = doc[first], word[first], pair[first]
-        at = pd.DataFrame({"times": times, "own": own[where[first]], "ends": ends, "length": lengths[doc], "target": target[doc]})
-        word_at, pair_at = word_index.get_indexer(word), pair_index.get_indexer(pair)
-        known = (word_at >= 0) & (pair_at >= 0)
-        parts = log_parts(pairs.n[:, pair_at[known]], words.n[:, word_at[known]], at[known], totals, vocabulary)
-        sums = [np.bincount(doc[known], p, size) + np.log(np.maximum(n - own_start, 0) + TRUST)
-                for p, n, own_start in zip(parts, starts, (1, target), strict=True)]
-        yield pd.DataFrame({"group": row, "pair": 0, "doc": row, "word": -1, "times": 0, "own": 0, "ends": 0, "length": lengths,
-                            "target": target, "background_part": sums[0], "target_part": sums[1]})[some]
-        group = np.where(word_at >= 0, pair, word)
-        yield pd.DataFrame({"group": group.view(np.int64), "pair": pair.view(np.int64), "doc": row[doc], "word": word_at,
-                            **at, "background_part": 0.0, "target_part": 0.0})[~known]
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows that come ordered by ``group``, in tables of about ``ROWS`` rows that split no group."""
-    held, rows, enough = [], 0, ROWS
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= enough:
-            table = pa.Table.from_batches(held)
-            groups = table["group"].to_numpy()
-            cut = int(np.searchsorted(groups, groups[-1]))
-            yield table.slice(0, cut)
-            held, rows = table.slice(cut).to_batches(), rows - cut
-            enough = 2 * rows + ROWS
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def score_pairs(batches: Iterator[pa.RecordBatch], words: Counts, totals: list[int],
-                vocabulary: int) -> Iterator[pa.RecordBatch]:
-    """Count the pairs, and the words not in ``words``, of each group; give each row's parts of its document's loss."""
-    for table in whole_groups(batches):
-        at = {name: table[name].to_numpy() for name in table.column_names}
-        new_group = np.diff(at["group"], prepend=at["group"][:1]) != 0
-        groups = new_group.cumsum()
-        pairs = (new_group | (np.diff(at["pair"], prepend=at["pair"][:1]) != 0)).cumsum()
-        pair_n, group_n = (np.stack([np.bincount(runs, at["times"] * side)[runs] for side in (1, at["target"])])
-                           for runs in (pairs, groups))
-        word_n = np.where(at["word"] < 0, group_n, words.n[:, at["word"]])
-        background, target = log_parts(pair_n, word_n, at, totals, vocabulary)
-        whole = at["times"] == 0
-        yield pa.RecordBatch.from_pydict({
-            "doc": at["doc"], "copies": whole.astype(np.int64), "n_words": np.where(whole, at["length"], 0).astype(np.int64),
-            "target_loss": at["target_part"] + target, "background_loss": at["background_part"] + background})
-
-
-def score_documents(docs: DataFrame, target: DataFrame, frequent: int = 500_000, sample_rows: int = 20_000,
+    keys = [np.frombuffer(raw, np.uint64) for raw in asked["keys"].to_pylist()]
+    counts = np.concatenate([unpacked(raw) for raw in asked["counts"].to_pylist()], axis=1)
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.stack([np.bincount(at, side) for side in counts]).astype(np.int64)
+    ends = np.cumsum([len(k) for k in keys])
+    replies = [packed(sums[:, at[end - len(k):end]]) for k, end in zip(keys, ends, strict=True)]
+    once = np.arange(len(keys)) == 0
+    return asked.select(["portion", "is_word", "place"]).append_column("counts", pa.array(replies, pa.binary())).append_column(
+        "n_keys", pa.array(once * len(found))).append_column("n", pa.array(once * counts[0].sum())).append_column(
+        "n_target", pa.array(once * counts[1].sum()))
+
+
+def losses(portion: pa.Table, replies: pa.Table, vocabulary: int, totals: tuple[int, int]) -> pa.Table:
+    """Words and losses per word of every row of a portion, given the corpus counts of its words and pairs."""
+    rows = opened(portion["texts"][0].as_py())
+    doc, words, real, pairs = encode(rows["text"].to_pylist())
+    target, size = rows["target"].to_numpy(), len(rows)
+    replies = replies.sort_by("place")
+
+    def others(is_word: bool, keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """How often all other documents, and those of the target, have each key."""
+        counts = [unpacked(raw) for raw in replies.filter(pc.equal(replies["is_word"], is_word))["counts"].to_pylist()]
+        at = np.unique(keys, return_inverse=True)[1]
+        _, where, own = np.unique(at * size + doc, return_inverse=True, return_counts=True)
+        return np.concatenate(counts, axis=1)[:, at] - own[where] * np.stack([np.ones(len(doc), int), target[doc]])
+
+    lengths, sums = np.bincount(doc[real], minlength=size), np.zeros((2, size))
+    if len(words):
+        single, double = others(True, words, doc), others(False, pairs, doc[real])
+        doc, before = doc[real], single[:, np.flatnonzero(real) - 1]
+        for side, counted in enumerate((1, target[doc])):
+            plain = (single[side, real] + 0.5) / (totals[side] - counted * lengths[doc] + 0.5 * vocabulary)
+            sums[side] = np.bincount(doc, np.log(before[side] + TRUST) - np.log(double[side] + TRUST * plain), size)
+    background, chosen = (pa.array(part / np.maximum(lengths, 1), mask=lengths == 0) for part in sums)
+    return pa.table({"doc_id": rows["doc_id"], "n_words": lengths, "target_loss": chosen, "background_loss": background})
+
+
+def score_documents(docs: DataFrame, target: DataFrame, portion_bytes: int = 4_000_000,
                     broadcast_rows: int = 2_000_000) -> DataFrame:
     """Per document ``n_words``, ``target_loss``, ``background_loss`` and their difference ``score``.
 
     ``target`` lists the doc_ids of the target. A text without words (or null)
     has null losses and score. Without any target document the target model holds
     nothing but smoothing, and scores say nothing. Repeated rows stay repeated
-    and count as often as they occur. The list of targets is broadcast up to
-    ``broadcast_rows`` rows and joined by a shuffle beyond. At most ``frequent``
-    words and as many pairs, found in ``sample_rows`` documents, are sent to every
-    task; neither number changes a score.
+    and count as often as they occur; an empty table gives an empty result. The
+    list of targets is broadcast up to ``broadcast_rows`` rows and joined by a
+    shuffle beyond. ``portion_bytes`` of text are taken apart at once; the number
+    changes no score.
     """
-    spark, row = docs.sparkSession, F.xxhash64("doc_id", "text")
     chosen = target.select("doc_id").where("doc_id is not null").distinct().withColumn("target", F.lit(True))
     chosen = F.broadcast(chosen) if chosen.count() <= broadcast_rows else chosen
-    marked = docs.select("doc_id", "text", row.alias("doc")).join(chosen, "doc_id", "left").fillna(False, "target")
-    counted = count_words(marked, likely_pairs(docs, frequent, sample_rows))
-    vocabulary, *totals = counted.where("is_word").agg(F.count("*"), F.sum("n"), F.sum("n_target")).first()
-    words = Counts(most_frequent(counted.where("is_word"), frequent).toArrow())
-    pairs = Counts(counted.where("not is_word").toArrow())
-    model = spark.sparkContext.broadcast((words, pairs, totals, vocabulary))
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return place_pairs(batches, *model.value)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, _, totals, vocabulary = model.value
-        return score_pairs(batches, words, totals, vocabulary)
-
-    placed = marked.select("text", "doc", "target").mapInPandas(place, PLACES).repartition("group")
-    parts = placed.sortWithinPartitions("group", "pair").mapInArrow(
-        score, "doc long, copies long, n_words long, target_loss double, background_loss double")
-    sums = parts.groupBy("doc").agg(*(F.sum(c).alias(c) for c in parts.columns[1:]))
-    # Equal rows add up to one sum, so each gets its share.
-    losses = [(F.col(c) / F.col("n_words")).alias(c) for c in ("target_loss", "background_loss")]
-    scored = docs.select("doc_id", row.alias("doc")).join(sums, "doc", "left").select(
-        "doc_id", F.coalesce((F.col("n_words") / F.col("copies")).cast("long"), F.lit(0)).alias("n_words"), *losses)
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").fillna(False, "target")
+    portions = stored(marked.mapInArrow(lambda rows: deal(rows, portion_bytes), "portion long, texts binary"), "text_portions")
+    size = marked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = 1 + size // (PORTIONS_A_RANGE * portion_bytes)
+
+    asked = portions.mapInArrow(lambda rows: ask(rows, ranges),
+                                "portion long, is_word boolean, place long, keys binary, counts binary")
+    replies = stored(asked.groupBy("is_word", "place").applyInArrow(
+        answer, "portion long, is_word boolean, place long, counts binary, n_keys long, n long, n_target long"), "corpus_counts")
+    # START is counted among the words, but every word ends just one pair.
+    distinct, *totals = replies.agg(F.sum(F.expr("if(is_word, n_keys, 0)")), *(
+        F.sum(F.expr(f"if(is_word, 0, {c})")) for c in ("n", "n_target"))).first()
+    vocabulary = (distinct or 1) - 1
+
+    counted = replies.select("portion", "is_word", "place", "counts").groupBy("portion")
+    scored = portions.groupBy("portion").cogroup(counted).applyInArrow(
+        lambda portion, counts: losses(portion, counts, vocabulary, totals),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))

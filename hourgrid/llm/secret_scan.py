@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.llm.corpus import stored
-from hourgrid.llm.cross_entropy import most_frequent
 
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -144,6 +143,18 @@ def find_secrets(text: str, min_cost: float = 10.0, min_length: int = 8,
     return sorted(found), top
 
 
+def most_frequent(counted: DataFrame, size: int) -> DataFrame:
+    """Rows with the highest ``n``, ``size`` at most: whole levels of about equal ``n``, so nothing is ranked."""
+    leveled = counted.withColumn("level", F.floor(16 * F.log2("n")).cast("int"))
+    least, rows = None, 0
+    for level, there in sorted(map(tuple, leveled.where("n > 1").groupBy("level").count().collect()), reverse=True):
+        rows += there
+        if rows > size:
+            break
+        least = level
+    return leveled.where(F.lit(False) if least is None else F.col("level") >= least).drop("level")
+
+
 def corpus_words(docs: DataFrame, text: str, size: int) -> dict[str, float]:
     """Guess costs of the words in most texts, ``size`` at most, and of ``COMMON_WORDS``.
 

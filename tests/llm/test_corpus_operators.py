@@ -199,15 +199,14 @@ def exact_losses(rows: list, targets: set) -> list:
     return out
 
 
-@pytest.mark.parametrize("frequent", [0, 40, 500_000])
-def test_every_word_and_pair_counts(spark, texts, frequent, monkeypatch):
-    monkeypatch.setattr(cross_entropy, "ROWS", 50)
+@pytest.mark.parametrize("size", [300, 40_000, 4_000_000])
+def test_every_word_and_pair_counts(spark, texts, size):
     # More different words than any fixed list would hold, each in two texts.
     rare = [" ".join(f"w{k}" for k in range(i, i + 500)) for i in range(0, 60_000, 500)]
     rows = [*enumerate(texts + rare + rare), (0, texts[0]), (0, texts[0]), (None, "one two"), (None, None)]
     targets = set(range(0, len(rows), 3))
     scored = cross_entropy.score_documents(spark.createDataFrame(rows, "doc_id long, text string"),
-                                           spark.createDataFrame([(i,) for i in targets], "doc_id long"), frequent=frequent)
+                                           spark.createDataFrame([(i,) for i in targets], "doc_id long"), portion_bytes=size)
 
     def key(row):
         return row[0] is None, row[0] or 0, row[1]
