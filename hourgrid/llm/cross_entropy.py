@@ -32,7 +32,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that tells a pair from it
 START = b"\n"  # stands before the first word of a text; no word can equal it
 TRUST = 4.0  # the fewer times the preceding word was seen, the more the plain word frequency counts
 ROW_BYTES = 16  # what a row without text adds to its portion
-PORTIONS_A_RANGE = 4  # portions whose words and pairs would fill one range of hashes
+PORTIONS_A_RANGE = 2  # portions whose words and pairs would fill one range of hashes
+SIDES = ("n", "n_target")  # counts over all documents, and over those of the target
 
 
 def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,14 +51,18 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return doc, words, real, words[np.flatnonzero(real) - 1] * MIX + words[real]
 
 
-def packed(counts: np.ndarray) -> bytes:
-    """Counts with their low bytes first, then the next: mostly zeros, which the shuffle compresses."""
-    return counts.astype("<i8").reshape(-1, 1).view(np.uint8).T.tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as many bytes as the largest needs: the low bytes of all, then the next, and so on."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").reshape(-1, 1).view(np.uint8).T[:width].tobytes()
 
 
 def unpacked(raw: bytes) -> np.ndarray:
-    """The two rows of counts, over all documents and over the target's, that ``packed`` was given."""
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<i8").reshape(2, -1)
+    """The numbers that ``packed`` was given."""
+    columns = np.frombuffer(raw, np.uint8, offset=1).reshape(raw[0], -1)
+    numbers = np.zeros((columns.shape[1], 8), np.uint8)
+    numbers[:, :raw[0]] = columns.T
+    return numbers.view("<u8").ravel()
 
 
 def deal(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -101,8 +106,11 @@ def ask(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBat
             slices = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(found)], strict=True)]
             yield pa.RecordBatch.from_pydict({
                 "portion": pa.array([portion] * len(places), pa.int64()), "is_word": pa.array([is_word] * len(places), pa.bool_()),
-                "place": places.astype(np.int64), "keys": pa.array([found[s].tobytes() for s in slices], pa.binary()),
-                "counts": pa.array([packed(counts[:, s]) for s in slices], pa.binary())})
+                "place": places.astype(np.int64), "least": found[starts].view(np.int64),
+                # Hashes come in order, so the steps between them are shorter.
+                "steps": pa.array([packed(np.diff(found[s], prepend=found[s.start])) for s in slices], pa.binary()),
+                **{name: pa.array([packed(side[s]) for s in slices], pa.binary())
+                   for name, side in zip(SIDES, counts, strict=True)}})
 
 
 def answer(asked: pa.Table) -> pa.Table:
@@ -110,16 +118,18 @@ def answer(asked: pa.Table) -> pa.Table:
 
     The first row also tells how many different keys the range has, and how often they occur.
     """
-    keys = [np.frombuffer(raw, np.uint64) for raw in asked["keys"].to_pylist()]
-    counts = np.concatenate([unpacked(raw) for raw in asked["counts"].to_pylist()], axis=1)
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.stack([np.bincount(at, side) for side in counts]).astype(np.int64)
+    keys = [least + unpacked(steps.as_py()).cumsum()
+            for least, steps in zip(asked["least"].to_numpy().view(np.uint64), asked["steps"], strict=True)]
     ends = np.cumsum([len(k) for k in keys])
-    replies = [packed(sums[:, at[end - len(k):end]]) for k, end in zip(keys, ends, strict=True)]
-    once = np.arange(len(keys)) == 0
-    return asked.select(["portion", "is_word", "place"]).append_column("counts", pa.array(replies, pa.binary())).append_column(
-        "n_keys", pa.array(once * len(found))).append_column("n", pa.array(once * counts[0].sum())).append_column(
-        "n_target", pa.array(once * counts[1].sum()))
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    once = np.arange(len(ends)) == 0
+    out = {name: asked[name] for name in ("portion", "is_word", "place")} | {"n_keys": once * len(found)}
+    for name in SIDES:
+        counts = np.concatenate([unpacked(raw.as_py()) for raw in asked[name]])
+        sums = np.bincount(at, counts).astype(np.int64)[at]
+        out[name] = pa.array([packed(part) for part in np.split(sums, ends[:-1])], pa.binary())
+        out[f"total_{name}"] = once * int(counts.sum())
+    return pa.table(out)
 
 
 def losses(portion: pa.Table, replies: pa.Table, vocabulary: int, totals: tuple[int, int]) -> pa.Table:
@@ -131,10 +141,11 @@ def losses(portion: pa.Table, replies: pa.Table, vocabulary: int, totals: tuple[
 
     def others(is_word: bool, keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """How often all other documents, and those of the target, have each key."""
-        counts = [unpacked(raw) for raw in replies.filter(pc.equal(replies["is_word"], is_word))["counts"].to_pylist()]
+        asked = replies.filter(pc.equal(replies["is_word"], is_word))
         at = np.unique(keys, return_inverse=True)[1]
         _, where, own = np.unique(at * size + doc, return_inverse=True, return_counts=True)
-        return np.concatenate(counts, axis=1)[:, at] - own[where] * np.stack([np.ones(len(doc), int), target[doc]])
+        return np.stack([np.concatenate([unpacked(raw.as_py()) for raw in asked[name]]).astype(np.int64)[at] - own[where] * counted
+                         for name, counted in zip(SIDES, (1, target[doc]), strict=True)])
 
     lengths, sums = np.bincount(doc[real], minlength=size), np.zeros((2, size))
     if len(words):
@@ -166,16 +177,16 @@ def score_documents(docs: DataFrame, target: DataFrame, portion_bytes: int = 4_0
     size = marked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 + size // (PORTIONS_A_RANGE * portion_bytes)
 
-    asked = portions.mapInArrow(lambda rows: ask(rows, ranges),
-                                "portion long, is_word boolean, place long, keys binary, counts binary")
+    place = "portion long, is_word boolean, place long"
+    asked = portions.mapInArrow(lambda rows: ask(rows, ranges), f"{place}, least long, steps binary, n binary, n_target binary")
     replies = stored(asked.groupBy("is_word", "place").applyInArrow(
-        answer, "portion long, is_word boolean, place long, counts binary, n_keys long, n long, n_target long"), "corpus_counts")
+        answer, f"{place}, n_keys long, n binary, total_n long, n_target binary, total_n_target long"), "corpus_counts")
     # START is counted among the words, but every word ends just one pair.
     distinct, *totals = replies.agg(F.sum(F.expr("if(is_word, n_keys, 0)")), *(
-        F.sum(F.expr(f"if(is_word, 0, {c})")) for c in ("n", "n_target"))).first()
+        F.sum(F.expr(f"if(is_word, 0, total_{side})")) for side in SIDES)).first()
     vocabulary = (distinct or 1) - 1
 
-    counted = replies.select("portion", "is_word", "place", "counts").groupBy("portion")
+    counted = replies.select("portion", "is_word", "place", *SIDES).groupBy("portion")
     scored = portions.groupBy("portion").cogroup(counted).applyInArrow(
         lambda portion, counts: losses(portion, counts, vocabulary, totals),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, target_loss double, background_loss double")
