@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, chain
 from math import log10
 
 import pandas as pd
@@ -48,10 +49,14 @@ LONGEST_WORD = 24
 WORD = re.compile(rf"[^\W\d_]{{3,{LONGEST_WORD}}}")
 LEET = str.maketrans("4@31!0$57", "aaeiiosst")
 
-DATE = re.compile(r"(?a)(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])"
-                  r"|(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
+# Each looks ahead only, so that dates may begin inside others.
+DATES = [re.compile(pattern) for pattern in (
+    r"(?a)(?=((?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\2(?:0[1-9]|[12]\d|3[01])))",
+    r"(?a)(?=((?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d))",
+    r"(?a)(?=((?:19|20)\d\d))")]
 DATE_COST = log10(365 * 120)
-REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
+LONGEST_UNIT = 8  # characters that a repeat may repeat
+REACH = 32  # repeats and walks up to this length may begin anywhere, longer ones where they can first begin
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 KEY_AT = {key: (x, y) for y, row in enumerate(KEY_ROWS) for x, key in enumerate(row)}
 
@@ -62,49 +67,56 @@ def _char_cost(char: str) -> float:
     return log10(26) if char.isalpha() else log10(33)
 
 
-def _walks(value: str):
-    """Runs of at least three neighbouring keys: (start, end, changes of direction)."""
-    keys = [KEY_AT.get(c) for c in value.lower()]
-    start, turns, last = 0, 0, None
-    for i in range(1, len(keys) + 1):
-        step = None
-        if i < len(keys) and keys[i] and keys[i - 1]:
-            step = (keys[i][0] - keys[i - 1][0], keys[i][1] - keys[i - 1][1])
-        if step and step != (0, 0) and max(map(abs, step)) == 1:
-            turns += last is not None and step != last
-            last = step
-            continue
-        if i - start >= 3:
-            yield start, i, turns
-        start, turns, last = i, 0, None
+def _walks(value: str) -> tuple[list[int], list[int]]:
+    """For every character, where the walk over neighbouring keys that leads to it begins, and the turns so far."""
+    keys = [KEY_AT.get(c) for c in value.lower()] if len(value.lower()) == len(value) else [None] * len(value)
+    begins, turns, last = [0], [0], None
+    for i in range(1, len(keys)):
+        step = (keys[i][0] - keys[i - 1][0], keys[i][1] - keys[i - 1][1]) if keys[i] and keys[i - 1] else (0, 0)
+        step = step if max(map(abs, step)) == 1 else None
+        begins.append(begins[-1] if step else i)
+        turns.append(turns[-1] + bool(step and last and step != last))
+        last = step
+    return begins, turns
 
 
 def guess_cost(value: str, words: dict[str, float] = WORD_COST) -> float:
     """Log10 of the guesses that the cheapest segmentation of ``value`` needs.
 
     Linear in the length of the value: words and repeated units have a bounded
-    length, and dates, repeats and walks are found once for the whole value.
+    length, and so has the choice of places where a repeat or a walk may begin
+    (see ``REACH``). Up to that length the result is the minimum over all splits.
     """
-    spans: dict[int, list[tuple[int, float]]] = {}
-    for m in DATE.finditer(value):
-        spans.setdefault(m.end(), []).append((m.start(), DATE_COST))
-    for m in REPEAT.finditer(value):
-        unit = sum(map(_char_cost, m[1]))
-        spans.setdefault(m.end(), []).append((m.start(), unit + log10(len(m[0]) // len(m[1]))))
-    for start, end, turns in _walks(value):
-        spans.setdefault(end, []).append((start, log10(len(KEY_AT) * (end - start)) + turns * log10(8)))
+    dates: dict[int, list[int]] = {}
+    for m in chain.from_iterable(pattern.finditer(value) for pattern in DATES):
+        dates.setdefault(m.end(1), []).append(m.start())
+    spent = list(accumulate(map(_char_cost, value), initial=0.0))
+    begins, turns = _walks(value)
+    alike = [0] * (LONGEST_UNIT + 1)  # by length of the unit: characters in a row that equal the one a unit before
     plain = value.lower()
     plain = plain.translate(LEET) if len(plain) == len(value) else value
     best = [0.0]
-    for end in range(1, len(value) + 1):
-        cost = best[end - 1] + _char_cost(value[end - 1])
+    for end, char in enumerate(value, 1):
+        cost = best[-1] + _char_cost(char)
         for start in range(max(0, end - LONGEST_WORD), end - 2):
             word = words.get(plain[start:end])
             if word is not None:
                 odd = sum(a != b for a, b in zip(value[start:end], plain[start:end], strict=True))
                 cost = min(cost, best[start] + word + odd * log10(2))
-        for start, price in spans.get(end, ()):
-            cost = min(cost, best[start] + price)
+        for start in dates.get(end, ()):
+            cost = min(cost, best[start] + DATE_COST)
+        first = begins[end - 1]
+        if end - first >= 3:
+            for start in (first, *range(max(first + 1, end - REACH), end - 2)):
+                turned = turns[end - 1] - turns[start + 1]
+                cost = min(cost, best[start] + log10(len(KEY_AT) * (end - start)) + turned * log10(8))
+        for unit in range(1, min(LONGEST_UNIT, end - 1) + 1):
+            alike[unit] = alike[unit] + 1 if char == value[end - 1 - unit] else 0
+            most = alike[unit] // unit + 1
+            # A unit that itself repeats a shorter one never costs less than that one.
+            if most > 1 and not any(unit % part == 0 and alike[part] + part >= alike[unit] + unit for part in range(1, unit // 2 + 1)):
+                for copies in (most, *range(2, min(most, REACH // unit + 1))):
+                    cost = min(cost, best[end - copies * unit] + spent[end] - spent[end - unit] + log10(copies))
         best.append(cost)
     return best[-1]
 
