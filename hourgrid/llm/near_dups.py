@@ -10,7 +10,8 @@ on their full shingle sets.
 Exact copies are folded into one representative first. In a group of candidates
 only the pairs with its most central text are looked at, and after those links
 are known, only pairs that they left apart. Large groups of texts that are still
-apart are split by further registers, so that work grows in step with the texts.
+apart are split by further registers where that leaves fewer pairs; the others
+meet in blocks, whose common shingles are counted for all pairs at once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourgrid.llm.components import connected_components
@@ -158,7 +159,10 @@ def apart_by_size(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def split_groups(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
-    """Smaller groups of the same texts: in each of ``WAYS`` ways, those that agree in ``MORE`` further registers stay together."""
+    """Smaller groups of the same texts: in each of ``WAYS`` ways, those that agree in ``MORE`` further registers stay together.
+
+    ``parent`` is the band_key of the group that was split.
+    """
     rng = np.random.default_rng(level)
     chosen = [rng.choice(REGISTERS, MORE, replace=False) for _ in range(WAYS)]
 
@@ -169,62 +173,119 @@ def split_groups(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
                            for way, part in enumerate(parts)] for i, key in enumerate(band_keys.tolist())])
 
     again = members.select("band_key", "id").join(sets.select("id", "registers"), "id")
-    again = again.select("id", F.explode(F.pandas_udf(keys, "array<long>")("band_key", "registers")).alias("band_key"))
+    again = again.select("id", F.col("band_key").alias("parent"), F.explode(F.pandas_udf(keys, "array<long>")("band_key", "registers")).alias("band_key"))
     shared = again.groupBy("band_key").agg(F.count("*").alias("size")).where("size > 1")
-    return again.join(shared, "band_key").select("band_key", "id")
+    return again.join(shared, "band_key").select("parent", "band_key", "id", "size")
+
+
+def kept_whole(large: DataFrame, split: DataFrame) -> DataFrame:
+    """The band_key of groups whose split leaves more than half as many pairs as the group has.
+
+    Texts that are all somewhat alike agree in most further registers too, so
+    that every way to split them copies most of the group.
+    """
+    sizes = large.groupBy("band_key").agg(F.count("*").cast("double").alias("whole"))
+    pairs = split.groupBy(F.col("parent").alias("band_key")).agg(F.sum(F.col("size").cast("double")).alias("pairs"))
+    return sizes.join(pairs, "band_key").where("2 * pairs > whole * whole").select("band_key")
+
+
+def common_shingles(sets: list[np.ndarray], rows: np.ndarray, width: int = 4096) -> np.ndarray:
+    """How many shingles each of the sets ``rows`` shares with every set: a matrix product over ``width`` shingles at a time."""
+    owner, runs = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    order = np.argsort(runs, kind="stable")
+    owner, runs = owner[order], runs[order]
+    starts = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+    held = np.diff(np.append(starts, len(runs)))
+    shared = held > 1
+    owner, column = owner[np.repeat(shared, held)], np.repeat(np.arange(shared.sum()), held[shared])
+    common = np.zeros((len(rows), len(sets)), np.int64)
+    for first in range(0, int(shared.sum()), width):
+        low, high = np.searchsorted(column, [first, first + width])
+        part = np.zeros((len(sets), column[high - 1] - first + 1), np.float32)
+        part[owner[low:high], column[low:high] - first] = 1
+        common += (part[rows] @ part.T).astype(np.int64)
+    return common
+
+
+def block_parts(block: int) -> Column:
+    """Where a text of a group meets others: an array of (part, is_row), so that no part has many more than 2 * ``block`` texts.
+
+    Texts outside the largest component are the rows. Each of their blocks meets
+    every block of the largest component and every other block of rows.
+    """
+    def blocks(size: str) -> Column:
+        return F.ceil(F.col(size) / block).cast("int")
+
+    def place(part: Column, is_row: Column) -> Column:
+        return F.struct(part.alias("part"), is_row.alias("is_row"))
+
+    mains, rows = blocks("main_size"), blocks("rest")
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("component") == F.col("main"), mains).otherwise(rows)).cast("int")
+    main_parts = F.transform(F.sequence(F.lit(0), rows - 1), lambda r: place(r * (mains + rows) + own, F.lit(False)))
+    row_parts = F.transform(F.sequence(F.lit(0), mains - 1), lambda m: place(own * (mains + rows) + m, F.lit(True)))
+    others = F.filter(F.sequence(F.lit(0), rows - 1), lambda r: r != own)
+    between = F.transform(others, lambda r: place(F.least(r, own) * (mains + rows) + mains + F.greatest(r, own), own < r))
+    return F.when(F.col("component") == F.col("main"), main_parts).otherwise(F.concat(row_parts, between))
 
 
 def remaining_links(members: DataFrame, labels: DataFrame, sets: DataFrame, linker: Linker, block: int,
                     levels: int = 3) -> DataFrame:
     """Links between texts that share a band but lie in different components so far, as pairs of components.
 
-    In a band with few texts outside its largest component, these meet all
-    others: the largest component is cut into blocks, and the few go along with
-    each block, which makes no more rows than the band has texts. A band with
-    many such texts is split by further registers, in which near copies mostly
-    agree and others don't, and each text is copied ``WAYS`` times. What is still
-    large after ``levels`` splits meets in blocks whatever its size.
+    The texts outside a band's largest component meet all others, block by
+    block. A band with many such texts is first split by further registers, in
+    which near copies mostly agree and others don't, and each text is copied
+    ``WAYS`` times. Where that would leave about as many pairs, and after
+    ``levels`` splits, a band meets in blocks whatever its size.
     """
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        components, runs, found = group["component"].to_numpy(), group["runs"].to_list(), []
+        components, found = group["component"].to_numpy(), []
         registers = np.frombuffer(b"".join(group["registers"]), np.uint16).reshape(len(group), REGISTERS)
-        mains, root = np.flatnonzero(group["is_main"]), {c: c for c in components.tolist()}
-        rest = np.flatnonzero(~group["is_main"].to_numpy())
+        rows, root = np.flatnonzero(group["is_row"]), {c: c for c in components.tolist()}
 
         def top(c: int) -> int:
             while root[c] != c:
                 c = root[c]
             return c
 
-        for place, i in enumerate(rest.tolist()):
-            # The texts outside the main component are in every block, so they meet each other in the first only.
-            others = np.concatenate([mains, rest[place + 1:]]) if group["part"].iloc[0] == 0 else mains
-            others = others[components[others] != components[i]]
-            near = ((registers[others] == registers[i]).mean(1) - CHANCE) / (1 - CHANCE) >= linker.least
-            for j in others[near].tolist():
-                a, b = top(int(components[i])), top(int(components[j]))
-                if a != b and linker.linked(runs[i], runs[j]):
+        least = REGISTERS * (linker.least * (1 - CHANCE) + CHANCE)
+        near = np.zeros((len(rows), len(group)), bool)
+        for place, i in enumerate(rows):
+            near[place] = (components != components[i]) & (np.count_nonzero(registers == registers[i], axis=1) >= least)
+        rows, near = rows[near.any(1)], near[near.any(1)]
+        if len(rows):
+            met = np.union1d(rows, np.flatnonzero(near.any(0)))
+            sets_met, places = [np.frombuffer(runs, np.uint64) for runs in group["runs"].iloc[met]], np.searchsorted(met, rows)
+            common, sizes = common_shingles(sets_met, places), np.array([len(runs) for runs in sets_met])
+            linked = near[:, met] & (100 * common >= linker.percent * (sizes[places][:, None] + sizes - common))
+            for i, j in np.argwhere(linked).tolist():
+                ends = int(components[rows[i]]), int(components[met[j]])
+                a, b = map(top, ends)
+                if a != b:
                     root[max(a, b)] = min(a, b)
-                    found.append((int(components[i]), int(components[j])))
+                    found.append(ends)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     links = []
     for level in range(levels + 1):
         apart = stored(apart_by_size(members.select("band_key", "id"), labels), "near_dup_apart")
-        small = apart if level == levels else apart.where(F.col("rest") <= block)
-        is_main, blocks = F.col("component") == F.col("main"), F.ceil(F.col("main_size") / block).cast("int")
-        parts = F.when(is_main, F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
-        met = small.select("band_key", "id", "component", is_main.alias("is_main"), F.explode(parts).alias("part"))
-        links.append(met.join(sets, "id").groupBy("band_key", "part").applyInPandas(compare, "a long, b long"))
         large = apart.where(F.col("rest") > block)
-        if level == levels or large.isEmpty():
+        last = level == levels or large.isEmpty()
+        met = apart
+        if not last:
+            split = stored(split_groups(large, sets, level), "near_dup_splits")
+            whole = stored(kept_whole(large, split), "near_dup_whole")
+            met = apart.where(F.col("rest") <= block).unionByName(large.join(whole, "band_key", "left_semi"))
+            members = split.join(whole.select(F.col("band_key").alias("parent")), "parent", "left_anti")
+        met = met.select("band_key", "id", "component", F.inline(block_parts(block)))
+        links.append(met.join(sets, "id").groupBy("band_key", "part").applyInPandas(compare, "a long, b long"))
+        if last:
             break
-        members = stored(split_groups(large, sets, level), "near_dup_splits")
     return reduce(DataFrame.unionByName, links)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, broadcast_rows: int = 1_000_000,
-                          many_copies: int = 1000, block: int = 256) -> DataFrame:
+                          many_copies: int = 1000, block: int = 512) -> DataFrame:
     """Per document n_shingles, component_id (the smallest doc_id that links reach) and kept (it is that document).
 
     Two documents are linked when 100 * common shingles >= percent * all

@@ -77,6 +77,24 @@ def test_texts_with_a_common_passage_are_told_apart(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == exact_groups(texts, 3, 85)
 
 
+def test_many_texts_just_too_different_are_not_copied_over_and_over(spark, monkeypatch):
+    rng, written = random.Random(8), []
+    original = prose(rng, 300)
+    texts = [altered(rng, original, 6) for _ in range(60)]
+
+    def counted(df, job, store=near_dups.stored):
+        kept = store(df, job)
+        if job == "near_dup_apart":
+            written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(near_dups, "stored", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_dups.near_duplicate_groups(docs, 3, 85, block=4).collect()
+    assert {r.doc_id: r.component_id for r in rows} == exact_groups(texts, 3, 85)
+    assert max(written) == written[0] > 0
+
+
 def test_reordered_items_are_found(spark):
     rng = random.Random(6)
     item = prose(rng, 30)
