@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pandas as pd
@@ -59,57 +59,79 @@ class TokenCounter:
 
     def _forget(self) -> None:
         # A single space at the end of a text or line is a token of its own.
-        self.known = {f" {w}": 1 for w in self.singles or ()} | {" ": 1}
+        self.known = dict.fromkeys(self.singles or (), 1) | {"": 1}
 
-    def _learn(self, units: list[str]) -> None:
-        # The model itself puts one space before what it encodes.
-        ids = self.sp.encode([u[1:] if u[0] == " " else u for u in units], num_threads=1)
-        self.known.update((u, len(x) - (u[0] == "\n")) for u, x in zip(units, ids, strict=True))
+    def _learn(self, units: set[str]) -> None:
+        new = list(units.difference(self.known))
+        if new:
+            self.known.update((u, len(ids) - (u[:1] == "\n")) for u, ids in zip(new, self.sp.encode(new, num_threads=1), strict=True))
 
     def _units(self, text: str) -> list[str]:
-        return PRE_TOKEN.findall(f" {text.replace(SPACE, ' ')}")
-
-    def counts(self, texts: list[str]) -> list[int]:
-        """Tokens of each text. Words new to the counter go through the model together, those of many texts at once."""
-        if self.singles is None:
-            return [len(ids) for ids in self.sp.encode(texts, num_threads=1)]
-        found, held, chars = [], [], 0
+        """Pre-tokens of a text, without the one space that the model itself puts before what it encodes."""
+        text = text.replace(SPACE, " ")
+        if "  " in text or text[:1] == " ":
+            return [u[1:] if u[0] == " " else u for u in PRE_TOKEN.findall(f" {text}")]
+        return text.replace("\n", " \n").split(" ") if text else []
+
+    def _taken_apart(self, texts: list[str]) -> Iterator[tuple[list[str], int]]:
+        """Pre-tokens and tokens of each text. New words go through the model together, those of many texts at once."""
+        held, chars = [], 0
         for i, text in enumerate(texts, 1):
-            held.append(self._units(text) if text else [])
+            held.append(self._units(text))
             chars += len(text)
             if chars > CHARS or i == len(texts):
                 if len(self.known) > REMEMBERED:
                     self._forget()
-                new = [u for u in set().union(*held) if u not in self.known]
-                if new:
-                    self._learn(new)
-                found += [sum(map(self.known.__getitem__, units)) for units in held]
+                self._learn(set().union(*held))
+                for units in held:
+                    yield units, sum(map(self.known.__getitem__, units))
                 held, chars = [], 0
-        return found
+
+    def counts(self, texts: list[str]) -> list[int]:
+        """Tokens of each text."""
+        if self.singles is None:
+            return [len(ids) for ids in self.sp.encode(texts, num_threads=1)]
+        return [n for _, n in self._taken_apart(texts)]
 
     def count(self, text: str) -> int:
         return self.counts([text])[0]
 
     def cut(self, texts: list[str], longest: int) -> list[list[tuple[int, int, int]]]:
         """Start, characters and tokens of each text's pieces, which hold ``longest`` tokens at most when encoded alone."""
-        return [[(0, len(text), n)] if n <= longest else self._cut_long(text, longest)
-                for text, n in zip(texts, self.counts(texts), strict=True)]
-
-    def _cut_long(self, text: str, longest: int) -> list[tuple[int, int, int]]:
         if self.singles is None:
-            return self._cut_anywhere(text, 0, len(text), longest)
-        units = self._units(text)
-        self.counts([text])  # so that every unit is known
+            return [[(0, len(text), n)] if n <= longest else self._cut_anywhere(text, 0, len(text), longest)
+                    for text, n in zip(texts, self.counts(texts), strict=True)]
+        return [[(0, len(text), n)] if n <= longest else self._cut_long(text, units, longest)
+                for text, (units, n) in zip(texts, self._taken_apart(texts), strict=True)]
+
+    def _cut_long(self, text: str, units: list[str], longest: int) -> list[tuple[int, int, int]]:
         total = [0, *accumulate(map(self.known.__getitem__, units))]
-        begins = [0, *accumulate(map(len, units))]  # one more than in the text, for the space put before it
+        # One more than in the text, for the space put before it.
+        begins = [0, *accumulate(len(u) + (u[:1] != "\n") for u in units)]
+
+        def tokens(part: str) -> int:
+            found = self._units(part)
+            self._learn(set(found))
+            return sum(map(self.known.__getitem__, found))
+
+        def length_of(start: int, end: int, first: int, last: int) -> int:
+            """Tokens of a piece: only the pre-tokens at its ends can differ from those of the text."""
+            if last < first + 2:
+                return tokens(text[start:end])
+            blanks = text[begins[last] - 1:end].replace(SPACE, " ")
+            unit = blanks[1:] if blanks[:1] == " " else blanks
+            self._learn({unit})
+            at_end = self.known[unit] if blanks else 0
+            return tokens(text[start:begins[first + 2] - 1]) + total[last] - total[first + 2] + at_end
+
         pieces, start, first = [], 0, 0
         while start < len(text):
             last = bisect_right(total, total[first] + longest) - 1
             while True:
                 # Behind the blanks before the next word, or at the end.
-                blanks = len(units[last]) - len(units[last].lstrip(" \n")) if last < len(units) else 0
-                end = min(begins[last] - 1 + blanks, len(text))
-                length = self.count(text[start:end]) if end > start else 0
+                word = len(units[last].lstrip(" \n")) if last < len(units) else 0
+                end = begins[last + 1] - 1 - word if last < len(units) else len(text)
+                length = length_of(start, end, first, last) if end > start else 0
                 if length <= longest or last <= first:
                     break
                 last -= 1
@@ -128,7 +150,7 @@ class TokenCounter:
             fits, over, length = 0, min(end - start, 16 * longest) + 1, 0
             size = over - 1
             while over - fits > 1 and length < 0.98 * longest:
-                n = self.count(text[start:start + size])
+                n = len(self.sp.encode(text[start:start + size]))
                 if n <= longest or size == 1:
                     fits, length = size, n
                 else:

@@ -131,6 +131,24 @@ def test_batches_hold_every_word_within_the_budget(spark, texts):
     assert packing.pack(docs.limit(0).select("doc_id", F.lit(1).alias("length"))).count() == 0
 
 
+def test_long_texts_are_taken_apart_once(monkeypatch):
+    rng, counter, taken = random.Random(6), token_counts.shared_counter(token_counts.default_model())(), []
+    blanks = [" ", " ", " ", "  ", "\n", "\n\n", " \n ", "\u2581"]
+    text = "".join(word + rng.choice(blanks) for word in prose(rng, 4000).split())
+
+    def units(self, part, split=token_counts.TokenCounter._units):
+        taken.append(len(part))
+        return split(self, part)
+
+    monkeypatch.setattr(token_counts.TokenCounter, "_units", units)
+    (pieces,) = counter.cut([text], 500)
+    assert sum(taken) < 1.2 * len(text)
+    assert "".join(text[start:start + chars] for start, chars, _ in pieces) == text
+    library = counter.sp.encode([text[start:start + chars] for start, chars, _ in pieces])
+    assert [length for *_, length in pieces] == [len(ids) for ids in library]
+    assert len(pieces) > 5 and max(length for *_, length in pieces) <= 500
+
+
 def test_lengths_are_tokens_also_without_blanks(spark):
     model = sentencepiece.SentencePieceProcessor(model_file=token_counts.default_model())
     texts = ["天地玄黄宇宙洪荒" * 40, "a " + "Zx9" * 300, "  two  blanks\n\n" * 60, "unbelievably " * 90, "é😀 " * 50, "short", "", None]
